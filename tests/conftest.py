@@ -3,6 +3,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -60,8 +61,10 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item(), digits)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
