@@ -264,7 +264,7 @@ def advisor_messages(spark: SparkSession, base: str) -> DataFrame:
 # configuration -> runtime as a fitted tree
 # --------------------------------------------------------------------------
 
-def _grid(spark: SparkSession) -> DataFrame:
+def config_grid(spark: SparkSession) -> DataFrame:
     """The form's 36 configurations, generated (no join)."""
     return (spark.range(1)
             .select(F.explode(F.sequence(F.lit(INST_RANGE[0]), F.lit(INST_RANGE[1]))).alias("inst"))
@@ -372,7 +372,7 @@ def validate_sheet(spark: SparkSession, raw_sheet: DataFrame) -> DataFrame:
     flagged = (per_line.distinct().unionByName(repeated).alias("f")
                .join(counts.alias("c"), keys[0] & keys[1] & keys[2])
                .select("f.inst", "f.core", "f.ram", "f.reason", "c.lines"))
-    missing = (_grid(spark).join(counts, ["inst", "core", "ram"], "left_anti")
+    missing = (config_grid(spark).join(counts, ["inst", "core", "ram"], "left_anti")
                .select("inst", "core", "ram", F.lit("missing_config").alias("reason"),
                        F.lit(0).cast("long").alias("lines")))
     return flagged.unionByName(missing)
