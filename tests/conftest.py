@@ -1,3 +1,4 @@
+import datetime
 import decimal
 import math
 import os
@@ -79,6 +80,10 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item(), digits)
     return v
