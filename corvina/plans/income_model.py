@@ -19,6 +19,8 @@ rows."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -35,9 +37,10 @@ INDEXED = [f"{c}_idx" for c in CATEGORICAL]
 ENCODED = [f"{c}_vec" for c in CATEGORICAL]
 
 # Optimiser settings: no regularisation, standardised features, iterated to
-# a tight tolerance so the fit is converged rather than stopped early.
+# a tight tolerance so the fit is converged rather than stopped early (the
+# default 100 iterations leave probabilities visibly off on this data).
 MAX_ITER = 1000
-TOL = 1e-10
+TOL = 1e-8
 
 
 def feature_stages(handle_invalid: str = "skip") -> list:
@@ -63,25 +66,31 @@ def usable_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
     return read_split(spark, base, split).where(usable())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows over at least as many partitions as the cluster runs tasks at
-    once, so every optimiser pass uses every core. A large input already has
-    that many and is left as it is (no shuffle)."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def fit_income_model(train: DataFrame, model_path: str | None = None) -> PipelineModel:
+def fit_income_model(train: DataFrame, save_to: str | None = None) -> PipelineModel:
     """Fit every stage on ``train`` (usable rows) and save the pipeline."""
-    model = income_pipeline().fit(spread(train))
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = income_pipeline().fit(train)
+    if save_to:
+        model.write().overwrite().save(save_to)
     return model
 
 
-def trained_model(spark: SparkSession, base: str) -> PipelineModel:
-    return fit_income_model(usable_rows(spark, base, "train"),
-                            job_dir(spark, "income_model"))
+def model_path(spark: SparkSession, base: str) -> str:
+    """Where the model trained on the records under ``base`` is kept."""
+    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, f"income_model/{digest}")
+
+
+def trained_model(spark: SparkSession, base: str, refit: bool = False) -> PipelineModel:
+    """The saved model for ``base``; fitted and saved first when there is
+    none yet or ``refit`` is asked for. Scoring jobs load it instead of
+    fitting again; the training job always refits."""
+    path = model_path(spark, base)
+    if not refit:
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            pass
+    return fit_income_model(usable_rows(spark, base, "train"), path)
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def census_predictions(spark: SparkSession, base: str) -> DataFrame:
 def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Share of usable test rows whose predicted class equals the label."""
     train = usable_rows(spark, base, "train").cache()
-    model = fit_income_model(train, job_dir(spark, "income_model"))
+    model = fit_income_model(train, model_path(spark, base))
     train_rows = train.count()
     scored = predictions(model, usable_rows(spark, base, "test"))
     out = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("value"),

@@ -4,7 +4,8 @@ date-partitioned fact write, and the timing harness.
 
 Plan notes that hold at any size:
 
-- every query scans ``store_sales`` once; the dimensions (calendar, stores,
+- every query scans ``store_sales`` once (query 70 checkpoints its small
+  county-level aggregate, which two branches read); the dimensions (calendar, stores,
   filtered items) are joined with Spark's own size-checked broadcast choice, so
   a dimension that outgrows the threshold falls back to a shuffle join;
 - aggregates over the fact table are decomposable, so partial aggregation on the
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corvina.session import job_dir
+from corvina.session import checkpoint_root, job_dir
 from corvina.sources.tables import STAR_TABLES, read_table, register_tables
 
 # Fiscal window of the query-70 shape: months 1428-1439 of d_month_seq (2019).
@@ -42,7 +43,10 @@ Q64_YEARS = (2019, 2020)
 def _county_profit(store_sales: DataFrame, date_dim: DataFrame,
                    store_dim: DataFrame) -> DataFrame:
     """Net profit of the fiscal year per (state, county): the only scan of the
-    fact table. State totals and the rollup are both derived from it."""
+    fact table. State totals and the rollup are both derived from it, so it is
+    checkpointed once (it has at most one row per store); otherwise filter
+    push-down gives the two consumers different plans and the fact table is
+    scanned twice."""
     lo, hi = Q70_MONTH_SEQ
     days = (date_dim.where(F.col("d_month_seq").between(lo, hi))
             .select(F.col("d_date_sk")))
@@ -50,8 +54,10 @@ def _county_profit(store_sales: DataFrame, date_dim: DataFrame,
     lines = (store_sales.select("ss_sold_date_sk", "ss_store_sk", "ss_net_profit")
              .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
              .join(stores, F.col("ss_store_sk") == F.col("s_store_sk")))
+    checkpoint_root(store_sales.sparkSession)
     return (lines.groupBy("s_state", "s_county")
-            .agg(F.sum("ss_net_profit").alias("profit")))
+            .agg(F.sum("ss_net_profit").alias("profit"))
+            .checkpoint(eager=True))
 
 
 def _kept_states(county_profit: DataFrame, across_states: bool) -> DataFrame:
@@ -217,41 +223,41 @@ def cross_year_item_store(store_sales: DataFrame, date_dim: DataFrame) -> DataFr
     """Item/store pairs sold in both years, with counts and sums per year, kept
     where the later year's line count is not higher.
 
-    One aggregation over the fact table, by (item, store, year), feeds both the
-    item filter (revenue above twice the coupons, over all dates) and the two
-    yearly sides of the self join, which Spark reads from one reused exchange."""
-    years = date_dim.select("d_date_sk", "d_year")
-    per_year = (store_sales
-                .select("ss_item_sk", "ss_store_sk", "ss_sold_date_sk",
-                        "ss_wholesale_cost", "ss_list_price", "ss_coupon_amt",
-                        "ss_ext_sales_price")
-                .join(years, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left")
-                .groupBy("ss_item_sk", "ss_store_sk", "d_year")
-                .agg(F.count(F.lit(1)).alias("cnt"),
-                     F.sum("ss_wholesale_cost").alias("s1"),
-                     F.sum("ss_list_price").alias("s2"),
-                     F.sum("ss_coupon_amt").alias("s3"),
-                     F.sum("ss_ext_sales_price").alias("ext")))
-    kept_items = (per_year.groupBy("ss_item_sk")
-                  .agg(F.sum("ext").alias("ext"), F.sum("s3").alias("coupon"))
-                  .where(F.col("ext") > F.col("coupon") * 2)
-                  .select("ss_item_sk"))
-
-    def side(year: int, suffix: str) -> DataFrame:
-        return (per_year.where((F.col("d_year") == year) & F.col("ss_store_sk").isNotNull())
-                .select("ss_item_sk", "ss_store_sk",
-                        F.col("cnt").alias(f"cnt{suffix}"),
-                        F.col("s1").alias(f"s1{suffix}"),
-                        F.col("s2").alias(f"s2{suffix}"),
-                        F.col("s3").alias(f"s3{suffix}")))
-
+    One scan and one aggregation: lines (with their year from the broadcast
+    calendar) are grouped by (item, store) into per-year conditional counts
+    and sums plus all-dates revenue and coupon totals. The item filter
+    (revenue above twice the coupons, over all dates and stores) is a window
+    per item over those aggregated rows, at most one row per store, so the
+    hot item costs no more than others and the two years never meet in a
+    self join."""
     y1, y2 = Q64_YEARS
-    pairs = (side(y1, "1").join(side(y2, "2"), ["ss_item_sk", "ss_store_sk"])
-             .where(F.col("cnt2") <= F.col("cnt1"))
-             .join(kept_items, "ss_item_sk", "left_semi"))
-    return (pairs.select("ss_item_sk", "ss_store_sk",
-                         "cnt1", F.col("s11"), F.col("s21"), F.col("s31"),
-                         "cnt2", F.col("s12"), F.col("s22"), F.col("s32"))
+    years = date_dim.select("d_date_sk", "d_year")
+    lines = (store_sales
+             .select("ss_item_sk", "ss_store_sk", "ss_sold_date_sk", "ss_wholesale_cost",
+                     "ss_list_price", "ss_coupon_amt", "ss_ext_sales_price")
+             .join(years, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left"))
+
+    def in_year(year: int, col: str) -> F.Column:
+        return F.sum(F.when(F.col("d_year") == year, F.col(col)))
+
+    def count_in(year: int) -> F.Column:
+        return F.sum(F.when(F.col("d_year") == year, 1).otherwise(0)).cast("long")
+
+    pairs = lines.groupBy("ss_item_sk", "ss_store_sk").agg(
+        count_in(y1).alias("cnt1"), in_year(y1, "ss_wholesale_cost").alias("s11"),
+        in_year(y1, "ss_list_price").alias("s21"), in_year(y1, "ss_coupon_amt").alias("s31"),
+        count_in(y2).alias("cnt2"), in_year(y2, "ss_wholesale_cost").alias("s12"),
+        in_year(y2, "ss_list_price").alias("s22"), in_year(y2, "ss_coupon_amt").alias("s32"),
+        F.sum("ss_ext_sales_price").alias("ext"), F.sum("ss_coupon_amt").alias("coupon"))
+    per_item = Window.partitionBy("ss_item_sk")
+    kept = (pairs
+            .withColumn("item_ext", F.sum("ext").over(per_item))
+            .withColumn("item_coupon", F.sum("coupon").over(per_item))
+            .where(F.col("ss_store_sk").isNotNull() & (F.col("cnt1") > 0) & (F.col("cnt2") > 0)
+                   & (F.col("cnt2") <= F.col("cnt1"))
+                   & (F.col("item_ext") > F.col("item_coupon") * 2)))
+    return (kept.select("ss_item_sk", "ss_store_sk", "cnt1", "s11", "s21", "s31",
+                        "cnt2", "s12", "s22", "s32")
             .orderBy("ss_item_sk", "ss_store_sk", "cnt2"))
 
 
