@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvina.operators.interval_lookup import DEFAULT_MAX_BROADCAST_ROWS, row_count_at_most
+from corvina.session import checkpoint_root
 
 
 def to_pairs(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -34,12 +35,18 @@ def to_pairs(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Da
 def frequency_index(df: DataFrame, cols: Sequence[str],
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """(group..., column_name, value, rows, code) for every non-null value of
-    every column in ``cols``, fitted separately per ``group_cols``."""
+    every column in ``cols``, fitted separately per ``group_cols``.
+
+    The fitted index is checkpointed: it is as small as the vocabularies,
+    and every later use (size check, broadcast, vocabulary sizes) then reads
+    it instead of counting the rows again."""
     counts = (to_pairs(df, cols, group_cols).where(F.col("value").isNotNull())
               .groupBy(*group_cols, "column_name", "value")
               .agg(F.count(F.lit(1)).alias("rows")))
     w = Window.partitionBy(*group_cols, "column_name").orderBy(F.col("rows").desc(), F.col("value"))
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    checkpoint_root(df.sparkSession)
+    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double")) \
+        .checkpoint(eager=True)
 
 
 def index_sizes(index: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

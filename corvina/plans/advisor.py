@@ -108,9 +108,12 @@ def scaled_cost_table(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; client retries are identical rows, so any copy
-    stands for the request. Partial aggregation drops copies map-side."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id. Client retries are identical rows, so removing
+    identical rows leaves one per request: a hash aggregation keyed by the
+    whole row, with copies dropped map-side before the shuffle. (Keeping the
+    first copy per request_id instead would need a sort-based aggregation,
+    as text columns cannot live in a hash aggregation buffer.)"""
+    return requests.distinct()
 
 
 def with_load(requests: DataFrame) -> DataFrame:
@@ -321,10 +324,9 @@ def _reasons(*pairs) -> F.Column:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Form-rule violations per distinct request_id, one row per reason,
     with the number of rows the request_id has."""
-    per_id = requests.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.first(c).alias(c) for c in ("load_type", "dataset_size", "constraint_value",
-                                        "workers", "cores", "ram", "asked_at", "received_at")])
+    # Copies of a request are identical rows, so grouping by the whole row
+    # gives one group per request_id with its number of rows.
+    per_id = requests.groupBy(*requests.columns).agg(F.count(F.lit(1)).alias("rows"))
     reasons = _reasons(
         ("unknown_load_type", F.col("load_type").isNull()
          | ~F.col("load_type").isin(*FORM_LOAD_LABELS)),

@@ -23,8 +23,10 @@ GROUP = ("inst", "core", "ram", "query", "scale_gb")
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """One row per run_id (re-delivered records are identical rows)."""
-    return runs.dropDuplicates(["run_id"])
+    """One row per run_id. Re-delivered records are identical rows, so
+    removing identical rows is enough, and stays a hash aggregation with
+    copies dropped map-side."""
+    return runs.distinct()
 
 
 def bench_runs_dedup(spark: SparkSession, base: str) -> DataFrame:
