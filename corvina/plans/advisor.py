@@ -626,3 +626,47 @@ SELECT load, dataset_size, input_kind, count(*) AS requests,
        sum(CASE WHEN epoch_us(received_at) - epoch_us(asked_at) > 3600000000 THEN 1 ELSE 0 END)
          AS late
 FROM req_l GROUP BY load, dataset_size, input_kind"""
+
+
+# --------------------------------------------------------------------------
+# budgets no configuration can meet
+# --------------------------------------------------------------------------
+
+def unmeetable_budgets(requests: DataFrame, priced_sheet: DataFrame) -> DataFrame:
+    """Per load, data set size and input kind: budget requests, and how many
+    of them ask for less than the fastest (or cheapest) benchmarked
+    configuration delivers at their size. The advisor still answers those
+    with its smallest point, but the budget cannot be met."""
+    kind = F.col("input_kind")
+    req = _prepared_requests(requests).withColumn(
+        "measure", F.when(kind == F.lit(RUNTIME_KIND), F.lit("time"))
+        .when(kind == F.lit(COST_KIND), F.lit("cost"))).where(F.col("measure").isNotNull())
+    floors = lookup_intervals(priced_sheet).groupBy("measure", "load") \
+        .agg(F.min("x").alias("floor"))
+    floors = broadcast_if_small(floors.select(F.col("measure").alias("_f_measure"),
+                                              F.col("load").alias("_f_load"), "floor"))
+    joined = req.join(floors, (F.col("measure") == F.col("_f_measure"))
+                      & (F.col("load") == F.col("_f_load")), "left")
+    below = F.col("constraint_value") < scale_to_size(F.col("floor"), F.col("dataset_size"))
+    return joined.groupBy("load", "dataset_size", "input_kind").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.coalesce(below, F.lit(False)).cast("long")).alias("unmeetable"))
+
+
+def advisor_unmeetable_budgets(spark: SparkSession, base: str) -> DataFrame:
+    sheet = validated_priced_sheet(spark, base)
+    req = distinct_requests(read_table(spark, base, "advisor_requests"))
+    return unmeetable_budgets(req, sheet)
+
+
+# Reference SQL: budgets below the fastest or cheapest configuration.
+ADVISOR_UNMEETABLE_BUDGETS_SQL = f"""WITH {_SHEET_CTES}, {_REQUEST_CTES}, {_POINT_CTES},
+floors AS (SELECT measure, load, min(x) AS floor FROM pts GROUP BY measure, load)
+SELECT r.load, r.dataset_size, r.input_kind, count(*) AS requests,
+       sum(CASE WHEN r.constraint_value < f.floor * r.dataset_size / 10 THEN 1 ELSE 0 END)
+         AS unmeetable
+FROM req_l r
+LEFT JOIN floors f ON f.load = r.load
+ AND f.measure = CASE r.input_kind WHEN 'Runtime (seconds)' THEN 'time' WHEN 'Cost' THEN 'cost' END
+WHERE r.input_kind IN ('Runtime (seconds)', 'Cost')
+GROUP BY r.load, r.dataset_size, r.input_kind"""

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvina.functions.columns import in_grid, is_completed, is_failed
-from corvina.plans.advisor import config_grid
+from corvina.plans.advisor import config_grid, long_form
 from corvina.session import job_dir
+from corvina.sources.results_sheet import parse_sheet
 from corvina.sources.tables import read_table
 
 QUERIES = ("q64-v2.4", "q70-v2.4", "q82-v2.4")
@@ -185,3 +186,40 @@ SELECT CAST(g.inst AS INTEGER) AS inst, CAST(g.core AS INTEGER) AS core,
                AND b.ram = g.ram) AS in_sheet
 FROM g LEFT JOIN d ON d.inst = g.inst AND d.core = g.core AND d.ram = g.ram
                   AND d.query = g.query"""
+
+
+def sheet_drift(raw_sheet: DataFrame, runs: DataFrame) -> DataFrame:
+    """Hand-typed sheet time against the mean of completed size-10 runs, per
+    sheet configuration and query (repeated sheet lines merged)."""
+    sheet = (long_form(parse_sheet(raw_sheet, strict=False)).where(F.col("load") != F.lit("Avg"))
+             .select("inst", "core", "ram", F.col("load").alias("query"),
+                     F.col("time").alias("sheet_time")).distinct())
+    measured = (distinct_runs(runs).where(completed_with_duration() & (F.col("scale_gb") == 10))
+                .groupBy("inst", "core", "ram", "query")
+                .agg(F.avg("duration_s").alias("runs_time"), F.count(F.lit(1)).alias("runs")))
+    out = sheet.join(measured, ["inst", "core", "ram", "query"], "left")
+    return out.select("inst", "core", "ram", "query", "sheet_time", "runs_time",
+                      F.coalesce(F.col("runs"), F.lit(0)).cast("long").alias("runs"),
+                      (F.col("sheet_time") - F.col("runs_time")).alias("difference"))
+
+
+def bench_sheet_drift(spark: SparkSession, base: str) -> DataFrame:
+    return sheet_drift(read_table(spark, base, "bench_results"),
+                       read_table(spark, base, "bench_runs"))
+
+
+# Reference SQL: sheet against runs.
+BENCH_SHEET_DRIFT_SQL = f"""WITH {_RUNS},
+s AS (SELECT DISTINCT inst, core, ram, q.query,
+             CASE q.query WHEN 'q64-v2.4' THEN time_q64 WHEN 'q70-v2.4' THEN time_q70
+                          ELSE time_q82 END AS t
+      FROM bench_results, (SELECT unnest(['q64-v2.4', 'q70-v2.4', 'q82-v2.4']) AS query) q),
+st AS (SELECT inst, core, ram, query,
+              CASE WHEN regexp_matches(trim(t), '^[+-]?[0-9]+(,[0-9]+)?$')
+                   THEN CAST(replace(trim(t), ',', '.') AS DOUBLE) END AS sheet_time
+       FROM s),
+m AS (SELECT inst, core, ram, query, avg(duration_s) AS runs_time, count(*) AS runs FROM runs
+      WHERE {_DONE} AND duration_s IS NOT NULL AND scale_gb = 10 GROUP BY ALL)
+SELECT DISTINCT st.inst, st.core, st.ram, st.query, st.sheet_time, m.runs_time,
+       coalesce(m.runs, 0) AS runs, st.sheet_time - m.runs_time AS difference
+FROM st LEFT JOIN m USING (inst, core, ram, query)"""

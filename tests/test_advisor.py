@@ -24,6 +24,7 @@ CASES = [
     (advisor.cheapest_config_per_load, advisor.CHEAPEST_CONFIG_PER_LOAD_SQL),
     (advisor.config_speedup, advisor.CONFIG_SPEEDUP_SQL),
     (advisor.advisor_requests_by_load_and_size, advisor.ADVISOR_REQUESTS_BY_LOAD_AND_SIZE_SQL),
+    (advisor.advisor_unmeetable_budgets, advisor.ADVISOR_UNMEETABLE_BUDGETS_SQL),
 ]
 
 

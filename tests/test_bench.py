@@ -9,6 +9,7 @@ CASES = [
     (bench.bench_run_stats, bench.BENCH_RUN_STATS_SQL),
     (bench.bench_failure_counts, bench.BENCH_FAILURE_COUNTS_SQL),
     (bench.config_grid_coverage, bench.CONFIG_GRID_COVERAGE_SQL),
+    (bench.bench_sheet_drift, bench.BENCH_SHEET_DRIFT_SQL),
 ]
 
 
