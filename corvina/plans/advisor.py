@@ -37,7 +37,6 @@ from corvina.sources.tables import read_table
 # Sheet column holding the runtime of each load.
 TIME_COLUMN_OF_LOAD = {"time_q64": "q64-v2.4", "time_q70": "q70-v2.4",
                        "time_q82": "q82-v2.4", "time_avg": "Avg"}
-MEASURE_OF_KIND = {RUNTIME_KIND: "time", COST_KIND: "cost"}
 
 
 # --------------------------------------------------------------------------

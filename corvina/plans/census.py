@@ -16,7 +16,7 @@ from corvina.operators.indexing import apply_index, frequency_index, index_sizes
 from corvina.session import job_dir
 from corvina.sources.census_files import (
     CATEGORICAL, FIELD_NAMES, INDEX_COLUMNS, INDEXED_SCHEMA, NUMERIC, STRING_FIELDS,
-    read_indexed, write_indexed)
+    read_indexed)
 from corvina.sources.tables import read_table
 
 # The one country value dropped by the keep rule, exactly as stored (with its

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder holding the test data sets",
+                    pytrace=False)
     return root
 
 

@@ -62,3 +62,19 @@ def test_cost_with_ram_per_worker(spark, sf):
     a = advisor.priced(long).where("inst = 3").select(F.sum("cost")).first()[0]
     b = advisor.priced(long, ram_per_worker=True).where("inst = 3").select(F.sum("cost")).first()[0]
     assert b > a
+
+
+def test_indexed_writer_round_trip(spark, tmp_path):
+    # Made-up indexed record: blanks around strings, an empty string, a null.
+    row = (37, " Private ", 1.5, "", 9.0, " Married", None, "Husband", "White", "Male",
+           0.0, 0.0, 40.0, " Avaloria", " >50K", 0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)
+    df = spark.createDataFrame([row], census_files.INDEXED_SCHEMA)
+    path = str(tmp_path / "out")
+    census_files.write_indexed(df, path, header=True)
+    census_files.write_indexed(df, path, header=True)
+    back = census_files.read_indexed(spark, path).collect()
+    assert len(back) == 1
+    got = back[0]
+    assert got.workclass == "Private" and got.education is None and got.occupation is None
+    assert got.native_country == "Avaloria" and got.salary == ">50K"
+    assert got.fnlwgt == 1.5 and got.native_country_index == 7.0

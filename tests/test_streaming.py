@@ -2,9 +2,7 @@
 output must equal the batch result however the stream is cut, and a restart
 must neither lose nor repeat rows."""
 
-import os
-
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corvina.plans import advisor, income_model
@@ -16,8 +14,7 @@ def _write_chunks(spark, base, table, order_col, folder, chunks, first=0, last=N
     """Write the table's rows, ordered by ``order_col``, as ``chunks`` files
     one after the other (so file times follow arrival order)."""
     df = spark.read.parquet(f"{base}/{table}.parquet")
-    ranked = df.withColumn("_chunk", F.ntile(chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col, *df.columns)))
+    ranked = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(order_col, *df.columns)))
     for i in range(first, last if last is not None else chunks):
         (ranked.where(F.col("_chunk") == i + 1).drop("_chunk").coalesce(1)
          .write.mode("append").parquet(folder))
