@@ -382,8 +382,14 @@ def csv_lines(indexed: DataFrame) -> DataFrame:
     return indexed.select("split", "line_no", F.concat_ws(",", *fields).alias("line"))
 
 
-def _same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same rows with the same
+    multiplicities: rows of ``a`` count +1, rows of ``b`` -1, and every
+    distinct row must sum to 0. One shuffle; identical rows are combined
+    map-side before it."""
+    signed = a.withColumn("_w", F.lit(1)).unionByName(b.withColumn("_w", F.lit(-1)))
+    diff = signed.groupBy(*a.columns).agg(F.sum("_w").alias("_n")).where(F.col("_n") != 0)
+    return diff.limit(1).count() == 0
 
 
 def write_splits_csv(indexed: DataFrame, root: str, header: bool) -> None:
@@ -410,7 +416,7 @@ def census_csv_export(spark: SparkSession, base: str, header: bool = True,
         names = ",".join(f.name for f in INDEXED_SCHEMA.fields)
         text = text.where(F.col("value") != F.lit(names))
     expected = csv_lines(indexed)
-    if not _same_multiset(text.select("split", F.col("value").alias("line")),
+    if not same_multiset(text.select("split", F.col("value").alias("line")),
                           expected.select("split", "line")):
         raise RuntimeError(f"comma files under {root} differ from the rows written")
     return expected
@@ -444,7 +450,7 @@ def census_indexed_read(spark: SparkSession, base: str, out_path: str | None = N
         back = part if back is None else back.unionByName(part)
     expected = round_trip(indexed)
     field_names = [f.name for f in INDEXED_SCHEMA.fields]
-    if not _same_multiset(back.select("split", *field_names),
+    if not same_multiset(back.select("split", *field_names),
                           expected.select("split", *field_names)):
         raise RuntimeError(f"comma files under {root} do not read back as written")
     return expected
@@ -651,3 +657,14 @@ SELECT split, line_no, {", ".join(
     else c for c in FIELD_NAMES)},
        {", ".join(f"CAST({c} AS FLOAT) AS {c}" for c in INDEX_COLUMNS)}
 FROM pre"""
+
+# Reference SQL: assembled features and labels of both splits with train codes.
+CENSUS_FEATURES_CHECKPOINT_SQL = f"""WITH ut AS (SELECT * FROM census_train WHERE {_USABLE}),
+vt AS (SELECT * FROM census_test WHERE {_USABLE}),
+idx AS {_index_sql("ut", list(CATEGORICAL) + ["salary"])},
+ct AS {_coded_sql("idx", "ut", list(CATEGORICAL) + ["salary"])},
+cv AS {_coded_sql("idx", "vt", list(CATEGORICAL) + ["salary"])}
+SELECT 'train' AS split, line_no, {_features_sql()} AS features, salary_code AS label FROM ct
+UNION ALL
+SELECT 'test', line_no, {_features_sql()}, salary_code FROM cv
+WHERE {" AND ".join(f"{c}_code IS NOT NULL" for c in list(CATEGORICAL) + ["salary"])}"""

@@ -14,14 +14,18 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def build_session(master: str | None = None, app_name: str = "corvina",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Session with the settings the jobs assume: UTC, AQE (coalescing and
-    skew-join splitting), no web UI. On a cluster pass ``master=None`` and let
-    spark-submit decide."""
+    skew-join splitting), RocksDB state for the streams (de-duplication state
+    then lives off the JVM heap), no web UI. On a cluster pass
+    ``master=None`` and let spark-submit decide."""
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -90,6 +90,12 @@ def test_features_checkpoint_widths_equal(spark, sf, tmp_path):
     assert mine.exceptAll(train.select("line_no", "features")).count() == 0
 
 
+def test_features_checkpoint_matches_sql(spark, sf, tmp_path):
+    from conftest import assert_same_rows, duck
+    out = income_model.census_features_checkpoint(spark, sf, out_path=str(tmp_path / "g"))
+    assert_same_rows(out, duck(sf, census.CENSUS_FEATURES_CHECKPOINT_SQL))
+
+
 def test_refit_reports_widths(spark, sf):
     row = income_model.census_accuracy_refit(spark, sf).first()
     assert row.train_width is not None and row.test_width is not None
