@@ -100,3 +100,19 @@ def test_refit_reports_widths(spark, sf):
     row = income_model.census_accuracy_refit(spark, sf).first()
     assert row.train_width is not None and row.test_width is not None
     assert (row.value is None) == (row.train_width != row.test_width)
+
+
+def test_coefficients_reproduce_probabilities(spark, sf):
+    """The named coefficients and intercept give back the model's own
+    probabilities on the train rows' feature arrays."""
+    coefs = income_model.census_logistic_coefficients(spark, sf).toPandas()
+    slots = coefs[coefs.column_name != "intercept"].sort_values("slot")
+    w = slots.coefficient.to_numpy()
+    b = float(coefs[coefs.column_name == "intercept"].coefficient.iloc[0])
+    feats = census.census_feature_vectors(spark, sf).toPandas().set_index("line_no")
+    model = income_model.trained_model(spark, sf)
+    train = spark.read.parquet(f"{sf}/census_train.parquet").where(census.usable())
+    probs = income_model.predictions(model, train).toPandas().set_index("line_no")
+    x = np.array(feats.loc[probs.index, "features"].tolist())
+    mine = 1 / (1 + np.exp(-(x @ w + b)))
+    assert np.allclose(mine, probs.probability.to_numpy(), atol=1e-9)

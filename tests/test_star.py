@@ -44,3 +44,13 @@ def test_partitioned_write_round_trip(spark, odd, tmp_path):
                 meta = pq.ParquetFile(os.path.join(root, f)).metadata
                 assert meta.num_rows <= 500
                 assert os.path.basename(root).startswith("ss_sold_date_sk=")
+
+
+def test_benchmark_timings_written_and_returned(spark, odd, tmp_path):
+    path = str(tmp_path / "timings")
+    out = star.benchmark_query_timings(spark, odd, iterations=2, out_path=path)
+    rows = out.collect()
+    assert sorted((r.query, r.iteration) for r in rows) == sorted(
+        (q, i) for q in ("q64", "q70", "q82") for i in (1, 2))
+    assert all(r.seconds > 0 for r in rows)
+    assert spark.read.parquet(path).count() == 6
