@@ -330,9 +330,8 @@ INDEXED_COLUMNS = ("split", "line_no", *FIELD_NAMES, *INDEX_COLUMNS)
 
 
 def index_per_split(rows: DataFrame) -> DataFrame:
-    """Category codes fitted on each split's own rows (the reference
-    pipeline's behaviour: one category may get different codes in train and
-    test)."""
+    """Category codes fitted on each split's own rows, as job one hands them
+    to job two (one category may get different codes in train and test)."""
     index = frequency_index(rows, CATEGORICAL, ["split"])
     return apply_index(rows, index, CATEGORICAL, ["split"], suffix="_index") \
         .select(*INDEXED_COLUMNS)

@@ -118,12 +118,13 @@ def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def census_accuracy_refit(spark: SparkSession, base: str) -> DataFrame:
-    """The original two-job behaviour: indexers, encoder and label indexer
-    fitted again on the test split before scoring it with the model trained
-    on train. Codes then follow each split's own frequencies, so the score
-    mixes up categories whose rank differs between splits; when the splits
-    have different numbers of categories the feature widths differ and no
-    accuracy exists (value null; the original job failed there)."""
+    """Accuracy when indexers, encoder and label indexer are fitted again on
+    the test split before it is scored with the model trained on train (what
+    a two-job pipeline that refits per split computes). Codes then follow each
+    split's own frequencies, so the score mixes up categories whose rank
+    differs between splits; when the splits have different numbers of
+    categories the feature widths differ and no accuracy exists (value null,
+    where such a pipeline fails)."""
     train = usable_rows(spark, base, "train")
     test = usable_rows(spark, base, "test")
     model = fit_income_model(train)

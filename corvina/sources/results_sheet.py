@@ -1,7 +1,7 @@
 """The benchmark results sheet: one line per configuration with runtimes and
 costs typed by hand as decimal-comma text (``523,41``).
 
-Two entry points: :func:`read_sheet_file` reads the original semicolon file,
+Two entry points: :func:`read_sheet_file` reads the semicolon file as typed,
 and :func:`parse_sheet` types a sheet whose number columns are still text
 (the stored table). Both fail the job if a number does not parse, so the
 advisor never answers from a half-read sheet."""
@@ -19,7 +19,7 @@ TIME_COLUMNS = ("time_q64", "time_q70", "time_q82", "time_avg")
 COST_COLUMNS = ("cost_q64", "cost_q70", "cost_q82", "cost_avg")
 NUMBER_COLUMNS = TIME_COLUMNS + COST_COLUMNS
 
-# Header of the original semicolon file, in file order.
+# Header of the semicolon sheet file, in file order.
 FILE_HEADER = ("INST", "CORE", "RAM", "Time-q64-v2.4", "Time-q70-v2.4", "Time-q82-v2.4",
                "Time-Avg", "Cost-q64-v2.4", "Cost-q70-v2.4", "Cost-q82-v2.4", "Cost-Avg")
 
