@@ -237,7 +237,7 @@ def advisor_answer_requests(spark: SparkSession, base: str,
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
     answers = answer_requests(req, sheet)
-    path = out_path or job_dir(spark, "advisor_answers")
+    path = out_path or job_dir(spark, "advisor_answers", base)
     answers.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -295,7 +295,7 @@ def fit_runtime_trees(long: DataFrame, model_dir: str | None = None) -> dict:
 
 def advisor_runtime_tree(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
     long = long_form(read_sheet(spark, base)).cache()
-    models = fit_runtime_trees(long, model_dir or job_dir(spark, "runtime_trees"))
+    models = fit_runtime_trees(long, model_dir or job_dir(spark, "runtime_trees", base))
     configs = long.select("load", "inst", "core", "ram").distinct() \
         .where(in_grid(F.col("inst"), F.col("core"), F.col("ram")))
     assembler = VectorAssembler(inputCols=["inst", "core", "ram"], outputCol="features")
@@ -342,7 +342,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def advisor_requests_validate(spark: SparkSession, base: str,
                               out_path: str | None = None) -> DataFrame:
     flagged = validate_requests(read_table(spark, base, "advisor_requests"))
-    path = out_path or job_dir(spark, "advisor_requests_quarantine")
+    path = out_path or job_dir(spark, "advisor_requests_quarantine", base)
     flagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -57,7 +57,7 @@ def bench_results_from_runs(spark: SparkSession, base: str,
                             out_path: str | None = None) -> DataFrame:
     """Build the sheet and write it as a table, replaced on rerun."""
     sheet = sheet_from_runs(read_table(spark, base, "bench_runs"))
-    path = out_path or job_dir(spark, "bench_results_from_runs")
+    path = out_path or job_dir(spark, "bench_results_from_runs", base)
     sheet.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

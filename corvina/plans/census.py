@@ -185,7 +185,7 @@ def rule_violations(df: DataFrame) -> DataFrame:
 def census_validate(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Every broken rule of every raw row, written to a quarantine table."""
     flagged = rule_violations(both_splits(spark, base))
-    path = out_path or job_dir(spark, "census_quarantine_rules")
+    path = out_path or job_dir(spark, "census_quarantine_rules", base)
     flagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -351,7 +351,7 @@ def census_preprocess(spark: SparkSession, base: str, out_path: str | None = Non
     """Job one of the income model: keep rule, per-split index, both splits
     written as one Parquet table partitioned by split (replaced on rerun),
     quarantined rows written beside it. Returns the written table."""
-    root = out_path or job_dir(spark, "census_preprocess")
+    root = out_path or job_dir(spark, "census_preprocess", base)
     preprocess_rows(spark, base).write.mode("overwrite").partitionBy("split") \
         .parquet(f"{root}/indexed")
     quarantine_rows(spark, base).write.mode("overwrite").parquet(f"{root}/quarantine")
@@ -408,7 +408,7 @@ def census_csv_export(spark: SparkSession, base: str, header: bool = True,
     any difference, so the returned (split, line_no, line) rows are exactly
     the file content with each line's record number attached."""
     indexed = preprocess_rows(spark, base)
-    root = out_path or job_dir(spark, "census_csv_export")
+    root = out_path or job_dir(spark, "census_csv_export", base)
     write_splits_csv(indexed, root, header)
     text = spark.read.text(root)
     if header:
@@ -441,7 +441,7 @@ def census_indexed_read(spark: SparkSession, base: str, out_path: str | None = N
     The read-back rows are compared as a multiset with the round-trip form of
     the written rows; on equality each record keeps its line_no."""
     indexed = preprocess_rows(spark, base)
-    root = out_path or job_dir(spark, "census_indexed_csv")
+    root = out_path or job_dir(spark, "census_indexed_csv", base)
     write_splits_csv(indexed, root, header=True)
     back = None
     for split in SPLITS:

@@ -19,7 +19,6 @@ rows."""
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -76,8 +75,7 @@ def fit_income_model(train: DataFrame, save_to: str | None = None) -> PipelineMo
 
 def model_path(spark: SparkSession, base: str) -> str:
     """Where the model trained on the records under ``base`` is kept."""
-    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, f"income_model/{digest}")
+    return job_dir(spark, "income_model", base)
 
 
 def trained_model(spark: SparkSession, base: str, refit: bool = False) -> PipelineModel:
@@ -187,6 +185,6 @@ def census_features_checkpoint(spark: SparkSession, base: str,
 
     table = assembled(train, "train").unionByName(
         assembled(usable_rows(spark, base, "test"), "test"))
-    path = out_path or job_dir(spark, "census_features")
+    path = out_path or job_dir(spark, "census_features", base)
     table.write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("split", "line_no", "features", "label")

@@ -445,7 +445,7 @@ def read_partitioned_by_date(spark: SparkSession, path: str) -> DataFrame:
 def store_sales_partitioned_write(spark: SparkSession, base: str,
                                   max_rows_per_file: int = 30_000_000,
                                   out_path: str | None = None) -> DataFrame:
-    path = out_path or job_dir(spark, "store_sales_by_date")
+    path = out_path or job_dir(spark, "store_sales_by_date", base)
     write_partitioned_by_date(read_table(spark, base, "store_sales"), path, max_rows_per_file)
     return read_partitioned_by_date(spark, path)
 
@@ -470,6 +470,6 @@ def benchmark_query_timings(spark: SparkSession, base: str, iterations: int = 3,
             records.append((name, iteration, time.perf_counter() - start))
     schema = "query string, iteration int, seconds double"
     timings = spark.createDataFrame(records, schema)
-    path = out_path or job_dir(spark, "benchmark_query_timings")
+    path = out_path or job_dir(spark, "benchmark_query_timings", base)
     timings.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)

@@ -3,7 +3,7 @@ shared folder that jobs write their tables and stream checkpoints to."""
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,41 +36,30 @@ def build_session(master: str | None = None, app_name: str = "corvina",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, a test) does this make a fresh folder and
-    set it, so lineage cuts and job outputs still have a home."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    On a cluster this setting names storage every executor can reach, and
+    Spark already checkpoints there. Only when nothing is set (a local
+    session, a test) does this make a fresh folder and set it, so lineage
+    cuts and job outputs still have a home."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or current
     if not root:
         root = tempfile.mkdtemp(prefix="corvina-")
+    if not spark.conf.get(_CHECKPOINT_KEY, None):
         spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        sc.setCheckpointDir(root)
     return root
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Stable output folder for one job under the shared checkpoint folder.
-
-    The same name gives the same folder, so a rerun replaces earlier output
-    and a restarted stream finds its checkpoint."""
-    root = checkpoint_root(spark)
-    return root.rstrip("/") + "/corvina/" + name
-
-
-def local_path(path: str) -> str:
-    """Plain filesystem path of a ``file:`` URI (other schemes unchanged)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable output folder for one job (and input ``source``) under the
+    shared checkpoint folder.
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def path_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(local_path(path))
+    The same job and input give the same folder, so a rerun replaces earlier
+    output and a restarted stream finds its checkpoint; another input gets
+    another folder, so runs over different data never overwrite each other."""
+    root = checkpoint_root(spark).rstrip("/") + "/corvina/" + name
+    if source:
+        root += "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return root

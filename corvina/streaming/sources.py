@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,6 +30,5 @@ def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     Both live under the shared checkpoint folder and are named after the job
     and the source, so a restarted stream resumes where it stopped and a
     stream over another source never mixes with it."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = job_dir(spark, f"{job}/{digest}")
+    root = job_dir(spark, job, source)
     return f"{root}/output", f"{root}/checkpoint"
