@@ -294,7 +294,8 @@ def fit_runtime_trees(long: DataFrame, model_dir: str | None = None) -> dict:
 
 
 def advisor_runtime_tree(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
-    long = long_form(read_sheet(spark, base)).cache()
+    checkpoint_root(spark)
+    long = long_form(read_sheet(spark, base)).checkpoint(eager=True)
     models = fit_runtime_trees(long, model_dir or job_dir(spark, "runtime_trees", base))
     configs = long.select("load", "inst", "core", "ram").distinct() \
         .where(in_grid(F.col("inst"), F.col("core"), F.col("ram")))

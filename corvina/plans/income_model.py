@@ -105,9 +105,12 @@ def census_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Share of usable test rows whose predicted class equals the label."""
+    # Cached for the fit's several passes (indexer counts, optimiser), then
+    # released: the returned frame only reads the test rows.
     train = usable_rows(spark, base, "train").cache()
     model = fit_income_model(train, model_path(spark, base))
     train_rows = train.count()
+    train.unpersist()
     scored = predictions(model, usable_rows(spark, base, "test"))
     out = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("value"),
                      F.count(F.lit(1)).alias("test_rows"))
