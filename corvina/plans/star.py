@@ -450,6 +450,10 @@ def store_sales_partitioned_write(spark: SparkSession, base: str,
     return read_partitioned_by_date(spark, path)
 
 
+# Reference SQL of the partitioned write: the data set holds exactly the fact rows.
+STORE_SALES_ROWS_SQL = "SELECT * FROM store_sales"
+
+
 def benchmark_query_timings(spark: SparkSession, base: str, iterations: int = 3,
                             out_path: str | None = None) -> DataFrame:
     """Run the three benchmark query shapes ``iterations`` times each, record
