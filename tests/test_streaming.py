@@ -70,3 +70,23 @@ def test_census_scoring_stream_equals_batch(spark, sf, tmp_path):
     batch = income_model.predictions(model, income_model.usable_rows(spark, sf, "test"))
     assert got.count() == got.select("line_no").distinct().count()
     assert spark_rows(got.select(*batch.columns), 9) == spark_rows(batch, 9)
+
+
+def test_advisor_stream_retries_far_apart_answered_once(spark, sf, tmp_path):
+    """A request, many later requests (pushing the watermark days ahead), then
+    the same request again: it is answered once."""
+    src = str(tmp_path / "requests")
+    req = spark.read.parquet(f"{sf}/advisor_requests.parquet").dropDuplicates(["request_id"])
+    ordered = req.orderBy("received_at")
+    first = ordered.limit(1)
+    rest = ordered.subtract(first)
+    first.coalesce(1).write.mode("append").parquet(src)
+    first.coalesce(1).write.mode("append").parquet(src)      # retry right away
+    rest.coalesce(1).write.mode("append").parquet(src)
+    first.coalesce(1).write.mode("append").parquet(src)      # retry days later
+    out = advisor_stream.advisor_answer_stream(
+        spark, sf, source_path=src, max_files_per_trigger=1,
+        out_path=str(tmp_path / "out"), checkpoint_path=str(tmp_path / "ckpt"))
+    rid = first.first().request_id
+    assert out.where(F.col("request_id") == rid).count() == 1
+    assert out.count() == req.count()
