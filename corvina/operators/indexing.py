@@ -54,26 +54,43 @@ def index_sizes(index: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return index.groupBy(*group_cols, "column_name").agg(F.count(F.lit(1)).alias("k"))
 
 
+_SEP = "\u0001"
+
+
+def _key(*parts: F.Column) -> F.Column:
+    """Composite lookup key; null when any part is null (never matches)."""
+    known = F.lit(True)
+    for p in parts:
+        known = known & p.isNotNull()
+    return F.when(known, F.concat_ws(_SEP, *parts))
+
+
 def apply_index(df: DataFrame, index: DataFrame, cols: Sequence[str],
                 group_cols: Sequence[str] = (), suffix: str = "_index",
                 skip_unseen: bool = False,
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``<col><suffix>`` codes for every column in ``cols``, fitted per
     ``group_cols``. Values absent from the index (and nulls) get a null code,
-    or drop the row with ``skip_unseen``."""
-    small = row_count_at_most(index, max_broadcast_rows)
+    or drop the row with ``skip_unseen``.
+
+    Every column probes the same lookup table, keyed by (group..., column
+    name, value), so the plan broadcasts it once and reuses that exchange for
+    all columns."""
+    lookup = index.select(
+        _key(*[F.col(g).cast("string") for g in group_cols], F.col("column_name"),
+             F.col("value")).alias("_ix_key"),
+        F.col("code").alias("_ix_code"))
+    if row_count_at_most(index, max_broadcast_rows):
+        lookup = F.broadcast(lookup)
     out = df
     for c in cols:
-        one = index.where(F.col("column_name") == F.lit(c)).select(
-            *[F.col(g).alias(f"_ix_{g}") for g in group_cols],
-            F.col("value").alias("_ix_value"), F.col("code").alias(f"{c}{suffix}"))
-        if small:
-            one = F.broadcast(one)
-        cond = F.col(c).cast("string") == F.col("_ix_value")
-        for g in group_cols:
-            cond = cond & (F.col(g) == F.col(f"_ix_{g}"))
-        out = out.join(one, cond, "inner" if skip_unseen else "left") \
-            .drop("_ix_value", *[f"_ix_{g}" for g in group_cols])
+        probe = _key(*[F.col(g).cast("string") for g in group_cols], F.lit(c),
+                     F.col(c).cast("string"))
+        out = (out.withColumn("_ix_probe", probe)
+               .join(lookup, F.col("_ix_probe") == F.col("_ix_key"),
+                     "inner" if skip_unseen else "left")
+               .withColumnRenamed("_ix_code", f"{c}{suffix}")
+               .drop("_ix_probe", "_ix_key"))
     return out
 
 

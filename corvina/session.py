@@ -15,7 +15,8 @@ def build_session(master: str | None = None, app_name: str = "corvina",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Session with the settings the jobs assume: UTC, AQE (coalescing and
     skew-join splitting), RocksDB state for the streams (de-duplication state
-    then lives off the JVM heap), no web UI. On a cluster pass
+    then lives off the JVM heap), checkpoint files removed by Spark once
+    their data is no longer referenced, no web UI. On a cluster pass
     ``master=None`` and let spark-submit decide."""
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -25,7 +26,8 @@ def build_session(master: str | None = None, app_name: str = "corvina",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state."
-                       "RocksDBStateStoreProvider"))
+                       "RocksDBStateStoreProvider")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
