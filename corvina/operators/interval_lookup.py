@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvina.functions.columns import scale_to_size
+from corvina.functions.columns import BASE_SIZE, scale_to_size
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
@@ -124,15 +124,17 @@ def _bucketed_interval_join(requests: DataFrame, points: DataFrame, group_cols:
         return F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)
 
     pts = points.join(stats, list(group_cols))
+    lo = (F.col("prev_x") + F.col("x")) / 2
+    hi = (F.col("x") + F.col("next_x")) / 2
     first = F.when(F.col("prev_x").isNull(), F.lit(0)).otherwise(
-        F.greatest(bucket_of(F.col("lo")) - 1, F.lit(0)))
+        F.greatest(bucket_of(lo) - 1, F.lit(0)))
     last = F.when(F.col("next_x").isNull(), F.col("_nb") - 1).otherwise(
-        F.least(bucket_of(F.col("hi")) + 1, F.col("_nb") - 1))
+        F.least(bucket_of(hi) + 1, F.col("_nb") - 1))
     point_cols = [c for c in points.columns if c not in group_cols]
     exploded = pts.select(*[F.col(g).alias(f"_p_{g}") for g in group_cols], *point_cols,
                           F.explode(F.sequence(first.cast("long"), last.cast("long")))
                           .alias("_bucket"))
-    unscaled = q if size is None else q * F.lit(10) / size
+    unscaled = q if size is None else q * F.lit(BASE_SIZE) / size
     req = (requests.join(stats, list(group_cols), "left")
            .withColumn("_bucket", bucket_of(unscaled).cast("long")))
     cond = _all([req[g] == F.col(f"_p_{g}") for g in group_cols]) \

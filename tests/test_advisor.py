@@ -90,3 +90,21 @@ def test_interval_join_matches_brute_force(spark, force_buckets):
     for i, g, q in qs:
         want = _brute_force(points, g, q) if (q is not None and g in ("a", "b")) else None
         assert got[i] == want, (i, g, q)
+
+
+@pytest.mark.parametrize("buckets", [None, 3, 50])
+def test_bucketed_lookup_equals_broadcast_with_scaling(spark, odd, buckets):
+    sheet = advisor.priced(advisor.long_form(advisor.read_sheet(spark, odd)))
+    points = advisor.lookup_intervals(sheet).select("measure", "load", "x", "prev_x", "next_x",
+                                                    "inst_mean")
+    req = advisor.with_load(advisor.distinct_requests(
+        spark.read.parquet(f"{odd}/advisor_requests.parquet")))
+    req = req.withColumn("measure", F.when(F.col("input_kind") == "Cost", "cost")
+                         .otherwise("time"))
+    cols = ["request_id", "x", "inst_mean"]
+    fast = interval_join(req, points, ["measure", "load"], "constraint_value", "dataset_size")
+    slow = interval_join(req, points, ["measure", "load"], "constraint_value", "dataset_size",
+                         max_broadcast_rows=0, buckets_per_group=buckets)
+    a = sorted(tuple(r) for r in fast.select(*cols).collect())
+    b = sorted(tuple(r) for r in slow.select(*cols).collect())
+    assert a == b and len(a) == req.count()

@@ -78,3 +78,15 @@ def test_indexed_writer_round_trip(spark, tmp_path):
     assert got.workclass == "Private" and got.education is None and got.occupation is None
     assert got.native_country == "Avaloria" and got.salary == ">50K"
     assert got.fnlwgt == 1.5 and got.native_country_index == 7.0
+
+
+def test_index_lookup_without_broadcast_matches(spark, odd):
+    from corvina.operators.indexing import apply_index, frequency_index
+    rows = spark.read.parquet(f"{odd}/census_test.parquet").withColumn("split", F.lit("test"))
+    index = frequency_index(rows, census_files.CATEGORICAL, ["split"])
+    cols = ["line_no"] + [f"{c}_index" for c in census_files.CATEGORICAL]
+    fast = apply_index(rows, index, census_files.CATEGORICAL, ["split"]).select(*cols)
+    slow = apply_index(rows, index, census_files.CATEGORICAL, ["split"],
+                       max_broadcast_rows=0).select(*cols)
+    a = sorted(tuple(r) for r in fast.collect())
+    assert a == sorted(tuple(r) for r in slow.collect()) and len(a) == rows.count()
