@@ -399,6 +399,7 @@ def config_speedup(spark: SparkSession, base: str) -> DataFrame:
     rows = long_form(read_sheet(spark, base)).distinct()
     base_rows = rows.where((F.col("inst") == 1) & (F.col("core") == 1) & (F.col("ram") == 1)) \
         .groupBy("load").agg(F.first("time").alias("base_time"))
+    # One row per load at most (four loads), so the broadcast is bounded.
     return (rows.join(F.broadcast(base_rows), "load", "left")
             .select("load", "inst", "core", "ram", "time",
                     (F.col("base_time") / F.col("time")).alias("speedup")))
