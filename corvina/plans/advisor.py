@@ -20,12 +20,13 @@ from __future__ import annotations
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from corvina.functions.columns import (
     COST_KIND, CORE_RANGE, DATASET_SIZES, FORM_LOAD_LABELS, INST_RANGE, LOADS, RAM_RANGE,
     RUNTIME_KIND, config_price, decimal_comma_to_double, in_grid, late_by_more_than,
-    load_for_label, scale_to_size)
+    load_for_label, scale_to_size, utc_day)
 from corvina.functions.formatting import shortest_text, two_decimals
 from corvina.operators.interval_lookup import interval_join, lookup_points
 from corvina.operators.joins import broadcast_if_small
@@ -229,17 +230,47 @@ def answer_requests(requests: DataFrame, priced_sheet: DataFrame) -> DataFrame:
     return answered.select(*ANSWER_COLUMNS)
 
 
+def read_answers(spark: SparkSession, path: str) -> DataFrame | None:
+    """The answers table, or None when it has not been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_answers(spark: SparkSession, answers: DataFrame, path: str) -> None:
+    """Write ``answers`` into the answers table at ``path``, replacing the
+    stored answer of every request they contain and keeping all others.
+
+    The table is partitioned by the UTC day a request was asked. Only the
+    days the new answers touch are read, merged (new answers win) and
+    rewritten, by dynamic partition overwrite; other days are not touched.
+    When a table exists, the merged rows are checkpointed first, so the
+    write never reads the partitions it replaces and a failed run can simply
+    be run again."""
+    fresh = answers.withColumn("ask_day", utc_day(F.col("asked_at")))
+    stored = read_answers(spark, path)
+    merged = fresh
+    if stored is not None:
+        days = fresh.select("ask_day").distinct()
+        kept = (stored.join(days, "ask_day", "left_semi")
+                .join(fresh.select("request_id"), "request_id", "left_anti"))
+        checkpoint_root(spark)
+        merged = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ask_day").parquet(path))
+
+
 def advisor_answer_requests(spark: SparkSession, base: str,
                             out_path: str | None = None) -> DataFrame:
     """The advisor as a batch job: validate the sheet once, answer every
-    distinct request, write the answers table (keyed by request_id, replaced
-    as a whole on rerun) and return it."""
+    distinct request, merge the answers into the answers table (keyed by
+    request_id) and return the table."""
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
-    answers = answer_requests(req, sheet)
     path = out_path or job_dir(spark, "advisor_answers", base)
-    answers.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merge_answers(spark, answer_requests(req, sheet), path)
+    return spark.read.parquet(path).select(*ANSWER_COLUMNS)
 
 
 def render_messages(answers: DataFrame) -> DataFrame:

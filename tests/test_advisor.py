@@ -108,3 +108,29 @@ def test_bucketed_lookup_equals_broadcast_with_scaling(spark, odd, buckets):
     a = sorted(tuple(r) for r in fast.select(*cols).collect())
     b = sorted(tuple(r) for r in slow.select(*cols).collect())
     assert a == b and len(a) == req.count()
+
+
+def test_answers_merge_replaces_only_given_requests(spark, odd, tmp_path):
+    path = str(tmp_path / "answers")
+    sheet = advisor.validated_priced_sheet(spark, odd)
+    req = advisor.distinct_requests(spark.read.parquet(f"{odd}/advisor_requests.parquet"))
+    first = req.where("request_id % 2 = 0")
+    advisor.merge_answers(spark, advisor.answer_requests(first, sheet), path)
+    # Second run: every request, with a changed budget for a few of them.
+    changed = req.withColumn("constraint_value", F.when(
+        F.col("request_id") % 7 == 0, F.lit(0.0)).otherwise(F.col("constraint_value")))
+    advisor.merge_answers(spark, advisor.answer_requests(changed.where("request_id % 3 = 0"),
+                                                         sheet), path)
+    table = spark.read.parquet(path)
+    assert table.count() == table.select("request_id").distinct().count()
+    expected_ids = {r[0] for r in req.where("request_id % 2 = 0 OR request_id % 3 = 0")
+                    .select("request_id").collect()}
+    assert {r[0] for r in table.select("request_id").collect()} == expected_ids
+    again = {r.request_id: r.constraint_value for r in
+             table.where("request_id % 3 = 0 AND request_id % 7 = 0").collect()}
+    assert again and all(v == 0.0 for v in again.values())
+    original = {r.request_id: r.constraint_value for r in req.collect()}
+    untouched = table.where("request_id % 3 != 0").select("request_id", "constraint_value")
+    assert all(r.constraint_value == original[r.request_id] or
+               (r.constraint_value is None and original[r.request_id] is None)
+               for r in untouched.collect())
