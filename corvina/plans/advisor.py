@@ -213,6 +213,10 @@ def advisor_runtime_for_config(spark: SparkSession, base: str) -> DataFrame:
                       F.col("req_ram").alias("ram"), "dataset_size", "time", "cost")
 
 
+# Layout version of the stored answers table; a change of its columns gets a
+# new folder instead of merging into rows of another shape.
+ANSWERS_LAYOUT = 1
+
 ANSWER_COLUMNS = ("request_id", "asked_at", "load", "dataset_size", "input_kind",
                   "constraint_value", "inst", "core", "ram", "workers", "cores", "req_ram",
                   "time", "cost")
@@ -268,7 +272,7 @@ def advisor_answer_requests(spark: SparkSession, base: str,
     request_id) and return the table."""
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
-    path = out_path or job_dir(spark, "advisor_answers", base)
+    path = out_path or job_dir(spark, f"advisor_answers_v{ANSWERS_LAYOUT}", base)
     merge_answers(spark, answer_requests(req, sheet), path)
     return spark.read.parquet(path).select(*ANSWER_COLUMNS)
 

@@ -39,7 +39,7 @@ def advisor_answer_stream(spark: SparkSession, base: str, source_path: str | Non
     """Answer every request that has arrived (resuming after the last
     committed batch) and return the answers table."""
     source = source_path or table_path(base, "advisor_requests")
-    default_out, default_ckpt = stream_dirs(spark, "advisor_answer_stream", source)
+    default_out, default_ckpt = stream_dirs(spark, "advisor_answer_stream_v1", source)
     out_path, checkpoint_path = out_path or default_out, checkpoint_path or default_ckpt
     schema = read_table(spark, base, "advisor_requests").schema
     requests = read_stream(spark, source, schema, max_files_per_trigger)

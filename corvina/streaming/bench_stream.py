@@ -64,7 +64,7 @@ def bench_runs_stream_summary(spark: SparkSession, base: str, source_path: str |
                               log_path: str | None = None,
                               checkpoint_path: str | None = None) -> DataFrame:
     source = source_path or table_path(base, "bench_runs")
-    default_out, default_ckpt = stream_dirs(spark, "bench_runs_stream_summary", source)
+    default_out, default_ckpt = stream_dirs(spark, "bench_runs_stream_summary_v1", source)
     log_path, checkpoint_path = log_path or default_out, checkpoint_path or default_ckpt
     schema = read_table(spark, base, "bench_runs").schema
     runs = read_stream(spark, source, schema, max_files_per_trigger)

@@ -33,7 +33,7 @@ def census_streaming_scoring(spark: SparkSession, base: str, source_path: str |
                              checkpoint_path: str | None = None,
                              model_path: str | None = None) -> DataFrame:
     source = source_path or table_path(base, "census_test")
-    default_out, default_ckpt = stream_dirs(spark, "census_streaming_scoring", source)
+    default_out, default_ckpt = stream_dirs(spark, "census_streaming_scoring_v1", source)
     out_path, checkpoint_path = out_path or default_out, checkpoint_path or default_ckpt
     model = PipelineModel.load(model_path) if model_path else trained_model(spark, base)
     schema = read_table(spark, base, "census_test").schema

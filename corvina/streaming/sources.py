@@ -28,7 +28,8 @@ def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of a stream reading ``source``.
 
     Both live under the shared checkpoint folder and are named after the job
-    and the source, so a restarted stream resumes where it stopped and a
-    stream over another source never mixes with it."""
+    (with a version suffix that changes when the stream's state or output
+    changes shape) and the source, so a restarted stream resumes where it
+    stopped and a stream over another source never mixes with it."""
     root = job_dir(spark, job, source)
     return f"{root}/output", f"{root}/checkpoint"
