@@ -75,7 +75,7 @@ def fit_income_model(train: DataFrame, save_to: str | None = None) -> PipelineMo
 
 def model_path(spark: SparkSession, base: str) -> str:
     """Where the model trained on the records under ``base`` is kept."""
-    return job_dir(spark, "income_model", base)
+    return job_dir(spark, "income_model_v1", base)
 
 
 def trained_model(spark: SparkSession, base: str, refit: bool = False) -> PipelineModel:
