@@ -84,22 +84,29 @@ def validated_priced_sheet(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bench_results_read(spark: SparkSession, base: str) -> DataFrame:
+    """The results sheet with its decimal-comma numbers as doubles, every line kept; the
+    job fails if a number does not parse."""
     return read_sheet(spark, base)
 
 
 def bench_long_form(spark: SparkSession, base: str) -> DataFrame:
+    """The sheet's four runtime columns unpivoted: one row per sheet line and load."""
     return long_form(read_sheet(spark, base))
 
 
 def load_type_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """The long-form sheet with the load column replaced by four 0/1 indicator columns."""
     return load_indicators(long_form(read_sheet(spark, base)))
 
 
 def config_cost(spark: SparkSession, base: str) -> DataFrame:
+    """The long-form sheet with each runtime priced: time x the configuration's price per
+    second."""
     return priced(long_form(read_sheet(spark, base)))
 
 
 def scaled_cost_table(spark: SparkSession, base: str) -> DataFrame:
+    """The priced long-form sheet at every offered data set size (linear scaling from 10)."""
     return scaled(priced(long_form(read_sheet(spark, base))))
 
 
@@ -121,6 +128,7 @@ def with_load(requests: DataFrame) -> DataFrame:
 
 
 def load_type_label(spark: SparkSession, base: str) -> DataFrame:
+    """The benchmark query standing for each request's load-type label."""
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
     return with_load(req).select("request_id", "load_type", "load")
 
@@ -139,6 +147,8 @@ def lookup_intervals(priced_rows: DataFrame) -> DataFrame:
 
 
 def advisor_lookup_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """The advisor's lookup table: per measure and load, each distinct value with its mean
+    configuration and the interval of budgets it answers."""
     pts = lookup_intervals(priced(long_form(read_sheet(spark, base))))
     return pts.select("measure", "load", "x", "inst_mean", "core_mean", "ram_mean", "lo", "hi")
 
@@ -198,14 +208,18 @@ def advisor_config_for_kind(spark: SparkSession, base: str, kind: str) -> DataFr
 
 
 def advisor_config_for_runtime(spark: SparkSession, base: str) -> DataFrame:
+    """Configuration for every runtime budget: the point whose scaled runtime interval holds
+    the budget (what a fully grown one-feature tree answers)."""
     return advisor_config_for_kind(spark, base, RUNTIME_KIND)
 
 
 def advisor_config_for_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Configuration for every cost budget, as for runtime budgets but on scaled cost."""
     return advisor_config_for_kind(spark, base, COST_KIND)
 
 
 def advisor_runtime_for_config(spark: SparkSession, base: str) -> DataFrame:
+    """Runtime and cost of every request's own workers, cores and RAM at its data set size."""
     sheet = validated_priced_sheet(spark, base)
     req = _prepared_requests(distinct_requests(read_table(spark, base, "advisor_requests")))
     out = price_configurations(req, config_means(sheet))
@@ -292,6 +306,7 @@ def render_messages(answers: DataFrame) -> DataFrame:
 
 
 def advisor_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The form's two answer texts per request: the configuration, and runtime with cost."""
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
     return render_messages(answer_requests(req, sheet))
@@ -329,6 +344,8 @@ def fit_runtime_trees(long: DataFrame, model_dir: str | None = None) -> dict:
 
 
 def advisor_runtime_tree(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """Regression trees from configuration to runtime, one per load (saved), with their
+    predictions for every grid configuration the sheet holds."""
     checkpoint_root(spark)
     long = long_form(read_sheet(spark, base)).checkpoint(eager=True)
     models = fit_runtime_trees(long, model_dir or job_dir(spark, "runtime_trees", base))
@@ -377,6 +394,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def advisor_requests_validate(spark: SparkSession, base: str,
                               out_path: str | None = None) -> DataFrame:
+    """Requests that break a form rule, one row per request and reason, also written to a
+    quarantine table."""
     flagged = validate_requests(read_table(spark, base, "advisor_requests"))
     path = out_path or job_dir(spark, "advisor_requests_quarantine", base)
     flagged.write.mode("overwrite").parquet(path)
@@ -404,8 +423,7 @@ def validate_sheet(spark: SparkSession, raw_sheet: DataFrame) -> DataFrame:
     counts = raw_sheet.groupBy("inst", "core", "ram").agg(F.count(F.lit(1)).alias("lines"))
     repeated = counts.where(F.col("lines") > 1).select("inst", "core", "ram",
                                                        F.lit("repeated").alias("reason"))
-    keys = [F.col("f.inst").eqNullSafe(F.col("c.inst")), F.col("f.core").eqNullSafe(F.col("c.core")),
-            F.col("f.ram").eqNullSafe(F.col("c.ram"))]
+    keys = [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in ("inst", "core", "ram")]
     flagged = (per_line.distinct().unionByName(repeated).alias("f")
                .join(counts.alias("c"), keys[0] & keys[1] & keys[2])
                .select("f.inst", "f.core", "f.ram", "f.reason", "c.lines"))
@@ -416,6 +434,8 @@ def validate_sheet(spark: SparkSession, raw_sheet: DataFrame) -> DataFrame:
 
 
 def bench_results_validate(spark: SparkSession, base: str) -> DataFrame:
+    """Sheet lines that break a rule (configuration domain, unparseable number, repeated
+    configuration, inconsistent average) and grid configurations the sheet lacks."""
     return validate_sheet(spark, read_table(spark, base, "bench_results"))
 
 
@@ -441,6 +461,8 @@ def config_speedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def advisor_requests_by_load_and_size(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per load, data set size and input kind, with how many arrived more than an
+    hour late: what users ask for."""
     req = with_load(distinct_requests(read_table(spark, base, "advisor_requests")))
     return req.groupBy("load", "dataset_size", "input_kind").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -690,6 +712,8 @@ def unmeetable_budgets(requests: DataFrame, priced_sheet: DataFrame) -> DataFram
 
 
 def advisor_unmeetable_budgets(spark: SparkSession, base: str) -> DataFrame:
+    """Budget requests per load, size and kind, and how many ask for less than the fastest
+    or cheapest benchmarked configuration delivers at their size."""
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
     return unmeetable_budgets(req, sheet)

@@ -31,6 +31,7 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
 
 
 def bench_runs_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per benchmark run (re-delivered records removed)."""
     return distinct_runs(read_table(spark, base, "bench_runs"))
 
 
@@ -73,6 +74,7 @@ def run_stats(runs: DataFrame) -> DataFrame:
 
 
 def bench_run_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Runs, completed and failed runs and runtime spread per configuration, query and size."""
     return run_stats(read_table(spark, base, "bench_runs"))
 
 
@@ -89,6 +91,8 @@ def duration_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def bench_duration_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 95th percentile runtime of completed runs per configuration,
+    query and size."""
     return duration_quantiles(read_table(spark, base, "bench_runs"))
 
 
@@ -108,6 +112,7 @@ def failure_counts(runs: DataFrame) -> DataFrame:
 
 
 def bench_failure_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Failed runs per query and error class, with the number of configurations affected."""
     return failure_counts(read_table(spark, base, "bench_runs"))
 
 
@@ -115,18 +120,22 @@ def grid_coverage(spark: SparkSession, runs: DataFrame, raw_sheet: DataFrame) ->
     """Every form configuration and query: completed size-10 runs and
     whether the sheet has a line. The grid is generated, then left-joined
     with two small aggregates."""
-    grid = config_grid(spark).select("*", F.explode(F.array(*[F.lit(q) for q in QUERIES])).alias("query"))
+    queries = F.explode(F.array(*[F.lit(q) for q in QUERIES])).alias("query")
+    grid = config_grid(spark).select("*", queries)
     done = (distinct_runs(runs).where(completed_with_duration() & (F.col("scale_gb") == 10))
             .groupBy("inst", "core", "ram", "query").agg(F.count(F.lit(1)).alias("completed_runs")))
     lines = raw_sheet.select("inst", "core", "ram").distinct().withColumn("in_sheet", F.lit(True))
     return (grid.join(done, ["inst", "core", "ram", "query"], "left")
             .join(lines, ["inst", "core", "ram"], "left")
             .select("inst", "core", "ram", "query",
-                    F.coalesce(F.col("completed_runs"), F.lit(0)).cast("long").alias("completed_runs"),
+                    F.coalesce(F.col("completed_runs"), F.lit(0)).cast("long")
+                    .alias("completed_runs"),
                     F.coalesce(F.col("in_sheet"), F.lit(False)).alias("in_sheet")))
 
 
 def config_grid_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """For every form configuration and query: completed size-10 runs and whether the sheet
+    has a line (shows gaps in the benchmark campaign)."""
     return grid_coverage(spark, read_table(spark, base, "bench_runs"),
                          read_table(spark, base, "bench_results"))
 
@@ -204,6 +213,8 @@ def sheet_drift(raw_sheet: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def bench_sheet_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Hand-typed sheet runtimes against the mean of completed size-10 runs, per
+    configuration and query, to catch typing errors."""
     return sheet_drift(read_table(spark, base, "bench_results"),
                        read_table(spark, base, "bench_runs"))
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvina.operators.indexing import apply_index, frequency_index, index_sizes, one_hot_array, to_pairs
+from corvina.operators.indexing import (
+    apply_index, frequency_index, index_sizes, one_hot_array, to_pairs)
 from corvina.session import job_dir
 from corvina.sources.census_files import (
     CATEGORICAL, FIELD_NAMES, INDEX_COLUMNS, INDEXED_SCHEMA, NUMERIC, STRING_FIELDS,
@@ -46,7 +47,8 @@ def _with_split_first(df: DataFrame, *rest: str) -> DataFrame:
 
 def country_kept() -> F.Column:
     """Country present and not the excluded value (exact text)."""
-    return F.col("native_country").isNotNull() & (F.col("native_country") != F.lit(EXCLUDED_COUNTRY))
+    country = F.col("native_country")
+    return country.isNotNull() & (country != F.lit(EXCLUDED_COUNTRY))
 
 
 def categories_present() -> F.Column:
@@ -82,6 +84,7 @@ def all_null() -> F.Column:
 # --------------------------------------------------------------------------
 
 def census_country_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose country is present and not the excluded value (exact text)."""
     return _with_split_first(both_splits(spark, base).where(country_kept()), *FIELD_NAMES)
 
 
@@ -95,6 +98,7 @@ def census_exclude_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def census_complete_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of both splits with all 15 fields present."""
     cond = F.lit(True)
     for c in FIELD_NAMES:
         cond = cond & F.col(c).isNotNull()
@@ -102,6 +106,7 @@ def census_complete_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def census_drop_malformed(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of both splits except malformed lines (all 15 fields null)."""
     return _with_split_first(both_splits(spark, base).where(~all_null()))
 
 
@@ -113,6 +118,7 @@ def trim_strings(df: DataFrame) -> DataFrame:
 
 
 def census_trim_strings(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of both splits with blanks removed from both ends of every string field."""
     return _with_split_first(trim_strings(both_splits(spark, base)), *FIELD_NAMES)
 
 
@@ -121,6 +127,7 @@ def census_trim_strings(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def census_class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per split and salary label with their share of the split: the label skew."""
     counts = both_splits(spark, base).groupBy("split", "salary").agg(
         F.count(F.lit(1)).alias("rows"))
     # The window runs over the few (split, salary) groups, not over rows.
@@ -129,6 +136,7 @@ def census_class_balance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def census_distinct_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Countries per split as stored, with row counts."""
     return both_splits(spark, base).groupBy("split", "native_country").agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -156,6 +164,7 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 
 def census_missing_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls, empty strings and unknown markers per split and field."""
     return missing_counts(both_splits(spark, base))
 
 
@@ -208,6 +217,8 @@ def numeric_quantiles(df: DataFrame, probabilities=(0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 def census_numeric_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of the six numeric fields
+    per split, with exact non-null counts."""
     return numeric_quantiles(both_splits(spark, base))
 
 
@@ -231,6 +242,8 @@ def category_drift(df: DataFrame) -> DataFrame:
 
 
 def census_category_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Categorical values present in only one split (the cause of unequal encoder widths),
+    plus a per-column difference of distinct counts."""
     return category_drift(both_splits(spark, base).where(kept()))
 
 
@@ -239,6 +252,7 @@ def census_category_drift(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def census_category_index(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency index of every categorical value, fitted on kept train rows."""
     train = read_split(spark, base, "train").where(kept())
     return frequency_index(train, CATEGORICAL).select("column_name", "value", "rows", "code")
 
@@ -307,6 +321,8 @@ def coded_usable_train(spark: SparkSession, base: str) -> tuple[DataFrame, dict[
 
 
 def census_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The model's feature array per usable train row: eight one-hot blocks, then six
+    numeric fields."""
     coded, sizes = coded_usable_train(spark, base)
     features = feature_array(sizes)
     return coded.select("line_no", features.alias("features"),

@@ -99,6 +99,8 @@ def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def census_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Label, predicted class and probability of the higher-income class for every usable
+    test row, from the model fitted on train (loaded when saved)."""
     model = trained_model(spark, base)
     return predictions(model, usable_rows(spark, base, "test"))
 
@@ -169,6 +171,8 @@ def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def census_logistic_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """The fitted model's coefficient per feature slot, named by column and category
+    value, plus its intercept."""
     return coefficient_table(spark, trained_model(spark, base))
 
 

@@ -106,12 +106,16 @@ def state_county_rollup(store_sales: DataFrame, date_dim: DataFrame,
 
 
 def q70_state_county_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """2019 store profit rolled up by state and county and ranked within each parent level,
+    for the states of the ranking subquery in its written form (every state with sales)."""
     return state_county_rollup(read_table(spark, base, "store_sales"),
                                read_table(spark, base, "date_dim"),
                                read_table(spark, base, "store_dim"))
 
 
 def q70_top5_states(spark: SparkSession, base: str) -> DataFrame:
+    """As the state/county rollup, restricted to the five most profitable states of 2019
+    (ties share a rank, so more than five states can be kept)."""
     return state_county_rollup(read_table(spark, base, "store_sales"),
                                read_table(spark, base, "date_dim"),
                                read_table(spark, base, "store_dim"),
@@ -193,6 +197,8 @@ def price_band_items(item_dim: DataFrame, inventory: DataFrame, date_dim: DataFr
 
 
 def q82_price_band_items(spark: SparkSession, base: str) -> DataFrame:
+    """Items priced 30-60 from four makers, stocked 100-500 units in a 60-day window of 2020
+    and sold in stores: distinct (id, description, price), first 100 by id."""
     return price_band_items(read_table(spark, base, "item_dim"),
                             read_table(spark, base, "inventory"),
                             read_table(spark, base, "date_dim"),
@@ -262,6 +268,8 @@ def cross_year_item_store(store_sales: DataFrame, date_dim: DataFrame) -> DataFr
 
 
 def q64_cross_year_item_store(spark: SparkSession, base: str) -> DataFrame:
+    """Item/store pairs sold in both 2019 and 2020 with per-year line counts and sums, where
+    the later year's count is not higher, for items whose revenue exceeds twice the coupons."""
     return cross_year_item_store(read_table(spark, base, "store_sales"),
                                  read_table(spark, base, "date_dim"))
 
@@ -445,6 +453,8 @@ def read_partitioned_by_date(spark: SparkSession, path: str) -> DataFrame:
 def store_sales_partitioned_write(spark: SparkSession, base: str,
                                   max_rows_per_file: int = 30_000_000,
                                   out_path: str | None = None) -> DataFrame:
+    """Write the fact table partitioned by sale date with a row cap per file (replacing
+    the earlier data set) and return the written rows as read back."""
     path = out_path or job_dir(spark, "store_sales_by_date", base)
     write_partitioned_by_date(read_table(spark, base, "store_sales"), path, max_rows_per_file)
     return read_partitioned_by_date(spark, path)

@@ -63,6 +63,8 @@ def bench_runs_stream_summary(spark: SparkSession, base: str, source_path: str |
                               max_files_per_trigger: int | None = None,
                               log_path: str | None = None,
                               checkpoint_path: str | None = None) -> DataFrame:
+    """Keep the per-day, per-query run summary up to date from the stream of run records
+    (resuming after the last committed batch) and return it."""
     source = source_path or table_path(base, "bench_runs")
     default_out, default_ckpt = stream_dirs(spark, "bench_runs_stream_summary_v1", source)
     log_path, checkpoint_path = log_path or default_out, checkpoint_path or default_ckpt

@@ -32,6 +32,8 @@ def census_streaming_scoring(spark: SparkSession, base: str, source_path: str |
                              out_path: str | None = None,
                              checkpoint_path: str | None = None,
                              model_path: str | None = None) -> DataFrame:
+    """Score census test records from a stream with the model fitted on train (resuming
+    after the last committed batch) and return all predictions written."""
     source = source_path or table_path(base, "census_test")
     default_out, default_ckpt = stream_dirs(spark, "census_streaming_scoring_v1", source)
     out_path, checkpoint_path = out_path or default_out, checkpoint_path or default_ckpt
