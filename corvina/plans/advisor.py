@@ -229,7 +229,7 @@ def advisor_runtime_for_config(spark: SparkSession, base: str) -> DataFrame:
 
 # Layout version of the stored answers table; a change of its columns gets a
 # new folder instead of merging into rows of another shape.
-ANSWERS_LAYOUT = 1
+ANSWERS_LAYOUT = 2
 
 ANSWER_COLUMNS = ("request_id", "asked_at", "load", "dataset_size", "input_kind",
                   "constraint_value", "inst", "core", "ram", "workers", "cores", "req_ram",
@@ -260,23 +260,25 @@ def merge_answers(spark: SparkSession, answers: DataFrame, path: str) -> None:
     """Write ``answers`` into the answers table at ``path``, replacing the
     stored answer of every request they contain and keeping all others.
 
-    The table is partitioned by the UTC day a request was asked. Only the
-    days the new answers touch are read, merged (new answers win) and
-    rewritten, by dynamic partition overwrite; other days are not touched.
+    The table is partitioned by the UTC month a request was asked (months,
+    not days, keep partitions and files few at any request volume). Only the
+    months the new answers touch are read, merged (new answers win) and
+    rewritten, by dynamic partition overwrite; other months are not touched.
     When a table exists, the merged rows are checkpointed first, so the
     write never reads the partitions it replaces and a failed run can simply
     be run again."""
-    fresh = answers.withColumn("ask_day", utc_day(F.col("asked_at")))
+    fresh = answers.withColumn("ask_month", F.trunc(utc_day(F.col("asked_at")), "month"))
     stored = read_answers(spark, path)
     merged = fresh
     if stored is not None:
-        days = fresh.select("ask_day").distinct()
-        kept = (stored.join(days, "ask_day", "left_semi")
+        months = fresh.select("ask_month").distinct()
+        kept = (stored.join(months, "ask_month", "left_semi")
                 .join(fresh.select("request_id"), "request_id", "left_anti"))
         checkpoint_root(spark)
         merged = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ask_day").parquet(path))
+    (merged.hint("rebalance", "ask_month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ask_month").parquet(path))
 
 
 def advisor_answer_requests(spark: SparkSession, base: str,
