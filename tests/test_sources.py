@@ -90,3 +90,11 @@ def test_index_lookup_without_broadcast_matches(spark, odd):
                        max_broadcast_rows=0).select(*cols)
     a = sorted(tuple(r) for r in fast.collect())
     assert a == sorted(tuple(r) for r in slow.collect()) and len(a) == rows.count()
+
+
+def test_command_line_runs_a_job(spark, sf, tmp_path):
+    from corvina.__main__ import main, resolve
+    assert resolve("star.q70_state_county_rollup").__name__ == "q70_state_county_rollup"
+    out = str(tmp_path / "rollup")
+    main(["star.q70_state_county_rollup", sf, out])
+    assert spark.read.parquet(out).count() > 0
