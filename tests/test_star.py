@@ -29,10 +29,16 @@ def test_q70_written_form_keeps_every_state(spark, sf):
 
 
 def test_partitioned_write_round_trip(spark, odd, tmp_path):
-    src = spark.read.parquet(f"{odd}/store_sales.parquet")
+    # Lines of about thirty sale dates plus every line without a date, with
+    # the table's repeated lines: enough to exercise the row cap, one date
+    # per file and the null-date folder without writing every date.
+    full = spark.read.parquet(f"{odd}/store_sales.parquet")
+    src = full.where("ss_sold_date_sk IS NULL OR ss_sold_date_sk % 60 = 0")
+    assert src.where("ss_sold_date_sk IS NULL").count() > 0
+    assert src.count() > src.distinct().count()
     path = str(tmp_path / "by_date")
-    star.write_partitioned_by_date(src, path, max_rows_per_file=500)
-    star.write_partitioned_by_date(src, path, max_rows_per_file=500)
+    star.write_partitioned_by_date(src, path, max_rows_per_file=50)
+    star.write_partitioned_by_date(src, path, max_rows_per_file=50)
     back = star.read_partitioned_by_date(spark, path)
     assert back.schema == src.schema
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
@@ -42,8 +48,10 @@ def test_partitioned_write_round_trip(spark, odd, tmp_path):
         for f in files:
             if f.endswith(".parquet"):
                 meta = pq.ParquetFile(os.path.join(root, f)).metadata
-                assert meta.num_rows <= 500
+                assert meta.num_rows <= 50
                 assert os.path.basename(root).startswith("ss_sold_date_sk=")
+    null_folder = os.path.join(path, "ss_sold_date_sk=__HIVE_DEFAULT_PARTITION__")
+    assert len([f for f in os.listdir(null_folder) if f.endswith(".parquet")]) > 1
 
 
 def test_benchmark_timings_written_and_returned(spark, odd, tmp_path):
