@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -264,21 +265,27 @@ def merge_answers(spark: SparkSession, answers: DataFrame, path: str) -> None:
     not days, keep partitions and files few at any request volume). Only the
     months the new answers touch are read, merged (new answers win) and
     rewritten, by dynamic partition overwrite; other months are not touched.
-    When a table exists, the merged rows are checkpointed first, so the
-    write never reads the partitions it replaces and a failed run can simply
+    Dynamic overwrite stages the new files and swaps the touched partitions
+    in only when the job commits, so the tasks reading the stored rows (and
+    any task retries) always see the old files, and a failed run can simply
     be run again."""
     fresh = answers.withColumn("ask_month", F.trunc(utc_day(F.col("asked_at")), "month"))
     stored = read_answers(spark, path)
     merged = fresh
     if stored is not None:
+        # Used three times below (rows, touched months, replaced ids): kept
+        # for the duration of the write only.
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         months = fresh.select("ask_month").distinct()
         kept = (stored.join(months, "ask_month", "left_semi")
                 .join(fresh.select("request_id"), "request_id", "left_anti"))
-        checkpoint_root(spark)
-        merged = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
-    (merged.hint("rebalance", "ask_month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ask_month").parquet(path))
+        merged = fresh.unionByName(kept.select(*fresh.columns))
+    try:
+        (merged.hint("rebalance", "ask_month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ask_month").parquet(path))
+    finally:
+        fresh.unpersist()
 
 
 def advisor_answer_requests(spark: SparkSession, base: str,
