@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from corvina.functions.columns import (
-    COST_KIND, CORE_RANGE, DATASET_SIZES, FORM_LOAD_LABELS, INST_RANGE, LOADS, RAM_RANGE,
+    BASE_SIZE, COST_KIND, CORE_RANGE, DATASET_SIZES, FORM_LOAD_LABELS, INST_RANGE, LOADS, RAM_RANGE,
     RUNTIME_KIND, config_price, decimal_comma_to_double, in_grid, late_by_more_than,
     load_for_label, scale_to_size, utc_day)
 from corvina.functions.formatting import shortest_text, two_decimals
@@ -69,11 +69,14 @@ def priced(long: DataFrame, ram_per_worker: bool = False) -> DataFrame:
 
 def scaled(priced_rows: DataFrame, sizes=DATASET_SIZES) -> DataFrame:
     """Every priced row at every offered data set size (a generator, not a
-    join): time and cost scale linearly from size 10."""
+    join): time and cost scale linearly from size 10. They are multiplied by
+    the exact factor size / 10, so values at size 10 stay bit-for-bit equal
+    (value x 10 / 10 is not always the same double)."""
     out = priced_rows.select("*", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("scale"))
+    factor = F.col("scale") / F.lit(BASE_SIZE)
     return out.select("scale", "inst", "core", "ram", "load",
-                      scale_to_size(F.col("time"), F.col("scale")).alias("time"),
-                      scale_to_size(F.col("cost"), F.col("scale")).alias("cost"))
+                      (F.col("time") * factor).alias("time"),
+                      (F.col("cost") * factor).alias("cost"))
 
 
 def validated_priced_sheet(spark: SparkSession, base: str) -> DataFrame:
@@ -563,7 +566,8 @@ CONFIG_COST_SQL = f"WITH {_SHEET_CTES} SELECT inst, core, ram, load, time, cost
 
 # Reference SQL: priced long form at every offered size.
 SCALED_COST_TABLE_SQL = f"""WITH {_SHEET_CTES}
-SELECT s.scale, inst, core, ram, load, time * s.scale / 10 AS time, cost * s.scale / 10 AS cost
+SELECT s.scale, inst, core, ram, load, time * (s.scale / 10) AS time,
+       cost * (s.scale / 10) AS cost
 FROM priced, (SELECT unnest([10, 100, 1000, 10000]) AS scale) s"""
 
 # Reference SQL: request label to benchmark query.
