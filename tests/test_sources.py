@@ -98,3 +98,17 @@ def test_command_line_runs_a_job(spark, sf, tmp_path):
     out = str(tmp_path / "rollup")
     main(["star.q70_state_county_rollup", sf, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_message_number_formats(spark):
+    from corvina.functions.formatting import shortest_text, two_decimals
+    # Values chosen for rounding traps: exact binary halves (0.125, 2.5),
+    # decimal halves that are not exact in binary (1.005, 2.675), long tails.
+    values = [0.125, 2.5, 1.005, 2.675, 0.135, 523.405, 0.1 + 0.2, 1234567.891, 0.0024,
+              0.012345678901234567, 350.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", two_decimals(F.col("x")).alias("t"),
+                     shortest_text(F.col("x")).alias("s")).collect()
+    for r in rows:
+        assert r.t == f"{r.x:.2f}", r
+        assert r.s == repr(r.x) and float(r.s) == r.x, r
