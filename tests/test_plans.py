@@ -58,3 +58,13 @@ def test_census_indexing_does_not_shuffle_records(spark, sf, capsys):
     plan = _plan(census.preprocess_rows(spark, sf), capsys)
     assert "SortMergeJoin" not in plan
     assert _tree(plan).count("BroadcastHashJoin") == len(census.CATEGORICAL)
+
+
+def test_census_rule_check_is_a_projection(spark, sf, capsys):
+    plan = _plan(census.rule_violations(census.both_splits(spark, sf)), capsys)
+    assert "Exchange" not in _tree(plan) and "Aggregate" not in _tree(plan)
+
+
+def test_request_validation_is_hash_aggregate(spark, sf, capsys):
+    plan = _plan(advisor.validate_requests(read_table(spark, sf, "advisor_requests")), capsys)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
