@@ -1,17 +1,14 @@
 """Per-day, per-query summary of benchmark runs, kept up to date as run
 records stream in.
 
-Records stream in the order they are recorded. A run may be delivered twice
-(identical rows) and may be recorded up to 20 days after it started; it
-counts in the UTC day it started. Re-deliveries are dropped by
-de-duplicating on (run_id, recorded_at) under a watermark on ``recorded_at``;
-the summary is a streaming aggregation in update mode, so each micro-batch
-emits the (day, query) rows it changed, with their new totals.
-
-Each batch's changed rows are written to their own folder, named by batch id
-and overwritten if the batch is replayed after a failure, so the log is
-idempotent. The current summary is, per (day, query), the row of the latest
-batch: an aggregate over the small log, never over runs."""
+A run may be delivered twice (identical rows) and may be recorded weeks after
+it started; it counts once, in the UTC day it started. Each batch drops runs
+that an earlier batch had, whenever that was, looking at the months in which
+its own runs started.
+
+A batch writes the sums of its new runs to a folder of its own, replaced if the
+batch is replayed after a failure. The summary adds up these small sums, never
+the runs."""
 
 from __future__ import annotations
 
@@ -21,9 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corvina.functions.columns import is_completed, is_failed, utc_day
 from corvina.sources.tables import read_table, table_path
-from corvina.streaming.sources import read_stream, stream_dirs
-
-SUMMARY_COLUMNS = ("day", "query", "runs", "failed", "mean_s")
+from corvina.streaming.sources import read_stream, stream_dirs, write_new_rows
 
 
 def summarize(runs: DataFrame) -> DataFrame:
@@ -37,26 +32,29 @@ def summarize(runs: DataFrame) -> DataFrame:
 
 
 def start_summary_stream(runs: DataFrame, log_path: str, checkpoint_path: str,
-                         dedup_horizon: str = "21 days",
                          available_now: bool = True) -> StreamingQuery:
-    distinct = (runs.withWatermark("recorded_at", dedup_horizon)
-                .dropDuplicates(["run_id", "recorded_at"]))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-
-    writer = (summarize(distinct).writeStream.outputMode("update")
-              .foreachBatch(write_batch).option("checkpointLocation", checkpoint_path))
+    def add(batch: DataFrame, number: int) -> None:
+        runs = (batch.select("run_id", "started_at", "query", "status", "duration_s")
+                .dropDuplicates(["run_id"])
+                .withColumn("month", F.trunc(utc_day(F.col("started_at")), "month")))
+        new = write_new_rows(runs, "run_id", f"{log_path}/seen", number)
+        done = F.when(is_completed(F.col("status")), F.col("duration_s"))
+        sums = new.groupBy(utc_day(F.col("started_at")).alias("day"), "query").agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.sum(is_failed(F.col("status")).cast("long")).alias("failed"),
+            F.sum(done).alias("total_s"), F.count(done).alias("timed"))
+        sums.write.mode("overwrite").parquet(f"{log_path}/sums/batch={number}")
+
+    writer = runs.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_summary(spark: SparkSession, log_path: str) -> DataFrame:
-    """Latest row per (day, query) across the batch log."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("day", "query").agg(
-        F.max_by(F.struct("runs", "failed", "mean_s"), F.col("batch_id")).alias("s"))
-    return latest.select("day", "query", "s.runs", "s.failed", "s.mean_s")
+    """The sums of all batches added up per (day, query)."""
+    return spark.read.parquet(f"{log_path}/sums").groupBy("day", "query").agg(
+        F.sum("runs").alias("runs"), F.sum("failed").alias("failed"),
+        F.try_divide(F.sum("total_s"), F.sum("timed")).alias("mean_s"))
 
 
 def bench_runs_stream_summary(spark: SparkSession, base: str, source_path: str | None = None,
@@ -66,7 +64,7 @@ def bench_runs_stream_summary(spark: SparkSession, base: str, source_path: str |
     """Keep the per-day, per-query run summary up to date from the stream of run records
     (resuming after the last committed batch) and return it."""
     source = source_path or table_path(base, "bench_runs")
-    default_out, default_ckpt = stream_dirs(spark, "bench_runs_stream_summary_v1", source)
+    default_out, default_ckpt = stream_dirs(spark, "bench_runs_stream_summary_v2", source)
     log_path, checkpoint_path = log_path or default_out, checkpoint_path or default_ckpt
     schema = read_table(spark, base, "bench_runs").schema
     runs = read_stream(spark, source, schema, max_files_per_trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvina.session import job_dir
@@ -33,3 +34,19 @@ def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     stopped and a stream over another source never mixes with it."""
     root = job_dir(spark, job, source)
     return f"{root}/output", f"{root}/checkpoint"
+
+
+def write_new_rows(batch: DataFrame, key: str, path: str, number: int) -> DataFrame:
+    """The rows of a batch whose ``key`` no earlier batch had.
+
+    They are written to a folder of the batch under ``path``, by ``month``, and
+    read back. Only the months that the batch has are searched."""
+    spark = batch.sparkSession
+    schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.IntegerType())])
+    if number:
+        earlier = spark.read.schema(schema).parquet(path).where(F.col("batch") < number)
+        months = batch.select("month").distinct()
+        batch = batch.join(earlier.join(months, "month", "left_semi").select(key), key, "left_anti")
+    own = f"{path}/batch={number}"
+    batch.write.mode("overwrite").partitionBy("month").parquet(own)
+    return spark.read.schema(batch.schema).parquet(own)

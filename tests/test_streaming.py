@@ -10,6 +10,34 @@ from corvina.streaming import advisor_stream, bench_stream, census_stream
 from conftest import assert_same_rows, duck, spark_rows
 
 
+def _write_as_stored(spark, base, table, folder, chunks, first, last):
+    """The table's rows in stored order, late ones among them, cut into files."""
+    rows = spark.read.parquet(f"{base}/{table}.parquet").coalesce(1).withColumn(
+        "_n", F.monotonically_increasing_id())
+    size = -(-rows.count() // chunks)
+    for i in range(first, last):
+        (rows.where(F.floor(F.col("_n") / size) == i).drop("_n").coalesce(1)
+         .write.mode("append").parquet(folder))
+
+
+def test_streams_in_stored_order(spark, sf, tmp_path):
+    """Late rows push event time far ahead; whatever the cuts and restarts, no
+    row is lost or counted twice."""
+    for name, chunks in (("one", 1), ("many", 12)):
+        for table, job, sql in (
+                ("advisor_requests", advisor_stream.advisor_answer_stream,
+                 advisor.ADVISOR_ANSWER_REQUESTS_SQL),
+                ("bench_runs", bench_stream.bench_runs_stream_summary,
+                 bench_stream.BENCH_RUNS_SUMMARY_SQL)):
+            src, *state = (str(tmp_path / f"{name}_{table}_{x}") for x in ("in", "out", "ckpt"))
+            keys = ("out_path" if table == "advisor_requests" else "log_path", "checkpoint_path")
+            _write_as_stored(spark, sf, table, src, chunks, 0, max(1, chunks // 2))
+            job(spark, sf, source_path=src, max_files_per_trigger=1, **dict(zip(keys, state)))
+            _write_as_stored(spark, sf, table, src, chunks, max(1, chunks // 2), chunks)
+            got = job(spark, sf, source_path=src, max_files_per_trigger=1, **dict(zip(keys, state)))
+            assert_same_rows(got, duck(sf, sql))
+
+
 def _write_chunks(spark, base, table, order_col, folder, chunks, first=0, last=None):
     """Write the table's rows, ordered by ``order_col``, as ``chunks`` files
     one after the other (so file times follow arrival order)."""
