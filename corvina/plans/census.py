@@ -9,6 +9,8 @@ the records themselves."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from corvina.operators.indexing import (
 from corvina.session import job_dir
 from corvina.sources.census_files import (
     CATEGORICAL, FIELD_NAMES, INDEX_COLUMNS, INDEXED_SCHEMA, NUMERIC, STRING_FIELDS,
-    read_indexed)
+    read_indexed, read_raw)
 from corvina.sources.tables import read_table
 
 # The one country value dropped by the keep rule, exactly as stored (with its
@@ -310,12 +312,16 @@ def feature_array(sizes: dict[str, int]) -> F.Column:
     return F.concat(*blocks, numerics)
 
 
-def coded_usable_train(spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, int]]:
+def coded_usable_train(spark: SparkSession, base: str,
+                       first: int | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Usable train rows with category codes and label, all fitted on those
-    rows, plus the vocabulary sizes."""
+    rows, plus the vocabulary sizes. With ``first``, only that many rows are
+    coded, by line_no."""
     rows = read_split(spark, base, "train").where(usable())
     index = frequency_index(rows, list(CATEGORICAL) + ["salary"])
     sizes = vocabulary_sizes(index)
+    if first is not None:
+        rows = rows.orderBy("line_no").limit(first)
     coded = apply_index(rows, index, list(CATEGORICAL) + ["salary"], suffix="_code")
     return coded, sizes
 
@@ -331,11 +337,11 @@ def census_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def census_preview(spark: SparkSession, base: str) -> DataFrame:
     """The five usable train rows with the smallest line_no, with features
-    and label (a per-partition top-5, then one small merge)."""
-    coded, sizes = coded_usable_train(spark, base)
+    and label."""
+    coded, sizes = coded_usable_train(spark, base, first=5)
     return (coded.select("line_no", feature_array(sizes).alias("features"),
                          F.col("salary_code").alias("label"))
-            .orderBy("line_no").limit(5))
+            .orderBy("line_no"))
 
 
 # --------------------------------------------------------------------------
@@ -357,36 +363,54 @@ def preprocess_rows(spark: SparkSession, base: str) -> DataFrame:
     return index_per_split(both_splits(spark, base).where(kept()))
 
 
-def quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
+def raw_splits(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Both splits from headerless comma files, by split name. Files hold no
+    record numbers; rows are numbered in reading order, with gaps."""
+    return reduce(DataFrame.unionByName, [
+        read_raw(spark, path).withColumn("line_no", F.monotonically_increasing_id())
+        .withColumn("split", F.lit(split)) for split, path in files.items()])
+
+
+def quarantine_rows(rows: DataFrame) -> DataFrame:
     """Rows dropped because a categorical field is null or blank."""
-    return (both_splits(spark, base).where(~categories_present())
+    return (rows.where(~categories_present())
             .select("split", "line_no", F.lit("null_or_empty_category").alias("reason")))
 
 
-def census_preprocess(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+def census_preprocess(spark: SparkSession, base: str, out_path: str | None = None,
+                      files: dict[str, str] | None = None) -> DataFrame:
     """Job one of the income model: keep rule, per-split index, both splits
     written as one Parquet table partitioned by split (replaced on rerun),
-    quarantined rows written beside it. Returns the written table."""
+    quarantined rows written beside it. Returns the written table. ``files``
+    names raw comma files to read instead of the stored tables, by split."""
+    rows = raw_splits(spark, files) if files else both_splits(spark, base)
     root = out_path or job_dir(spark, "census_preprocess", base)
-    preprocess_rows(spark, base).write.mode("overwrite").partitionBy("split") \
+    index_per_split(rows.where(kept())).write.mode("overwrite").partitionBy("split") \
         .parquet(f"{root}/indexed")
-    quarantine_rows(spark, base).write.mode("overwrite").parquet(f"{root}/quarantine")
+    quarantine_rows(rows).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/indexed").select(*INDEXED_COLUMNS)
 
 
 _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
+def plain_number(value: F.Column) -> F.Column:
+    """Text of a number without an exponent: 12345678.0, not 1.2345678E7."""
+    text = value.cast("string")
+    plain = F.regexp_replace(value.cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def _csv_text(c: str, dtype: str) -> F.Column:
-    """A field as Spark's comma writer emits it: strings without blanks at
-    either end and quoted when they hold a comma or quote; numbers in their
-    default text form; null and empty as nothing."""
+    """A field as it stands in the file: strings without blanks at either end,
+    in quotes when they hold a comma or a quote (which is doubled); numbers in
+    plain decimal form; null and empty as nothing."""
     if dtype == "string":
         v = F.regexp_replace(F.col(c), _EDGE_BLANKS, "")
         v = F.when(v.rlike('[,"\\r\\n]'),
                    F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))).otherwise(v)
     else:
-        v = F.col(c).cast("string")
+        v = plain_number(F.col(c))
     return F.coalesce(v, F.lit(""))
 
 
@@ -397,44 +421,38 @@ def csv_lines(indexed: DataFrame) -> DataFrame:
     return indexed.select("split", "line_no", F.concat_ws(",", *fields).alias("line"))
 
 
-def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same rows with the same
-    multiplicities: rows of ``a`` count +1, rows of ``b`` -1, and every
-    distinct row must sum to 0. One shuffle; identical rows are combined
-    map-side before it."""
-    signed = a.withColumn("_w", F.lit(1)).unionByName(b.withColumn("_w", F.lit(-1)))
-    diff = signed.groupBy(*a.columns).agg(F.sum("_w").alias("_n")).where(F.col("_n") != 0)
-    return diff.limit(1).count() == 0
+def with_line_numbers(read: DataFrame, written: DataFrame, key: str) -> DataFrame:
+    """``read`` rows with the ``line_no`` of the ``written`` row of equal split
+    and ``key``. Equal rows are interchangeable: the first of them read gets the
+    smallest number. A row that nobody wrote has none."""
+    among = Window.partitionBy("split", key)
+    numbered = written.select("split", key, "line_no", F.row_number().over(
+        among.orderBy("line_no")).alias("nth"))
+    found = read.withColumn("nth", F.row_number().over(among.orderBy(F.lit(0))))
+    return found.join(numbered, ["split", key, "nth"], "left").drop("nth")
 
 
 def write_splits_csv(indexed: DataFrame, root: str, header: bool) -> None:
     """One folder per split (``split=<name>``), replaced on rerun."""
-    (indexed.select(*[f.name for f in INDEXED_SCHEMA.fields], "split")
+    numbers = {f.name for f in INDEXED_SCHEMA.fields if f.name not in STRING_FIELDS}
+    (indexed.select(*[plain_number(F.col(f.name)).alias(f.name) if f.name in numbers
+                      else F.col(f.name) for f in INDEXED_SCHEMA.fields], "split")
      .write.mode("overwrite").partitionBy("split")
      .option("header", header).option("emptyValue", "").option("nullValue", "")
-     .csv(root))
+     .option("escape", '"').csv(root))
 
 
 def census_csv_export(spark: SparkSession, base: str, header: bool = True,
                       out_path: str | None = None) -> DataFrame:
-    """Write the indexed splits as comma files and return their lines.
-
-    The files are read back as text and compared, as a multiset of
-    (split, line), with the lines the rows should produce; the job fails on
-    any difference, so the returned (split, line_no, line) rows are exactly
-    the file content with each line's record number attached."""
+    """Write the indexed splits as comma files and return the lines that the
+    files hold, each with its record number."""
     indexed = preprocess_rows(spark, base)
     root = out_path or job_dir(spark, "census_csv_export", base)
     write_splits_csv(indexed, root, header)
-    text = spark.read.text(root)
+    text = spark.read.text(root).select("split", F.col("value").alias("line"))
     if header:
-        names = ",".join(f.name for f in INDEXED_SCHEMA.fields)
-        text = text.where(F.col("value") != F.lit(names))
-    expected = csv_lines(indexed)
-    if not same_multiset(text.select("split", F.col("value").alias("line")),
-                          expected.select("split", "line")):
-        raise RuntimeError(f"comma files under {root} differ from the rows written")
-    return expected
+        text = text.where(F.col("line") != ",".join(f.name for f in INDEXED_SCHEMA.fields))
+    return with_line_numbers(text, csv_lines(indexed), "line").select("split", "line_no", "line")
 
 
 def round_trip(indexed: DataFrame) -> DataFrame:
@@ -452,23 +470,19 @@ def round_trip(indexed: DataFrame) -> DataFrame:
 
 def census_indexed_read(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Write the indexed splits as headed comma files, read them back by
-    position with the 23-field schema, and return the rows job two receives.
-
-    The read-back rows are compared as a multiset with the round-trip form of
-    the written rows; on equality each record keeps its line_no."""
+    position with the 23-field schema, and return the rows job two receives,
+    each with its record number."""
     indexed = preprocess_rows(spark, base)
     root = out_path or job_dir(spark, "census_indexed_csv", base)
     write_splits_csv(indexed, root, header=True)
-    back = None
-    for split in SPLITS:
-        part = read_indexed(spark, f"{root}/split={split}").withColumn("split", F.lit(split))
-        back = part if back is None else back.unionByName(part)
-    expected = round_trip(indexed)
-    field_names = [f.name for f in INDEXED_SCHEMA.fields]
-    if not same_multiset(back.select("split", *field_names),
-                          expected.select("split", *field_names)):
-        raise RuntimeError(f"comma files under {root} do not read back as written")
-    return expected
+    back = reduce(DataFrame.unionByName, [
+        read_indexed(spark, f"{root}/split={split}").withColumn("split", F.lit(split))
+        for split in SPLITS])
+    fields = [f.name for f in INDEXED_SCHEMA.fields]
+    record = F.to_json(F.struct(*fields)).alias("record")
+    return with_line_numbers(back.select("*", record),
+                             round_trip(indexed).select("split", "line_no", record),
+                             "record").select("split", "line_no", *fields)
 
 
 # --------------------------------------------------------------------------

@@ -64,6 +64,6 @@ def read_indexed(spark: SparkSession, path: str, header: bool = True) -> DataFra
     """Read indexed comma files binding fields by position to the 23-field
     schema (indexes as float); an empty field reads as null."""
     return (spark.read.schema(INDEXED_SCHEMA)
-            .option("header", header).option("enforceSchema", True)
+            .option("header", header).option("enforceSchema", True).option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(path))

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from corvina.plans import census
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, spark_rows
 
 CASES = [
     (census.census_country_filter, census.CENSUS_COUNTRY_FILTER_SQL),
@@ -61,10 +62,47 @@ def test_one_hot_rows_sum_to_at_most_one(spark, odd):
 
 def test_csv_export_without_header_is_rerunnable(spark, odd, tmp_path):
     path = str(tmp_path / "csv")
-    first = census.census_csv_export(spark, odd, header=False, out_path=path)
-    second = census.census_csv_export(spark, odd, header=False, out_path=path)
-    assert first.exceptAll(second).count() == 0 and first.count() == second.count()
+    # the rows are read from the files, which the second run replaces
+    first = spark_rows(census.census_csv_export(spark, odd, header=False, out_path=path))
+    second = spark_rows(census.census_csv_export(spark, odd, header=False, out_path=path))
+    assert first == second
     import glob
     lines = [ln for f in glob.glob(f"{path}/split=*/part-*") for ln in open(f).read().splitlines()]
-    assert len(lines) == first.count()
+    assert len(lines) == len(first)
     assert not any(ln.startswith("age,") for ln in lines)
+
+
+def _census_rows(spark, odd, tmp_path):
+    """Stored rows, with a quote, a comma and a large number put in for the test."""
+    for split in census.SPLITS:
+        rows = spark.read.parquet(f"{odd}/census_{split}.parquet")
+        rows.withColumn("fnlwgt", F.when(F.col("line_no") % 5 == 0, F.lit(12345678.0)).otherwise(
+            F.col("fnlwgt")).cast("float")).withColumn("workclass", F.when(
+                F.col("line_no") % 7 == 0, F.lit(' Own "shop", small')).otherwise(
+                F.col("workclass"))).write.parquet(str(tmp_path / f"census_{split}.parquet"))
+    return str(tmp_path)
+
+
+def test_comma_files_keep_quotes_commas_and_large_numbers(spark, odd, tmp_path):
+    base = _census_rows(spark, odd, tmp_path)
+    rows = census.preprocess_rows(spark, base)
+    lines = census.census_csv_export(spark, base, out_path=str(tmp_path / "csv"))
+    assert lines.count() == rows.count() and lines.where("line_no IS NULL").isEmpty()
+    assert not lines.where(F.col("line").contains('"Own ""shop"", small"')).isEmpty()
+    assert not lines.where(F.col("line").contains("12345678.0")).isEmpty()
+    assert lines.where(F.col("line").rlike("[0-9]E[0-9]")).isEmpty()
+    back = census.census_indexed_read(spark, base, out_path=str(tmp_path / "csv2"))
+    wanted = census.round_trip(rows)
+    assert spark_rows(back.select(wanted.columns)) == spark_rows(wanted)
+
+
+def test_preprocess_reads_raw_files(spark, tmp_path):
+    good = "39, State-gov,77516, Bachelors,13, Never-married, Adm, Not-in-family, White, Male," \
+           "2174,0,40, Avaloria, <=50K\n"
+    files = {}
+    for split in census.SPLITS:
+        files[split] = str(tmp_path / f"{split}.data")
+        (tmp_path / f"{split}.data").write_text("malformed\n" + good + good.replace("77516", "x1"))
+    got = census.census_preprocess(spark, "", str(tmp_path / "out"), files).collect()
+    assert sorted((r.split, r.fnlwgt is None) for r in got) == [
+        ("test", False), ("test", True), ("train", False), ("train", True)]
