@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from corvina.functions.columns import (
@@ -33,8 +31,8 @@ from corvina.operators.interval_lookup import interval_join, lookup_points
 from corvina.operators.joins import broadcast_if_small
 from corvina.operators.reshape import indicator_columns, unpivot
 from corvina.session import checkpoint_root, job_dir
-from corvina.sources.results_sheet import NUMBER_COLUMNS, parse_sheet
-from corvina.sources.tables import read_table
+from corvina.sources.results_sheet import NUMBER_COLUMNS, parse_sheet, read_sheet_file
+from corvina.sources.tables import read_if_written, read_table
 
 # Sheet column holding the runtime of each load.
 TIME_COLUMN_OF_LOAD = {"time_q64": "q64-v2.4", "time_q70": "q70-v2.4",
@@ -45,8 +43,12 @@ TIME_COLUMN_OF_LOAD = {"time_q64": "q64-v2.4", "time_q70": "q70-v2.4",
 # the sheet in long form, priced and scaled
 # --------------------------------------------------------------------------
 
-def read_sheet(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
-    """The stored results sheet with its decimal-comma numbers typed."""
+def read_sheet(spark: SparkSession, base: str, strict: bool = True,
+               file_path: str | None = None) -> DataFrame:
+    """The results sheet with its decimal-comma numbers typed: the stored
+    table, or the semicolon file at ``file_path``."""
+    if file_path:
+        return read_sheet_file(spark, file_path, strict=strict)
     return parse_sheet(read_table(spark, base, "bench_results"), strict=strict)
 
 
@@ -87,10 +89,11 @@ def validated_priced_sheet(spark: SparkSession, base: str) -> DataFrame:
     return priced(long_form(read_sheet(spark, base))).checkpoint(eager=True)
 
 
-def bench_results_read(spark: SparkSession, base: str) -> DataFrame:
+def bench_results_read(spark: SparkSession, base: str, file_path: str | None = None) -> DataFrame:
     """The results sheet with its decimal-comma numbers as doubles, every line kept; the
-    job fails if a number does not parse."""
-    return read_sheet(spark, base)
+    job fails if a number does not parse. ``file_path`` names a semicolon file to read
+    instead of the stored table."""
+    return read_sheet(spark, base, file_path=file_path)
 
 
 def bench_long_form(spark: SparkSession, base: str) -> DataFrame:
@@ -233,7 +236,7 @@ def advisor_runtime_for_config(spark: SparkSession, base: str) -> DataFrame:
 
 # Layout version of the stored answers table; a change of its columns gets a
 # new folder instead of merging into rows of another shape.
-ANSWERS_LAYOUT = 2
+ANSWERS_LAYOUT = 3
 
 ANSWER_COLUMNS = ("request_id", "asked_at", "load", "dataset_size", "input_kind",
                   "constraint_value", "inst", "core", "ram", "workers", "cores", "req_ram",
@@ -252,55 +255,36 @@ def answer_requests(requests: DataFrame, priced_sheet: DataFrame) -> DataFrame:
     return answered.select(*ANSWER_COLUMNS)
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame | None:
-    """The answers table, or None when it has not been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_answers(spark: SparkSession, answers: DataFrame, path: str) -> None:
-    """Write ``answers`` into the answers table at ``path``, replacing the
-    stored answer of every request they contain and keeping all others.
-
-    The table is partitioned by the UTC month a request was asked (months,
-    not days, keep partitions and files few at any request volume). Only the
-    months the new answers touch are read, merged (new answers win) and
-    rewritten, by dynamic partition overwrite; other months are not touched.
-    Dynamic overwrite stages the new files and swaps the touched partitions
-    in only when the job commits, so the tasks reading the stored rows (and
-    any task retries) always see the old files, and a failed run can simply
-    be run again."""
-    fresh = answers.withColumn("ask_month", F.trunc(utc_day(F.col("asked_at")), "month"))
-    stored = read_answers(spark, path)
-    merged = fresh
-    if stored is not None:
-        # Used three times below (rows, touched months, replaced ids): kept
-        # for the duration of the write only.
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        months = fresh.select("ask_month").distinct()
-        kept = (stored.join(months, "ask_month", "left_semi")
-                .join(fresh.select("request_id"), "request_id", "left_anti"))
-        merged = fresh.unionByName(kept.select(*fresh.columns))
-    try:
-        (merged.hint("rebalance", "ask_month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ask_month").parquet(path))
-    finally:
-        fresh.unpersist()
+def merge_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFrame:
+    """Add ``answers`` to the answers table at ``path`` and return them as
+    written. They replace stored answers of the same requests.
+
+    Every run writes a folder of its own and leaves earlier ones as they are,
+    so a failure never costs an answer. ``current_answers`` reads the latest
+    answer of each request."""
+    stored = read_if_written(spark, path)
+    last = stored.agg(F.max("run")).first()[0] if stored is not None else None
+    own = f"{path}/run={0 if last is None else last + 1}"
+    answers.write.mode("overwrite").parquet(own)
+    return spark.read.parquet(own)
+
+
+def current_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The latest answer of every request ever answered into ``path``."""
+    latest = (spark.read.parquet(path).groupBy("request_id")
+              .agg(F.max_by(F.struct(*ANSWER_COLUMNS), "run").alias("answer")))
+    return latest.select("answer.*")
 
 
 def advisor_answer_requests(spark: SparkSession, base: str,
                             out_path: str | None = None) -> DataFrame:
     """The advisor as a batch job: validate the sheet once, answer every
-    distinct request, merge the answers into the answers table (keyed by
-    request_id) and return the table."""
+    distinct request, add the answers to the answers table (keyed by
+    request_id) and return the answers of this run."""
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
     path = out_path or job_dir(spark, f"advisor_answers_v{ANSWERS_LAYOUT}", base)
-    merge_answers(spark, answer_requests(req, sheet), path)
-    return spark.read.parquet(path).select(*ANSWER_COLUMNS)
+    return merge_answers(spark, answer_requests(req, sheet), path).select(*ANSWER_COLUMNS)
 
 
 def render_messages(answers: DataFrame) -> DataFrame:
@@ -338,12 +322,21 @@ def config_grid(spark: SparkSession) -> DataFrame:
                     .alias("ram")))
 
 
+def tree_features(configs: DataFrame) -> DataFrame:
+    """``features`` of each configuration: inst, core, ram, and one number that
+    orders configurations. A tree stops where no single split helps, as when
+    two settings only matter together; splits of the number always do."""
+    numbered = configs.withColumn("config_no", (F.col("inst") * 1000.0 + F.col("core")) * 1000.0
+                                  + F.col("ram"))
+    return VectorAssembler(inputCols=["inst", "core", "ram", "config_no"],
+                           outputCol="features").transform(numbered)
+
+
 def fit_runtime_trees(long: DataFrame, model_dir: str | None = None) -> dict:
     """One regression tree per load from (inst, core, ram) to runtime, grown
     until leaves are pure (depth up to 30, every distinct value a split
     candidate, one row per leaf allowed). Saved under ``model_dir/<load>``."""
-    assembler = VectorAssembler(inputCols=["inst", "core", "ram"], outputCol="features")
-    data = assembler.transform(long.where(F.col("time").isNotNull()))
+    data = tree_features(long.where(F.col("time").isNotNull()))
     models = {}
     for load in LOADS:
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="time", maxDepth=30,
@@ -363,10 +356,9 @@ def advisor_runtime_tree(spark: SparkSession, base: str, model_dir: str | None =
     models = fit_runtime_trees(long, model_dir or job_dir(spark, "runtime_trees", base))
     configs = long.select("load", "inst", "core", "ram").distinct() \
         .where(in_grid(F.col("inst"), F.col("core"), F.col("ram")))
-    assembler = VectorAssembler(inputCols=["inst", "core", "ram"], outputCol="features")
     parts = []
     for load, model in models.items():
-        rows = assembler.transform(configs.where(F.col("load") == F.lit(load)))
+        rows = tree_features(configs.where(F.col("load") == F.lit(load)))
         parts.append(model.transform(rows).select(
             "load", "inst", "core", "ram", F.col("prediction").alias("time")))
     out = parts[0]

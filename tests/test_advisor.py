@@ -1,8 +1,12 @@
 import pytest
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvina.operators.interval_lookup import interval_join, lookup_points
 from corvina.plans import advisor
+from corvina.sources.results_sheet import FILE_HEADER
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -121,7 +125,7 @@ def test_answers_merge_replaces_only_given_requests(spark, odd, tmp_path):
         F.col("request_id") % 7 == 0, F.lit(0.0)).otherwise(F.col("constraint_value")))
     advisor.merge_answers(spark, advisor.answer_requests(changed.where("request_id % 3 = 0"),
                                                          sheet), path)
-    table = spark.read.parquet(path)
+    table = advisor.current_answers(spark, path)
     assert table.count() == table.select("request_id").distinct().count()
     expected_ids = {r[0] for r in req.where("request_id % 2 = 0 OR request_id % 3 = 0")
                     .select("request_id").collect()}
@@ -134,3 +138,51 @@ def test_answers_merge_replaces_only_given_requests(spark, odd, tmp_path):
     assert all(r.constraint_value == original[r.request_id] or
                (r.constraint_value is None and original[r.request_id] is None)
                for r in untouched.collect())
+
+
+def test_answers_of_this_run_only_and_one_per_request(spark, odd, tmp_path):
+    """Requests asked again in another month, and fewer of them."""
+    base, path = str(tmp_path), str(tmp_path / "answers")
+    spark.read.parquet(f"{odd}/bench_results.parquet").write.parquet(f"{base}/bench_results.parquet")
+    req = advisor.distinct_requests(spark.read.parquet(f"{odd}/advisor_requests.parquet"))
+    req.write.parquet(f"{base}/advisor_requests.parquet")
+    n = advisor.advisor_answer_requests(spark, base, path).count()
+    again = req.where("request_id % 2 = 0").withColumn(
+        "asked_at", F.col("asked_at") + F.expr("INTERVAL 40 DAYS"))
+    later = f"{base}/later"
+    again.write.parquet(f"{later}/advisor_requests.parquet")
+    spark.read.parquet(f"{odd}/bench_results.parquet").write.parquet(f"{later}/bench_results.parquet")
+    assert 0 < advisor.advisor_answer_requests(spark, later, path).count() == again.count() < n
+    table = advisor.current_answers(spark, path)
+    assert table.count() == table.select("request_id").distinct().count() == n
+
+
+def test_unreadable_answers_are_an_error(spark, odd, tmp_path):
+    (tmp_path / "answers").mkdir()
+    (tmp_path / "answers" / "part-0.parquet").write_text("not a table")
+    answers = spark.createDataFrame([(1,)], "request_id long")
+    with pytest.raises(Exception):
+        advisor.merge_answers(spark, answers, str(tmp_path / "answers"))
+    assert (tmp_path / "answers" / "part-0.parquet").exists()
+
+
+def test_runtime_tree_where_no_single_split_helps(spark):
+    rows = [("Balanced", 1, 1, 1, 10.0), ("Balanced", 1, 2, 1, 20.0),
+            ("Balanced", 2, 1, 1, 20.0), ("Balanced", 2, 2, 1, 10.0)]
+    long = reduce(DataFrame.union, [
+        spark.createDataFrame([(load, *r[1:]) for r in rows],
+                              "load string, inst int, core int, ram int, time double")
+        for load in advisor.LOADS])
+    for load, model in advisor.fit_runtime_trees(long).items():
+        got = model.transform(advisor.tree_features(long.where(F.col("load") == load)))
+        assert all(r.prediction == r.time for r in got.collect())
+
+
+def test_results_sheet_from_a_file(spark, tmp_path):
+    good = "1;1;1;10;20;30;20;1,5;2;3;2,25\n"
+    (tmp_path / "sheet.csv").write_text(";".join(FILE_HEADER) + "\n" + good)
+    row = advisor.bench_results_read(spark, "", str(tmp_path / "sheet.csv")).first()
+    assert row.inst == 1 and row.cost_q64 == 1.5 and row.cost_avg == 2.25
+    (tmp_path / "bad.csv").write_text(";".join(FILE_HEADER) + "\n" + good.replace("1,5", "1,5x"))
+    with pytest.raises(Exception, match="decimal-comma"):
+        advisor.bench_results_read(spark, "", str(tmp_path / "bad.csv")).collect()
