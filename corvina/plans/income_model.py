@@ -21,7 +21,7 @@ from __future__ import annotations
 
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from corvina.plans.census import read_split, usable
 from corvina.session import job_dir
 from corvina.sources.census_files import CATEGORICAL, NUMERIC
+from corvina.sources.tables import read_if_written
 
 INDEXED = [f"{c}_idx" for c in CATEGORICAL]
 ENCODED = [f"{c}_vec" for c in CATEGORICAL]
@@ -65,30 +66,40 @@ def usable_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
     return read_split(spark, base, split).where(usable())
 
 
+def check_converged(model: LogisticRegressionModel) -> None:
+    """Raise an error if the optimiser was stopped before it converged."""
+    if model.hasSummary and model.summary.totalIterations >= model.getMaxIter():
+        raise RuntimeError(f"the income model hasn't converged in {model.getMaxIter()} iterations")
+
+
 def fit_income_model(train: DataFrame, save_to: str | None = None) -> PipelineModel:
     """Fit every stage on ``train`` (usable rows) and save the pipeline."""
     model = income_pipeline().fit(train)
+    check_converged(model.stages[-1])
     if save_to:
         model.write().overwrite().save(save_to)
     return model
 
 
-def model_path(spark: SparkSession, base: str) -> str:
-    """Where the model trained on the records under ``base`` is kept."""
-    return job_dir(spark, "income_model_v1", base)
+def model_path(spark: SparkSession, base: str, train: DataFrame) -> str:
+    """Where the model trained on exactly these rows is kept: the folder is
+    named after their number and a hash sum that their order doesn't change."""
+    rows = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)")))
+    n, total = rows.first()
+    return f"{job_dir(spark, 'income_model_v2', base)}/{n}_{total or 0}"
 
 
 def trained_model(spark: SparkSession, base: str, refit: bool = False) -> PipelineModel:
-    """The saved model for ``base``; fitted and saved first when there is
-    none yet or ``refit`` is asked for. Scoring jobs load it instead of
-    fitting again; the training job always refits."""
-    path = model_path(spark, base)
-    if not refit:
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            pass
-    return fit_income_model(usable_rows(spark, base, "train"), path)
+    """The model fitted on the present train rows: loaded if it was saved in
+    full before, fitted and saved if not or if ``refit`` is asked for."""
+    train = usable_rows(spark, base, "train")
+    path = model_path(spark, base, train)
+    saved = f"{path}/saved"
+    if not refit and read_if_written(spark, saved) is not None:
+        return PipelineModel.load(f"{path}/model")
+    model = fit_income_model(train, f"{path}/model")
+    spark.range(1).write.mode("overwrite").parquet(saved)
+    return model
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -110,7 +121,7 @@ def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
     # Cached for the fit's several passes (indexer counts, optimiser), then
     # released: the returned frame only reads the test rows.
     train = usable_rows(spark, base, "train").cache()
-    model = fit_income_model(train, model_path(spark, base))
+    model = fit_income_model(train)
     train_rows = train.count()
     train.unpersist()
     scored = predictions(model, usable_rows(spark, base, "test"))
@@ -120,33 +131,36 @@ def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
                       F.lit(train_rows).cast("long").alias("train_rows"), "test_rows")
 
 
+def refit_accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Accuracy on ``test`` when every indexer is fitted again on it.
+
+    Codes then follow each split's own frequencies, so categories whose rank
+    differs between splits are mixed up. The one-hot blocks are as wide as the
+    split with more categories needs, so that the model fits both."""
+    indexers = Pipeline(stages=feature_stages("error")[:2])
+    fitted = [indexers.fit(rows) for rows in (train, test)]
+    widths = [sum(len(labels) - 1 for labels in model.stages[0].labelsArray) + len(NUMERIC)
+              for model in fitted]
+    # without their metadata, which names one split's categories only
+    coded = [model.transform(rows).select(*NUMERIC, "label",
+                                          *[F.col(c).alias(c, metadata={}) for c in INDEXED])
+             for model, rows in zip(fitted, (train, test))]
+    encoder, assembler = feature_stages("error")[2:]
+    encoder = encoder.fit(coded[0].select(INDEXED).union(coded[1].select(INDEXED)))
+    ready = [assembler.transform(encoder.transform(rows)) for rows in coded]
+    model = income_pipeline().getStages()[-1].fit(ready[0])
+    check_converged(model)
+    return model.transform(ready[1]).agg(
+        F.lit("accuracy_refit").alias("metric"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("value"),
+        F.lit(widths[0]).alias("train_width"), F.lit(widths[1]).alias("test_width"),
+        F.count(F.lit(1)).alias("test_rows"))
+
+
 def census_accuracy_refit(spark: SparkSession, base: str) -> DataFrame:
-    """Accuracy when indexers, encoder and label indexer are fitted again on
-    the test split before it is scored with the model trained on train (what
-    a two-job pipeline that refits per split computes). Codes then follow each
-    split's own frequencies, so the score mixes up categories whose rank
-    differs between splits; when the splits have different numbers of
-    categories the feature widths differ and no accuracy exists (value null,
-    where such a pipeline fails)."""
-    train = usable_rows(spark, base, "train")
-    test = usable_rows(spark, base, "test")
-    model = fit_income_model(train)
-    test_features = Pipeline(stages=feature_stages("error")).fit(test).transform(test)
-    train_width = model.stages[-1].numFeatures
-    first = test_features.select(F.size(vector_to_array("features")).alias("w")).first()
-    test_width = first.w if first else None
-    lr = model.stages[-1]
-    if test_width == train_width:
-        scored = lr.transform(test_features)
-        value = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("v"),
-                           F.count(F.lit(1)).alias("n"))
-    else:
-        value = test_features.agg(F.lit(None).cast("double").alias("v"),
-                                  F.count(F.lit(1)).alias("n"))
-    return value.select(F.lit("accuracy_refit").alias("metric"), F.col("v").alias("value"),
-                        F.lit(train_width).cast("int").alias("train_width"),
-                        F.lit(test_width).cast("int").alias("test_width"),
-                        F.col("n").alias("test_rows"))
+    """Test accuracy when indexers, encoder and label indexer are fitted on each
+    split separately, with the feature width of either split."""
+    return refit_accuracy(usable_rows(spark, base, "train"), usable_rows(spark, base, "test"))
 
 
 def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from corvina.plans import census, income_model
+from conftest import spark_rows
 
 
 def _newton_fit(x, y, iters=60, ridge=1e-9):
@@ -96,10 +97,22 @@ def test_features_checkpoint_matches_sql(spark, sf, tmp_path):
     assert_same_rows(out, duck(sf, census.CENSUS_FEATURES_CHECKPOINT_SQL))
 
 
-def test_refit_reports_widths(spark, sf):
+def test_refit_gives_an_accuracy(spark, sf):
     row = income_model.census_accuracy_refit(spark, sf).first()
-    assert row.train_width is not None and row.test_width is not None
-    assert (row.value is None) == (row.train_width != row.test_width)
+    assert row.train_width > 14 and row.test_width > 14 and 0 < row.value < 1
+
+
+def test_model_follows_its_train_rows(spark, sf, tmp_path):
+    """Replacing the train table under the same path gives a new model."""
+    base = str(tmp_path)
+    for split in ("train", "test"):
+        spark.read.parquet(f"{sf}/census_{split}.parquet").write.parquet(
+            f"{base}/census_{split}.parquet")
+    before = spark_rows(income_model.census_logistic_coefficients(spark, base))
+    assert spark_rows(income_model.census_logistic_coefficients(spark, base)) == before
+    spark.read.parquet(f"{sf}/census_train.parquet").where("line_no % 3 > 0").write.mode(
+        "overwrite").parquet(f"{base}/census_train.parquet")
+    assert spark_rows(income_model.census_logistic_coefficients(spark, base)) != before
 
 
 def test_coefficients_reproduce_probabilities(spark, sf):
