@@ -30,6 +30,12 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return runs.distinct()
 
 
+def measured_runs(runs: DataFrame) -> DataFrame:
+    """What the reports need of each run, once per run_id. Without the long
+    error texts, which they would otherwise read and shuffle."""
+    return distinct_runs(runs.select("run_id", *GROUP, "status", "duration_s"))
+
+
 def bench_runs_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per benchmark run (re-delivered records removed)."""
     return distinct_runs(read_table(spark, base, "bench_runs"))
@@ -43,7 +49,7 @@ def sheet_from_runs(runs: DataFrame) -> DataFrame:
     """The wide results sheet from raw runs: mean runtime per configuration
     and query over completed size-10 runs in the form's grid, their average
     (null if a query has no run), and the number of runs used."""
-    used = distinct_runs(runs).where(
+    used = measured_runs(runs).where(
         completed_with_duration() & (F.col("scale_gb") == 10)
         & in_grid(F.col("inst"), F.col("core"), F.col("ram")))
     means = [F.avg(F.when(F.col("query") == F.lit(q), F.col("duration_s"))).alias(f"time_{q[:3]}")
@@ -66,7 +72,7 @@ def bench_results_from_runs(spark: SparkSession, base: str,
 def run_stats(runs: DataFrame) -> DataFrame:
     ok = is_completed(F.col("status"))
     dur = F.when(ok, F.col("duration_s"))
-    return distinct_runs(runs).groupBy(*GROUP).agg(
+    return measured_runs(runs).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("runs"),
         F.sum(ok.cast("long")).alias("completed"),
         F.sum(is_failed(F.col("status")).cast("long")).alias("failed"),
@@ -83,7 +89,7 @@ def duration_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     size. ``percentile_approx`` keeps a mergeable sketch per group, so the
     shuffle carries sketches, not durations; relative rank error is
     1/accuracy."""
-    done = distinct_runs(runs).where(completed_with_duration())
+    done = measured_runs(runs).where(completed_with_duration())
     q = F.percentile_approx("duration_s", [0.5, 0.95], accuracy)
     return (done.groupBy(*GROUP)
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -122,7 +128,7 @@ def grid_coverage(spark: SparkSession, runs: DataFrame, raw_sheet: DataFrame) ->
     with two small aggregates."""
     queries = F.explode(F.array(*[F.lit(q) for q in QUERIES])).alias("query")
     grid = config_grid(spark).select("*", queries)
-    done = (distinct_runs(runs).where(completed_with_duration() & (F.col("scale_gb") == 10))
+    done = (measured_runs(runs).where(completed_with_duration() & (F.col("scale_gb") == 10))
             .groupBy("inst", "core", "ram", "query").agg(F.count(F.lit(1)).alias("completed_runs")))
     lines = raw_sheet.select("inst", "core", "ram").distinct().withColumn("in_sheet", F.lit(True))
     return (grid.join(done, ["inst", "core", "ram", "query"], "left")
@@ -203,7 +209,7 @@ def sheet_drift(raw_sheet: DataFrame, runs: DataFrame) -> DataFrame:
     sheet = (long_form(parse_sheet(raw_sheet, strict=False)).where(F.col("load") != F.lit("Avg"))
              .select("inst", "core", "ram", F.col("load").alias("query"),
                      F.col("time").alias("sheet_time")).distinct())
-    measured = (distinct_runs(runs).where(completed_with_duration() & (F.col("scale_gb") == 10))
+    measured = (measured_runs(runs).where(completed_with_duration() & (F.col("scale_gb") == 10))
                 .groupBy("inst", "core", "ram", "query")
                 .agg(F.avg("duration_s").alias("runs_time"), F.count(F.lit(1)).alias("runs")))
     out = sheet.join(measured, ["inst", "core", "ram", "query"], "left")

@@ -17,6 +17,7 @@ Plan notes that hold at any size:
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,9 +167,8 @@ def price_band_items(item_dim: DataFrame, inventory: DataFrame, date_dim: DataFr
     """Items in the price band from the chosen makers, moderately stocked in the
     60-day window and sold in stores.
 
-    The fact table is probed with the (small) candidate item keys on the build
-    side of a semi join and reduced to distinct item keys right after, so only
-    a handful of keys per task reach the shuffle."""
+    The fact table is reduced to its distinct item keys before anything is
+    joined to it, so an item on many lines costs no more than another."""
     lo, hi = Q82_PRICE_BAND
     candidates = item_dim.where(
         F.col("i_current_price").between(F.lit(lo).cast("decimal(7,2)"),
@@ -183,9 +183,9 @@ def price_band_items(item_dim: DataFrame, inventory: DataFrame, date_dim: DataFr
                .join(days, F.col("inv_date_sk") == F.col("d_date_sk"), "left_semi")
                .join(keys, F.col("inv_item_sk") == F.col("item_sk"), "left_semi")
                .select(F.col("inv_item_sk").alias("item_sk")).distinct())
-    sold = (store_sales.select("ss_item_sk")
+    sold = (store_sales.select("ss_item_sk").distinct()
             .join(keys, F.col("ss_item_sk") == F.col("item_sk"), "left_semi")
-            .select(F.col("ss_item_sk").alias("item_sk")).distinct())
+            .select(F.col("ss_item_sk").alias("item_sk")))
     hits = (candidates
             .join(stocked, F.col("i_item_sk") == F.col("item_sk"), "left_semi")
             .join(sold, F.col("i_item_sk") == F.col("item_sk"), "left_semi")
@@ -321,28 +321,26 @@ STAR_SCHEMA_SCAN_SQL = " UNION ALL ".join(
 
 
 def _key_checks(fact: DataFrame, table: str, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Null and orphan counts of several foreign keys of one fact table in one
-    pass: each dimension's key set is left-joined (Spark broadcasts the small
-    ones), then one aggregate counts all flags."""
-    flagged = fact.select(*[c for c, _, _ in checks])
-    aggs = []
-    for col, dim, dim_key in checks:
-        marker = f"_hit_{col}"
-        keys = dim.select(F.col(dim_key).alias(f"_k_{col}")).distinct() \
-            .withColumn(marker, F.lit(True))
-        flagged = flagged.join(keys, F.col(col) == F.col(f"_k_{col}"), "left")
-        aggs += [F.sum(F.col(col).isNull().cast("long")).alias(f"n_{col}"),
-                 F.sum((F.col(col).isNotNull() & F.col(marker).isNull()).cast("long"))
-                 .alias(f"o_{col}")]
-    row = flagged.agg(*aggs)
-    parts = [row.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                        F.coalesce(F.col(f"n_{col}"), F.lit(0)).alias("null_rows"),
-                        F.coalesce(F.col(f"o_{col}"), F.lit(0)).alias("orphan_rows"))
-             for col, _, _ in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Null and orphan counts of several foreign keys of one fact table.
+
+    The fact is scanned once and reduced to one count per key before it meets
+    the dimensions, so a key that many lines share costs no more than others."""
+    def entry(column: str, key: F.Column, n: int) -> F.Column:
+        return F.struct(F.lit(column).alias("column_name"), key.cast("long").alias("key"),
+                        F.lit(n).cast("long").alias("n"))
+
+    lines = fact.select(F.inline(F.array(*[entry(c, F.col(c), 1) for c, _, _ in checks])))
+    blank = fact.sparkSession.range(1).select(
+        F.inline(F.array(*[entry(c, F.lit(None), 0) for c, _, _ in checks])))
+    counts = lines.union(blank).groupBy("column_name", "key").agg(F.sum("n").alias("n"))
+    known = reduce(DataFrame.union, [
+        dim.select(F.lit(c).alias("column_name"), F.col(key).cast("long").alias("key"))
+        for c, dim, key in checks]).distinct().withColumn("known", F.lit(True))
+    orphan = F.col("key").isNotNull() & F.col("known").isNull()
+    return (counts.join(known, ["column_name", "key"], "left").groupBy("column_name")
+            .agg(F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
+                 F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "null_rows", "orphan_rows"))
 
 
 def star_schema_validate(spark: SparkSession, base: str) -> DataFrame:
