@@ -39,13 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and
-    Spark already checkpoints there. Only when nothing is set (a local
-    session, a test) does this make a fresh folder and set it, so lineage
-    cuts and job outputs still have a home."""
+    Spark already checkpoints there. A local session without it gets a fresh
+    temporary folder; anywhere else a folder of one machine would lose data, so
+    the setting is required."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     root = spark.conf.get(_CHECKPOINT_KEY, None) or current
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="corvina-")
     if not spark.conf.get(_CHECKPOINT_KEY, None):
         spark.conf.set(_CHECKPOINT_KEY, root)
