@@ -6,12 +6,13 @@ them forms the key of one table: 14 groups of three minhashes give 91 tables
 of six. Two documents of Jaccard similarity 0.8 meet in at least one table
 with a probability of 0.9994.
 
-Within a table's bucket every document is compared with the smallest document
-only, so a bucket of n copies costs n comparisons. Candidates are confirmed on
-their full shingle sets. Links that the smallest document doesn't show are
-found in a second pass, which compares the members of a bucket that are still
-in different components. Documents with equal shingle sets are one node from
-the start."""
+Within a table's bucket every document is compared with one pivot only, the one
+that meets most others over all tables, so a bucket of n copies costs n
+comparisons, on the full shingle sets. Links that the pivots don't show are
+found in a second pass among documents that share a pivot and are still in
+different components. By the triangle inequality, two of them can only be close
+if their distances from the pivot are. Documents with equal shingle sets are one
+node from the start."""
 
 from __future__ import annotations
 
@@ -79,26 +80,27 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         gather, "doc_id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose sets overlap by ``percent`` of their union."""
-    def verify(batches):
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` of ``a`` and ``b`` with the Jaccard ``distance`` of their full
+    sets, and ``linked`` if they share ``percent`` of their union."""
+    def measure(batches):
         for batch in batches:
             left, right = (np.asarray(batch.column(i).flatten()) for i in (2, 3))
             ends = [np.concatenate([[0], np.cumsum(batch.column(i).value_lengths())])
                     for i in (2, 3)]
-            keep = []
+            common = np.zeros(batch.num_rows, np.int64)
             for i in range(batch.num_rows):
-                x = left[ends[0][i]:ends[0][i + 1]]
-                y = right[ends[1][i]:ends[1][i + 1]]
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                common[i] = len(np.intersect1d(left[ends[0][i]:ends[0][i + 1]],
+                                               right[ends[1][i]:ends[1][i + 1]], assume_unique=True))
+            union = np.diff(ends[0]) + np.diff(ends[1]) - common
             yield pa.RecordBatch.from_arrays(
-                [batch.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)], ["a", "b"])
+                [batch.column(0), batch.column(1), pa.array(1 - common / union),
+                 pa.array(100 * common >= percent * union)], ["a", "b", "distance", "linked"])
 
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     return (pairs.join(first, "a").join(second, "b").select("a", "b", "left", "right")
-            .mapInArrow(verify, "a long, b long"))
+            .mapInArrow(measure, "a long, b long, distance double, linked boolean"))
 
 
 def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
@@ -118,34 +120,33 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     tables = [F.xxhash64(F.lit(GROUPS * i + j), F.get("groups", F.lit(i)), F.get("groups", F.lit(j)))
               for i in range(GROUPS) for j in range(i)]
     entries = classes.select("node", "n_shingles", F.explode(F.array(*tables)).alias("key"))
-    buckets = (entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").select("key", "leader"))
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # only the few documents that share a bucket go further
     shared = staged(entries.join(buckets, "key"))
-    close = F.least("n_shingles", "size") * 100 >= F.greatest("n_shingles", "size") * percent
-
-    leaders = classes.select(F.col("node").alias("leader"), F.col("n_shingles").alias("size"))
-    pairs = staged(shared.where("node <> leader").select("leader", "node", "n_shingles").distinct()
-                   .join(leaders, "leader").where(close)
-                   .select(F.col("leader").alias("a"), F.col("node").alias("b")))
-    needed = staged(shared.select(F.col("node").alias("doc_id")).distinct())
+    central = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    shared = shared.join(central, "node")
+    pivots = shared.groupBy("key").agg(F.max(F.struct("met", "node")).alias("pivot"))
+    around = staged(shared.join(pivots, "key").where("node <> pivot.node")
+                    .select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), "n_shingles")
+                    .distinct())
+    needed = staged(around.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
     sets = staged(shingle_sets(texts, words).dropDuplicates(["doc_id"]))
-    links = staged(confirmed(pairs, sets, percent))
+    measured = staged(compared(around.select("a", "b"), sets, percent))
+    links = measured.where("linked").select("a", "b")
     found = staged(components(links))
 
-    # buckets whose members are still apart
-    member = (shared.join(found, "node", "left")
-              .select("key", "node", "n_shingles", F.coalesce("component", "node").alias("part")))
-    apart = (member.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low < high").select("key"))
-    member = staged(member.join(apart, "key", "left_semi"))
-    other = member.select("key", F.col("node").alias("b"), F.col("n_shingles").alias("size"),
-                          F.col("part").alias("other_part"))
-    rest = (member.join(other, "key").where((F.col("part") < F.col("other_part")) & close)
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = staged(confirmed(rest, sets, percent))
+    # documents around one pivot that are still apart
+    member = (around.join(measured, ["a", "b"]).join(found, F.col("b") == F.col("node"), "left")
+              .select("a", "b", "n_shingles", "distance", F.coalesce("component", "b").alias("part")))
+    other = member.select("a", *[F.col(c).alias(f"other_{c}") for c in member.columns[1:]])
+    sizes = F.col("n_shingles"), F.col("other_n_shingles")
+    may_link = ((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+                & (F.abs(F.col("distance") - F.col("other_distance")) <= 1.000001 - percent / 100))
+    rest = (member.join(other, "a").where((F.col("part") < F.col("other_part")) & may_link)
+            .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
+            .distinct())
+    more = staged(compared(rest, sets, percent).where("linked").select("a", "b"))
     if not more.isEmpty():
         found = staged(components(links.union(more)))
 
