@@ -30,6 +30,8 @@ SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 GROUPS = 14
 GROUP_HASHES = 3
+#: Documents of one pivot that a task compares with as many others.
+BLOCK = 256
 
 
 def group_hashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -103,6 +105,56 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(measure, "a long, b long, distance double, linked boolean"))
 
 
+def links_between_parts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a pivot but not yet a component.
+
+    ``members``: pivot ``a``, document ``b``, its ``n_shingles``, ``distance``
+    from the pivot and component ``part``. The documents of a pivot are dealt to
+    blocks, and a task compares two blocks, so that a set travels once per block
+    instead of once per pair. Parts that a link has joined aren't compared any
+    further."""
+    apart = (members.groupBy("a").agg(F.count("*").alias("n"), F.min("part").alias("low"),
+                                      F.max("part").alias("high"))
+             .where("low < high").select("a", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    block = F.pmod(F.xxhash64("b"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (members.join(apart, "a").withColumn("block", block).withColumn("other", other)
+             .withColumn("low", F.least("block", "other"))
+             .withColumn("high", F.greatest("block", "other"))
+             .join(sets.withColumnRenamed("doc_id", "b"), "b")
+             .select("a", "low", "high", "block", "b", "n_shingles", "distance", "part", "shingles"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        _, low, high, block, node, size, distance, part = (
+            table.column(i).to_numpy() for i in range(8))
+        shingles = table.column("shingles").to_numpy()
+        joined: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while x in joined:
+                x = joined[x]
+            return x
+
+        right = np.flatnonzero(block == high)
+        found = []
+        for i in np.flatnonzero(block == low):
+            may_link = ((part[right] != part[i]) & (np.abs(distance[right] - distance[i])
+                                                    <= 1.000001 - percent / 100)
+                        & (np.minimum(size[right], size[i]) * 100
+                           >= np.maximum(size[right], size[i]) * percent))
+            for j in right[may_link]:
+                ends = root(part[i]), root(part[j])
+                if ends[0] != ends[1]:
+                    common = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
+                    if 100 * common >= percent * (size[i] + size[j] - common):
+                        joined[ends[0]] = ends[1]
+                        found.append((node[i], node[j]))
+        columns = list(zip(*found)) or [[], []]
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    return dealt.groupBy("a", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
                 percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of near copies that each document belongs to.
@@ -139,14 +191,7 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     # documents around one pivot that are still apart
     member = (around.join(measured, ["a", "b"]).join(found, F.col("b") == F.col("node"), "left")
               .select("a", "b", "n_shingles", "distance", F.coalesce("component", "b").alias("part")))
-    other = member.select("a", *[F.col(c).alias(f"other_{c}") for c in member.columns[1:]])
-    sizes = F.col("n_shingles"), F.col("other_n_shingles")
-    may_link = ((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
-                & (F.abs(F.col("distance") - F.col("other_distance")) <= 1.000001 - percent / 100))
-    rest = (member.join(other, "a").where((F.col("part") < F.col("other_part")) & may_link)
-            .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
-            .distinct())
-    more = staged(compared(rest, sets, percent).where("linked").select("a", "b"))
+    more = staged(links_between_parts(member, sets, percent))
     if not more.isEmpty():
         found = staged(components(links.union(more)))
 
