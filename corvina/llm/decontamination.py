@@ -64,6 +64,7 @@ def equal_share(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int
     start, end = max(0, shift), min(len(document), shift + len(item))
     equal = document[start:end] == item[start - shift:end - shift]
     gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - LEAST_EQUAL, -LEAST_EQUAL))])
+    gain = gain.round(6)
     low = np.minimum.accumulate(gain)
     last = int(np.argmax(gain - low))
     first = int(np.argmin(gain[:last + 1]))

@@ -121,7 +121,7 @@ class ToxicStems:
     def score(self, text: str | None) -> float:
         present = self.weights.keys() & stems(plain_words(text))
         total = self.intercept + sum(map(self.weights.__getitem__, sorted(present)))
-        return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+        return float(np.exp(-np.logaddexp(0, -total)))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame,
