@@ -12,6 +12,8 @@ line only rule it out; a Bloom filter of the others picks the lines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,13 @@ LEAST_WORDS = 10
 FILTER_WORDS = 1 << 20
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _halves(words: Column) -> Column:
-    """Hashes of the first and last words of a line, for every length of half
+    """Null for a line that is too short to be compared but exactly. Hashes of the first and last words of a line, for every length of half
     at which it could be compared with a line of one word more or less."""
     n = F.size(words)
 
@@ -33,7 +40,8 @@ def _halves(words: Column) -> Column:
         return [F.xxhash64(half, F.slice(words, F.lit(1), half)),
                 F.xxhash64(-half, F.slice(words, n - half + 1, half))]
 
-    return F.array_distinct(F.array(*both((n / 2).cast("int")), *both(((n - 1) / 2).cast("int"))))
+    hashes = F.array(*both((n / 2).cast("int")), *both(((n - 1) / 2).cast("int")))
+    return F.when(n >= LEAST_WORDS, F.array_distinct(hashes))
 
 
 def _xor(values: Column) -> Column:
@@ -42,14 +50,12 @@ def _xor(values: Column) -> Column:
 
 def _changed_lines(lines: DataFrame) -> DataFrame:
     """First occurrences of lines that an earlier line equals but for one word."""
-    long = (lines.withColumn("words", F.split("content", " "))
-            .where(F.size("words") >= LEAST_WORDS)
-            .withColumn("halves", _halves(F.col("words"))))
-    shared = staged(long.select("key_1", F.explode("halves").alias("half")).groupBy("half")
+    half = F.explode(_with(F.split("content", " "), _halves)).alias("half")
+    shared = staged(lines.select("key_1", half).groupBy("half")
                     .agg(F.min("key_1").alias("low"), F.max("key_1").alias("high"))
                     .where("low < high").select("half"))
     partners = bloom_filter(shared, "half", shared.count(), max_words=FILTER_WORDS)
-    texts = staged(long.select("at", "content", "key_1", "key_2", F.explode("halves").alias("half"))
+    texts = staged(lines.select("at", "content", "key_1", "key_2", half)
                    .where(partners.has(F.col("half")))
                    .groupBy("key_1", "key_2")
                    .agg(F.min("at").alias("at"), F.min("content").alias("content")))
@@ -115,9 +121,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = (equal.union(_changed_lines(lines)).groupBy("at.doc_id")
             .agg(F.collect_set("at.line").alias("gone")))
 
-    held = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), F.col("gone"))
-    text = F.array_join(F.transform(left, lambda i: F.get(held, i)), "\n")
+    def without_gone(held: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), F.col("gone"))
+        return F.array_join(F.transform(left, lambda i: F.get(held, i)), "\n")
+
+    text = _with(F.split("text", "\n"), without_gone)
     removed = docs.join(gone.hint("shuffle_hash"), "doc_id", "left")
     return removed.select(
         *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias("text")
