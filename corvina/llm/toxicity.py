@@ -48,6 +48,8 @@ LEAST_DOCUMENTS = 5
 #: Texts are called toxic from this score on.
 TOXIC_FROM = 0.5
 STEM_LETTERS = (4, 5, 6)
+#: The sample is small and read about a hundred times, so few tasks share it.
+TRAINING_TASKS = 6
 L1_STRENGTH = 2e-4
 
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32
@@ -160,7 +162,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
                       "certainty": np.abs(2 * toxic - 1)}))
     if toxic.max() < 0.5 or toxic.min() >= 0.5:
         return ToxicStems({}, np.inf if toxic.max() >= 0.5 else -np.inf)
-    rows = sample.join(judged, "doc_id")
+    rows = staged(sample.select("doc_id", "stems").join(judged, "doc_id")
+                  .coalesce(TRAINING_TASKS))
     counter = CountVectorizer(inputCol="stems", outputCol="features", binary=True,
                               minDF=float(min(LEAST_DOCUMENTS, len(seen)))).fit(rows)
     model = LogisticRegression(labelCol="label", weightCol="certainty", regParam=L1_STRENGTH,
