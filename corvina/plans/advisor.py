@@ -121,13 +121,13 @@ def scaled_cost_table(spark: SparkSession, base: str) -> DataFrame:
 # requests
 # --------------------------------------------------------------------------
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id. Client retries are identical rows, so removing
+def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """One row per request_id, with ``columns`` only if some are named. Client retries are identical rows, so removing
     identical rows leaves one per request: a hash aggregation keyed by the
     whole row, with copies dropped map-side before the shuffle. (Keeping the
     first copy per request_id instead would need a sort-based aggregation,
     as text columns cannot live in a hash aggregation buffer.)"""
-    return requests.distinct()
+    return (requests.select("request_id", *columns) if columns else requests).distinct()
 
 
 def with_load(requests: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def with_load(requests: DataFrame) -> DataFrame:
 
 def load_type_label(spark: SparkSession, base: str) -> DataFrame:
     """The benchmark query standing for each request's load-type label."""
-    req = distinct_requests(read_table(spark, base, "advisor_requests"))
+    req = distinct_requests(read_table(spark, base, "advisor_requests"), "load_type")
     return with_load(req).select("request_id", "load_type", "load")
 
 
@@ -467,7 +467,9 @@ def config_speedup(spark: SparkSession, base: str) -> DataFrame:
 def advisor_requests_by_load_and_size(spark: SparkSession, base: str) -> DataFrame:
     """Requests per load, data set size and input kind, with how many arrived more than an
     hour late: what users ask for."""
-    req = with_load(distinct_requests(read_table(spark, base, "advisor_requests")))
+    req = with_load(distinct_requests(
+        read_table(spark, base, "advisor_requests"), "load_type", "dataset_size", "input_kind",
+        "asked_at", "received_at"))
     return req.groupBy("load", "dataset_size", "input_kind").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(late_by_more_than(F.col("received_at"), F.col("asked_at"), 3600).cast("long"))
@@ -735,3 +737,67 @@ LEFT JOIN floors f ON f.load = r.load
  AND f.measure = CASE r.input_kind WHEN 'Runtime (seconds)' THEN 'time' WHEN 'Cost' THEN 'cost' END
 WHERE r.input_kind IN ('Runtime (seconds)', 'Cost')
 GROUP BY r.load, r.dataset_size, r.input_kind"""
+
+
+# --------------------------------------------------------------------------
+# best configuration that keeps the budget
+# --------------------------------------------------------------------------
+
+# A budget exceeded by less than this share still counts as kept.
+BUDGET_TOLERANCE = 1e-9
+
+
+def best_within_budget(requests: DataFrame, priced_sheet: DataFrame) -> DataFrame:
+    """Each request with the cheapest configuration within its runtime budget,
+    or the fastest within its cost budget; nulls where none keeps it.
+
+    The sheet's configurations are gathered into one array per load, which every
+    request searches, so no row is multiplied."""
+    config = ("inst", "core", "ram")
+    # one row for each of the four loads
+    choices = priced_sheet.where(F.col("time").isNotNull()).groupBy("load").agg(
+        F.collect_set(F.struct("time", "cost", *config)).alias("choices"))
+    budget, size = F.col("constraint_value"), F.col("dataset_size")
+    valid = (size > 0) & (budget > 0) & ~F.isnan(budget)
+
+    def best(limited: str, wanted: str) -> F.Column:
+        at_size = F.transform("choices", lambda c: F.struct(
+            scale_to_size(c[wanted], size).alias(wanted),
+            scale_to_size(c[limited], size).alias(limited), *[c[name].alias(name) for name in config]))
+        chosen = F.array_min(F.filter(
+            at_size, lambda c: c[limited] <= budget * (1 + BUDGET_TOLERANCE)))
+        return F.struct(*[chosen[name].alias(name) for name in (*config, "time", "cost")])
+
+    answer = (F.when(valid & (F.col("input_kind") == RUNTIME_KIND), best("time", "cost"))
+              .when(valid & (F.col("input_kind") == COST_KIND), best("cost", "time")))
+    return (with_load(requests).join(F.broadcast(choices), "load", "left")
+            .withColumn("answer", answer)
+            .select("request_id", "load", "dataset_size", "input_kind", "constraint_value",
+                    "answer.*"))
+
+
+def advisor_best_within_budget(spark: SparkSession, base: str) -> DataFrame:
+    """The best benchmarked configuration that truly keeps each request's budget: the
+    cheapest within a runtime budget, the fastest within a cost budget."""
+    requests = distinct_requests(read_table(spark, base, "advisor_requests"), "load_type",
+                                 "dataset_size", "input_kind", "constraint_value")
+    return best_within_budget(requests, validated_priced_sheet(spark, base))
+
+
+# Reference SQL: best configuration within each budget.
+ADVISOR_BEST_WITHIN_BUDGET_SQL = f"""WITH {_SHEET_CTES}, {_REQUEST_CTES},
+c AS (
+  SELECT r.request_id, p.inst, p.core, p.ram, p.time * r.dataset_size / 10 AS time,
+         p.cost * r.dataset_size / 10 AS cost, r.input_kind, r.constraint_value * (1 + 1e-9) AS budget
+  FROM req_l r JOIN (SELECT DISTINCT * FROM priced) p ON p.load = r.load
+  WHERE r.dataset_size > 0 AND r.constraint_value > 0 AND NOT isnan(r.constraint_value)),
+best AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY request_id
+    ORDER BY CASE input_kind WHEN 'Cost' THEN time ELSE cost END,
+             CASE input_kind WHEN 'Cost' THEN cost ELSE time END, inst, core, ram) AS n
+  FROM c WHERE (input_kind = 'Runtime (seconds)' AND time <= budget)
+            OR (input_kind = 'Cost' AND cost <= budget))
+SELECT r.request_id, r.load, r.dataset_size, r.input_kind, r.constraint_value,
+       b.inst, b.core, b.ram, b.time, b.cost
+FROM req_l r LEFT JOIN best b ON b.request_id = r.request_id AND b.n = 1"""

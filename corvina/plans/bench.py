@@ -10,10 +10,10 @@ are few, so the shuffles carry pre-aggregated rows only."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvina.functions.columns import in_grid, is_completed, is_failed
+from corvina.functions.columns import in_grid, is_completed, is_failed, utc_day
 from corvina.plans.advisor import config_grid, long_form
 from corvina.session import job_dir
 from corvina.sources.results_sheet import parse_sheet
@@ -240,3 +240,53 @@ m AS (SELECT inst, core, ram, query, avg(duration_s) AS runs_time, count(*) AS r
 SELECT DISTINCT st.inst, st.core, st.ram, st.query, st.sheet_time, m.runs_time,
        coalesce(m.runs, 0) AS runs, st.sheet_time - m.runs_time AS difference
 FROM st LEFT JOIN m USING (inst, core, ram, query)"""
+
+
+def arrival_delay(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of recording: records, and quantiles and maximum of the
+    seconds between the start of a run and its record."""
+    delay = (F.unix_micros("recorded_at") - F.unix_micros("started_at")) / 1_000_000
+    once = distinct_runs(runs.select("run_id", "started_at", "recorded_at"))
+    return (once.select(utc_day(F.col("recorded_at")).alias("day"), delay.alias("delay"))
+            .groupBy("day")
+            .agg(F.count("*").alias("records"),
+                 F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("q"),
+                 F.max("delay").alias("max_s"))
+            .select("day", "records", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"),
+                    F.col("q")[2].alias("p99_s"), "max_s"))
+
+
+def bench_runs_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
+    """How late benchmark records arrive, per day of recording."""
+    return arrival_delay(read_table(spark, base, "bench_runs"))
+
+
+def scaling_check(runs: DataFrame) -> DataFrame:
+    """Mean runtime at every size against the one that linear growth from size
+    10 promises, per configuration and query that was run at both."""
+    config = ("inst", "core", "ram", "query")
+    means = (measured_runs(runs).where(completed_with_duration()).groupBy(*GROUP)
+             .agg(F.count("*").alias("runs"), F.avg("duration_s").alias("mean_s")))
+    at_base = F.max(F.when(F.col("scale_gb") == 10, F.struct("runs", "mean_s")))
+    promised = F.col("mean_base_s") * F.col("scale_gb") / 10
+    return (means.withColumn("base", at_base.over(Window.partitionBy(*config)))
+            .where("scale_gb <> 10 and base is not null")
+            .select(*GROUP, F.col("base.runs").alias("runs_base"),
+                    F.col("base.mean_s").alias("mean_base_s"), "runs", "mean_s")
+            .withColumn("growth", F.when(promised != 0, F.col("mean_s") / promised)))
+
+
+def bench_scaling_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether runtime grows linearly with data set size, as the advisor assumes: growth 1
+    is linear, above 1 slower than promised."""
+    return scaling_check(read_table(spark, base, "bench_runs"))
+
+
+# Reference SQL: growth of runtime with size.
+BENCH_SCALING_CHECK_SQL = f"""WITH {_RUNS},
+m AS (SELECT inst, core, ram, query, scale_gb, count(*) AS runs, avg(duration_s) AS mean_s
+      FROM runs WHERE {_DONE} AND duration_s IS NOT NULL GROUP BY ALL)
+SELECT m.inst, m.core, m.ram, m.query, m.scale_gb, b.runs AS runs_base, b.mean_s AS mean_base_s,
+       m.runs, m.mean_s, m.mean_s / nullif(b.mean_s * m.scale_gb / 10, 0) AS growth
+FROM m JOIN m b ON b.inst = m.inst AND b.core = m.core AND b.ram = m.ram AND b.query = m.query
+WHERE b.scale_gb = 10 AND m.scale_gb <> 10"""

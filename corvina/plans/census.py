@@ -697,3 +697,30 @@ SELECT 'train' AS split, line_no, {_features_sql()} AS features, salary_code AS
 UNION ALL
 SELECT 'test', line_no, {_features_sql()}, salary_code FROM cv
 WHERE {" AND ".join(f"{c}_code IS NOT NULL" for c in list(CATEGORICAL) + ["salary"])}"""
+
+
+def repeated_records(rows: DataFrame) -> DataFrame:
+    """Records of both splits that equal another one in all 15 fields, nulls
+    included, with the number of such records in either split."""
+    records = rows.where(~all_null()).select("split", "line_no",
+                                             F.struct(*FIELD_NAMES).alias("record"))
+    counts = records.groupBy("record").agg(
+        *[F.count(F.when(F.col("split") == split, 1)).alias(f"{split}_rows") for split in SPLITS])
+    repeated = counts.where(F.col("train_rows") + F.col("test_rows") > 1)
+    return records.join(repeated, "record").select("split", "line_no", "train_rows", "test_rows")
+
+
+def census_repeated_records(spark: SparkSession, base: str) -> DataFrame:
+    """Identical records within and across the splits: test persons already seen in training
+    flatter the accuracy."""
+    return repeated_records(both_splits(spark, base))
+
+
+# Reference SQL: identical records within and across the splits.
+CENSUS_REPEATED_RECORDS_SQL = f"""WITH {_BOTH}
+SELECT split, line_no, train_rows, test_rows FROM (
+  SELECT split, line_no, count(*) FILTER (split = 'train') OVER same AS train_rows,
+         count(*) FILTER (split = 'test') OVER same AS test_rows
+  FROM both_splits WHERE coalesce({", ".join(f"CAST({c} AS VARCHAR)" for c in FIELD_NAMES)}) IS NOT NULL
+  WINDOW same AS (PARTITION BY {_FIELDS}))
+WHERE train_rows + test_rows > 1"""

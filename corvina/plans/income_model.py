@@ -24,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,3 +209,50 @@ def census_features_checkpoint(spark: SparkSession, base: str,
     path = out_path or job_dir(spark, "census_features", base)
     table.write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("split", "line_no", "features", "label")
+
+
+def accuracy_by_category(scored: DataFrame) -> DataFrame:
+    """Rows and right predictions for every value of each categorical field.
+    ``scored``: rows with their ``label`` and ``prediction``."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                       for c in CATEGORICAL])
+    right = F.col("label") == F.col("prediction")
+    return (scored.select(right.alias("right"), F.inline(values))
+            .groupBy("column_name", "value")
+            .agg(F.count("*").alias("rows"), F.count_if("right").alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("rows")))
+
+
+def census_accuracy_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """The income model's test accuracy by every value of each categorical field, to show
+    where it errs."""
+    model = trained_model(spark, base)
+    return accuracy_by_category(model.transform(usable_rows(spark, base, "test")))
+
+
+def threshold_tradeoff(scored: DataFrame) -> DataFrame:
+    """Precision and recall at every cut-off from 0 to 100 per cent.
+
+    ``scored``: ``label`` and ``probability``. Rows are counted by the number of
+    cut-offs they exceed; running sums over these at most 101 counts do the rest."""
+    exceeded = F.ceil(F.col("probability") * 100).cast("int").alias("threshold_pct")
+    none = F.lit(0).cast("long")
+    counts = (scored.groupBy(exceeded)
+              .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("positive"))
+              .union(scored.sparkSession.range(101).select(F.col("id").cast("int"), none, none))
+              .groupBy("threshold_pct").agg(F.sum("n").alias("n"), F.sum("positive").alias("positive")))
+    above = (Window.orderBy(F.desc("threshold_pct"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("positive").over(Window.partitionBy())
+    return (counts.select("threshold_pct", F.coalesce(F.sum("n").over(above), none).alias("flagged"),
+                          F.coalesce(F.sum("positive").over(above), none).alias("hits"),
+                          total.alias("total"))
+            .select("threshold_pct", "flagged", "hits",
+                    F.try_divide("hits", "flagged").alias("precision"),
+                    F.try_divide("hits", "total").alias("recall")))
+
+
+def census_threshold_tradeoff(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of the income model on test for every probability cut-off, to
+    choose another than 0.5."""
+    return threshold_tradeoff(census_predictions(spark, base))

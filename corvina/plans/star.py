@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -485,3 +485,107 @@ def benchmark_query_timings(spark: SparkSession, base: str, iterations: int = 3,
     path = out_path or job_dir(spark, "benchmark_query_timings", base)
     timings.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+# --------------------------------------------------------------------------
+# query 67 shape
+# --------------------------------------------------------------------------
+
+Q67_LEVELS = ("i_category", "i_class", "i_brand", "i_product_name", "d_year", "d_qoy", "d_moy",
+              "s_store_id")
+Q67_GROUPS = 100
+
+
+def category_top_groups(store_sales: DataFrame, date_dim: DataFrame, store_dim: DataFrame,
+                        item_dim: DataFrame) -> DataFrame:
+    """Sales of the fiscal year rolled up over item, date and store columns: the
+    hundred largest groups of each category, more on ties.
+
+    Lines are summed by item, store and month before the items are joined, so
+    a hot item is a few rows there."""
+    months = (date_dim.where(F.col("d_month_seq").between(*Q70_MONTH_SEQ))
+              .select("d_date_sk", "d_year", "d_qoy", "d_moy"))
+    sales = F.col("ss_sales_price") * F.coalesce("ss_quantity", F.lit(0))
+    sums = (store_sales.select("ss_sold_date_sk", "ss_item_sk", "ss_store_sk", sales.alias("sales"))
+            .join(months, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+            .groupBy("ss_item_sk", "ss_store_sk", "d_year", "d_qoy", "d_moy")
+            .agg(F.sum("sales").alias("sales")))
+    named = (sums.join(store_dim.select("s_store_sk", "s_store_id"),
+                       F.col("ss_store_sk") == F.col("s_store_sk"))
+             .join(item_dim.select("i_item_sk", *Q67_LEVELS[:4]),
+                   F.col("ss_item_sk") == F.col("i_item_sk")))
+    level = reduce(Column.__add__, [F.grouping(c).cast("int") for c in Q67_LEVELS])
+    rolled = named.rollup(*Q67_LEVELS).agg(
+        level.alias("level"), F.sum("sales").cast("decimal(28,2)").alias("sumsales"))
+    largest = Window.partitionBy("i_category").orderBy(F.desc("sumsales"))
+    return rolled.withColumn("rk", F.rank().over(largest)).where(F.col("rk") <= Q67_GROUPS)
+
+
+def q67_category_top_groups(spark: SparkSession, base: str) -> DataFrame:
+    """2019 store sales rolled up over eight item, date and store columns: each category's
+    hundred largest groups."""
+    return category_top_groups(*[read_table(spark, base, name) for name in
+                                 ("store_sales", "date_dim", "store_dim", "item_dim")])
+
+
+# Reference SQL of the query-67 shape.
+CATEGORY_TOP_GROUPS_SQL = f"""
+WITH rolled AS (
+  SELECT {", ".join(Q67_LEVELS)}, {" + ".join(f"grouping({c})" for c in Q67_LEVELS)} AS level,
+         sum(ss_sales_price * coalesce(ss_quantity, 0)) AS sumsales
+  FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
+  JOIN store_dim ON ss_store_sk = s_store_sk JOIN item_dim ON ss_item_sk = i_item_sk
+  WHERE d_month_seq BETWEEN 1428 AND 1439
+  GROUP BY ROLLUP ({", ".join(Q67_LEVELS)}))
+SELECT * FROM (SELECT *, rank() OVER (PARTITION BY i_category ORDER BY sumsales DESC) AS rk
+               FROM rolled)
+WHERE rk <= 100"""
+
+
+# --------------------------------------------------------------------------
+# query 98 shape
+# --------------------------------------------------------------------------
+
+Q98_CATEGORIES = ("Sports", "Books", "Home")
+Q98_DATE_WINDOW = ("2019-02-22", "2019-03-24")
+
+
+def class_revenue_share(store_sales: DataFrame, item_dim: DataFrame,
+                        date_dim: DataFrame) -> DataFrame:
+    """Revenue of each item of the categories in the window, and its share of
+    the revenue of its class. Lines are summed by item before the join."""
+    days = (date_dim.where(F.col("d_date").between(*[F.lit(d).cast("date") for d in Q98_DATE_WINDOW]))
+            .select("d_date_sk"))
+    revenue = (store_sales.select("ss_sold_date_sk", "ss_item_sk", "ss_ext_sales_price")
+               .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+               .groupBy("ss_item_sk").agg(F.sum("ss_ext_sales_price").alias("revenue")))
+    items = (revenue.join(item_dim.where(F.col("i_category").isin(*Q98_CATEGORIES)),
+                          F.col("ss_item_sk") == F.col("i_item_sk"))
+             .groupBy("i_item_id", "i_item_desc", "i_category", "i_class", "i_current_price")
+             .agg(F.sum("revenue").cast("decimal(19,2)").alias("itemrevenue")))
+    of_class = F.sum("itemrevenue").over(Window.partitionBy("i_class")).cast("double")
+    share = F.try_divide(F.col("itemrevenue").cast("double") * 100, of_class)
+    return (items.withColumn("revenueratio", share)
+            .orderBy("i_category", "i_class", "i_item_id", "i_item_desc", "revenueratio"))
+
+
+def q98_class_revenue_share(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of each item in three categories over 30 days of 2019, and its share of the
+    item class's revenue."""
+    return class_revenue_share(*[read_table(spark, base, name) for name in
+                                 ("store_sales", "item_dim", "date_dim")])
+
+
+# Reference SQL of the query-98 shape.
+CLASS_REVENUE_SHARE_SQL = """
+WITH items AS (
+  SELECT i_item_id, i_item_desc, i_category, i_class, i_current_price,
+         sum(ss_ext_sales_price) AS itemrevenue
+  FROM store_sales JOIN item_dim ON ss_item_sk = i_item_sk
+  JOIN date_dim ON ss_sold_date_sk = d_date_sk
+  WHERE i_category IN ('Sports', 'Books', 'Home')
+    AND d_date BETWEEN DATE '2019-02-22' AND DATE '2019-03-24'
+  GROUP BY ALL)
+SELECT *, 100 * CAST(itemrevenue AS DOUBLE)
+          / nullif(CAST(sum(itemrevenue) OVER (PARTITION BY i_class) AS DOUBLE), 0) AS revenueratio
+FROM items ORDER BY i_category, i_class, i_item_id, i_item_desc, revenueratio"""

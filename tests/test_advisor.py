@@ -16,6 +16,7 @@ CASES = [
     (advisor.config_cost, advisor.CONFIG_COST_SQL),
     (advisor.scaled_cost_table, advisor.SCALED_COST_TABLE_SQL),
     (advisor.load_type_label, advisor.LOAD_TYPE_LABEL_SQL),
+    (advisor.advisor_best_within_budget, advisor.ADVISOR_BEST_WITHIN_BUDGET_SQL),
     (advisor.advisor_lookup_intervals, advisor.ADVISOR_LOOKUP_INTERVALS_SQL),
     (advisor.advisor_config_for_runtime, advisor.ADVISOR_CONFIG_FOR_RUNTIME_SQL),
     (advisor.advisor_config_for_cost, advisor.ADVISOR_CONFIG_FOR_COST_SQL),

@@ -10,6 +10,7 @@ CASES = [
     (bench.bench_failure_counts, bench.BENCH_FAILURE_COUNTS_SQL),
     (bench.config_grid_coverage, bench.CONFIG_GRID_COVERAGE_SQL),
     (bench.bench_sheet_drift, bench.BENCH_SHEET_DRIFT_SQL),
+    (bench.bench_scaling_check, bench.BENCH_SCALING_CHECK_SQL),
 ]
 
 
@@ -47,3 +48,21 @@ def test_duration_quantiles_within_rank_error(spark, request, base_name):
             ranks = [i + 1 for i, x in enumerate(d) if x == v]
             assert ranks, (row, p)
             assert min(abs(r - p * n) for r in ranks) <= max(0.01 * n, 1), (row, p)
+
+
+@pytest.mark.parametrize("base_name", ["sf", "odd"])
+def test_arrival_delay_within_rank_error(spark, request, base_name):
+    base = request.getfixturevalue(base_name)
+    delays = duck(base, """
+        SELECT CAST(recorded_at AS DATE) AS day,
+               list((epoch_us(recorded_at) - epoch_us(started_at)) / 1000000) AS d
+        FROM (SELECT DISTINCT * FROM bench_runs) GROUP BY day""")
+    by_day = {r.day.date(): sorted(r.d) for r in delays.itertuples()}
+    got = bench.bench_runs_arrival_delay(spark, base).collect()
+    assert {row.day for row in got} == by_day.keys()
+    for row in got:
+        d = by_day[row.day]
+        assert (row.records, row.max_s) == (len(d), d[-1])
+        for p, value in ((0.5, row.p50_s), (0.95, row.p95_s), (0.99, row.p99_s)):
+            ranks = [i for i, x in enumerate(d, 1) if x == value]
+            assert min(abs(i - p * len(d)) for i in ranks) <= 0.01 * len(d) + 1

@@ -24,6 +24,7 @@ CASES = [
     (census.census_preprocess, census.CENSUS_PREPROCESS_SQL),
     (census.census_csv_export, census.CENSUS_CSV_EXPORT_SQL),
     (census.census_indexed_read, census.CENSUS_INDEXED_READ_SQL),
+    (census.census_repeated_records, census.CENSUS_REPEATED_RECORDS_SQL),
 ]
 
 

@@ -129,3 +129,26 @@ def test_coefficients_reproduce_probabilities(spark, sf):
     x = np.array(feats.loc[probs.index, "features"].tolist())
     mine = 1 / (1 + np.exp(-(x @ w + b)))
     assert np.allclose(mine, probs.probability.to_numpy(), atol=1e-9)
+
+
+def test_accuracy_by_category_sums_to_the_accuracy(spark, sf):
+    scored = income_model.census_predictions(spark, sf).toPandas()
+    found = income_model.census_accuracy_by_category(spark, sf).toPandas()
+    totals = found.groupby("column_name")[["rows", "correct"]].sum()
+    assert set(totals.index) == set(census.CATEGORICAL)
+    assert (totals["rows"] == len(scored)).all()
+    assert (totals["correct"] == (scored.label == scored.prediction).sum()).all()
+
+
+def test_threshold_tradeoff_counts_rows_above_each_cut_off(spark):
+    rows = [(1.0, 1.0), (1.0, 0.505), (0.0, 0.5), (0.0, 0.2), (1.0, 0.0)]
+    scored = spark.createDataFrame(rows, "label double, probability double")
+    found = {r.threshold_pct: r for r in income_model.threshold_tradeoff(scored).collect()}
+    assert sorted(found) == list(range(101))
+    for pct, row in found.items():
+        above = [label for label, p in rows if p > pct / 100]
+        assert (row.flagged, row.hits) == (len(above), sum(above))
+        assert row.precision == (sum(above) / len(above) if above else None)
+        assert row.recall == pytest.approx(sum(above) / 3)
+    empty = income_model.threshold_tradeoff(scored.limit(0)).collect()
+    assert {(r.flagged, r.hits, r.precision, r.recall) for r in empty} == {(0, 0, None, None)}
