@@ -27,6 +27,9 @@ LEAST_WORDS = 12
 LEAST_EQUAL = 0.8
 #: The map of benchmark seeds that every task gets is 8 MB at most.
 MAP_BITS = 1 << 26
+BITS_PER_SEED = 64
+#: A seed has four places in the map, cut from its hash at these bits.
+PLACES = (0, 12, 25, 38)
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +57,15 @@ def short_seeds(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(at), np.arange(windows)
 
 
+def mapped(table: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Positions of the seeds that all their places in the map hold."""
+    left = np.arange(len(found))
+    for place in PLACES:
+        slot = found[left] >> np.uint64(place) & np.uint64(8 * len(table) - 1)
+        left = left[(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("u1") & 1) == 1]
+    return left
+
+
 def equal_share(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """The best run of the item, laid over the document from ``shift`` on:
     equal words, first word in the document, and length; zeros if no run that
@@ -98,8 +110,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marks = staged(items.mapInArrow(seed_items, "item_id long, at long, seed long, size long"))
     sizes = [row[0] for row in marks.where(F.col("size") < len(MASKS[0])).select("size")
              .distinct().collect()]
-    bits = 1 << min(MAP_BITS.bit_length() - 1, max(16, (16 * marks.count()).bit_length()))
-    slots = (marks.select(F.pmod("seed", F.lit(bits)).alias("at"))
+    bits = min(MAP_BITS, 1 << max(16, (BITS_PER_SEED * marks.count()).bit_length()))
+    places = [F.shiftrightunsigned("seed", place).bitwiseAND(F.lit(bits - 1)) for place in PLACES]
+    slots = (marks.select(F.explode(F.array(*places)).alias("at"))
              .groupBy(F.shiftright("at", 3).alias("byte"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("at") % 8).cast("int")))
                   .alias("bits")).toPandas())
@@ -115,10 +128,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words = hashes.of(words_of(text.as_py()))
                 parts = [seeds(words), *(short_seeds(words, size) for size in sizes)]
                 found, at = (np.concatenate(x) for x in zip(*parts))
-                slot = found & np.uint64(bits - 1)
-                hit = known.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("u1") & 1
-                if hit.any():
-                    keep = hit.astype(bool)
+                keep = mapped(known.value, found)
+                if len(keep):
                     rows.append((doc_id, words.view(np.int64), at[keep], found[keep].view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 4
             lists = pa.list_(pa.int64())
