@@ -2,7 +2,7 @@
 scale (one scan of the fact table, broadcast lookups, hash aggregation for
 de-duplication, no shuffle of census records)."""
 
-from corvina.plans import advisor, census, star
+from corvina.plans import advisor, bench, census, star
 from corvina.sources.tables import read_table
 
 
@@ -68,3 +68,15 @@ def test_census_rule_check_is_a_projection(spark, sf, capsys):
 def test_request_validation_is_hash_aggregate(spark, sf, capsys):
     plan = _plan(advisor.validate_requests(read_table(spark, sf, "advisor_requests")), capsys)
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_star_schema_checks_scan_fact_table_twice(spark, sf, capsys):
+    # once for all foreign keys, once for lines loaded twice
+    plan = _plan(star.star_schema_validate(spark, sf), capsys)
+    assert _scans_of(plan, "store_sales") == 2
+
+
+def test_run_reports_leave_error_texts_unread(spark, sf, capsys):
+    plan = _plan(bench.bench_run_stats(spark, sf), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and not any("error_message" in line for line in schemas)
