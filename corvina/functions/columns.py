@@ -92,10 +92,6 @@ def utc_day(ts: Column) -> Column:
 DECIMAL_COMMA_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?$"
 
 
-def is_decimal_comma(text: Column) -> Column:
-    return F.trim(text).rlike(DECIMAL_COMMA_PATTERN)
-
-
 def decimal_comma_to_double(text: Column) -> Column:
     """'523,41' -> 523.41; null when the text is not a decimal-comma number."""
     t = F.trim(text)

@@ -28,13 +28,3 @@ def indicator_columns(df: DataFrame, col: str, indicators: dict[str, str],
              for name, value in indicators.items()]
     kept = [c for c in df.columns if not (drop_source and c == col)]
     return df.select(*kept, *flags)
-
-
-def distinct_values(df: DataFrame, col: str, max_values: int = 10_000) -> list:
-    """Distinct values of a low-cardinality column, checked against
-    ``max_values`` before they reach the driver (for building indicator
-    columns whose names come from the data)."""
-    values = df.select(col).distinct().limit(max_values + 1).collect()
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
-    return sorted((r[0] for r in values), key=lambda v: (v is None, v))

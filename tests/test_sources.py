@@ -1,7 +1,6 @@
-import pytest
 from pyspark.sql import functions as F
 
-from corvina.operators.reshape import distinct_values, indicator_columns, unpivot
+from corvina.operators.reshape import indicator_columns, unpivot
 from corvina.plans import advisor
 from corvina.sources import census_files
 from corvina.sources.smoke import range_count
@@ -45,12 +44,9 @@ def test_unpivot_and_indicators(spark):
     long = unpivot(df, ["id"], {"a": "A", "b": "B"}, "name", "value")
     assert sorted(tuple(r) for r in long.collect()) == [(1, "A", 2.0), (1, "A", 2.0),
                                                         (1, "B", 3.0), (1, "B", 3.0)]
-    names = distinct_values(long, "name")
-    flags = indicator_columns(long, "name", {f"is_{n}": n for n in names})
+    flags = indicator_columns(long, "name", {"is_A": "A", "is_B": "B"})
     assert flags.columns == ["id", "value", "is_A", "is_B"]
     assert all(r.is_A + r.is_B == 1 for r in flags.collect())
-    with pytest.raises(ValueError):
-        distinct_values(long, "value", max_values=1)
 
 
 def test_range_count(spark):
