@@ -71,17 +71,21 @@ def equal_share(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int
     equal words, first word in the document, and length; zeros if no run that
     is long enough is similar enough.
 
-    The run starts and ends with an equal word, and it is the one in which
-    equal words exceed their required share the most."""
+    Among all runs that are long enough, it is the one in which equal words
+    exceed their required share the most."""
     start, end = max(0, shift), min(len(document), shift + len(item))
+    least = min(LEAST_WORDS, len(item))
+    if end - start < least:
+        return 0, 0, 0
     equal = document[start:end] == item[start - shift:end - shift]
     gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - LEAST_EQUAL, -LEAST_EQUAL))])
     gain = gain.round(6)
-    low = np.minimum.accumulate(gain)
-    last = int(np.argmax(gain - low))
-    first = int(np.argmin(gain[:last + 1]))
+    # a run that ends at a place starts at least that many words before it
+    low = np.minimum.accumulate(gain[:len(gain) - least])
+    last = least + int(np.argmax(gain[least:] - low))
+    first = int(np.argmin(gain[:last - least + 1]))
     n, same = last - first, int(equal[first:last].sum())
-    if n < min(LEAST_WORDS, len(item)) or same < LEAST_EQUAL * n:
+    if same < LEAST_EQUAL * n:
         return 0, 0, 0
     return same, start + first, n
 

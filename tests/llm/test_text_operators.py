@@ -100,6 +100,25 @@ def test_masks_see_every_passage_with_a_fifth_changed():
                        for mask in decontamination.MASKS for at in range(length - len(mask) + 1))
 
 
+def test_passages_equal_brute_force_over_changed_places():
+    rng = random.Random(5)
+    cases = [(15, places) for n in (1, 2, 3) for places in combinations(range(15), n)]
+    cases += [(n, rng.sample(range(n), rng.randrange(n // 2))) for n in (4, 11, 12, 20, 30) * 60]
+    for length, places in cases:
+        item = np.arange(length)
+        text = np.concatenate([[-1, -1], np.where(np.isin(item, places), -1, item), [-1]])
+        equal, least = text[2:-1] == item, min(12, length)
+        found = any(5 * equal[i:j].sum() >= 4 * (j - i)
+                    for i in range(length) for j in range(i + least, length + 1))
+        same, start, n = decontamination.equal_share(text, item, 2)
+        assert (n > 0) == found
+        if found:
+            assert n >= least and 5 * same >= 4 * n and same == equal[start - 2:start - 2 + n].sum()
+    # the fourth of 15 words changed
+    assert decontamination.equal_share(np.where(np.arange(15) == 3, -1, np.arange(15)),
+                                       np.arange(15), 0) == (14, 0, 15)
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark):
     rng = random.Random(3)
     item = _sentence(rng, 30)
