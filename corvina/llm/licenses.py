@@ -1,7 +1,8 @@
 """Recognising licences in documents by their sentences.
 
-A text is cut into sentences, each known licence sentence becomes its
-identifier, and ordered rules read licences off the sequence of identifiers.
+A text is cut into sentences, which may run over several lines. Each known
+licence phrase in them becomes its identifier, and ordered rules read licences
+off the sequence of identifiers.
 A rule uses up the identifiers it matched, so that a later, more general rule
 can't report them again. Everything is one pass of SQL functions."""
 
@@ -12,36 +13,47 @@ from pyspark.sql import functions as F
 
 from corvina.sources.tables import read_table
 
-#: (identifier, pattern over the normalised sentence). The first match counts.
+#: What may stand between the name of a licence and its version: anything but
+#: the name of another licence.
+GAP = (r"(?:(?!\b(?:gnu (?:affero|lesser|library|general)|(?:apache|mit|bsd) licen[sc]e|mozilla public|"
+       r"creative commons)\b).){0,500}?")
+GPL = r"gnu general public licen[sc]e"
+
+#: (identifier, pattern over the normalised sentence). Of those that match at
+#: the same place, the first counts.
 SENTENCES = (
-    ("agpl3", r"gnu affero general public licen[sc]e.*\b(version|v) ?3|\bagpl-?3"),
-    ("lgpl", r"gnu (lesser|library) general public licen[sc]e|\blgpl"),
-    ("gpl2-later", r"gnu general public licen[sc]e.*\b(version|v) ?2.*\bany later version"),
-    ("gpl3-later", r"gnu general public licen[sc]e.*\b(version|v) ?3.*\bany later version"),
-    ("gpl2", r"gnu general public licen[sc]e.*\b(version|v) ?2|\bgpl-?2"),
-    ("gpl3", r"gnu general public licen[sc]e.*\b(version|v) ?3|\bgpl-?3"),
-    ("gpl", r"gnu general public licen[sc]e"),
-    ("later-version", r"^(either version [23]|or at your option any later version)"),
-    ("apache2", r"apache licen[sc]e.*\b2(\.0)?\b|\bapache-2\.0"),
+    ("agpl3", rf"gnu affero general public licen[sc]e{GAP}\b(?:version|v) ?3|\bagpl-?3"),
+    ("lgpl", r"gnu (?:lesser|library) general public licen[sc]e|\blgpl"),
+    ("gpl2-later", rf"{GPL}{GAP}\b(?:version|v) ?2{GAP}\bany later version"),
+    ("gpl3-later", rf"{GPL}{GAP}\b(?:version|v) ?3{GAP}\bany later version"),
+    ("gpl2", rf"{GPL}{GAP}\b(?:version|v) ?2|\bgpl-?2"),
+    ("gpl3", rf"{GPL}{GAP}\b(?:version|v) ?3|\bgpl-?3"),
+    ("gpl", GPL),
+    ("version2-later", rf"^either version 2{GAP}\bany later version"),
+    ("version3-later", rf"^either version 3{GAP}\bany later version"),
+    ("version2", r"^either version 2"),
+    ("version3", r"^either version 3"),
+    ("later-version", r"^or at your option any later version"),
+    ("apache2", rf"apache licen[sc]e{GAP}\b2(?:\.0)?\b|\bapache-2\.0"),
     ("mit", r"\bmit licen[sc]e"),
-    ("mit-grant", r"^permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc-grant", r"^permission to use copy modify and/?or distribute this software for any purpose"),
-    ("notice-kept", r"^the above copyright notice and this permission notice shall be included"),
-    ("bsd-grant", r"^redistribution and use in source and binary forms with or without modification"),
+    ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc-grant", r"\bpermission to use copy modify and/?or distribute this software for any purpose"),
+    ("notice-kept", r"\bthe above copyright notice and this permission notice shall be included"),
+    ("bsd-grant", r"\bredistribution and use in source and binary forms with or without modification"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-endorse", r"neither the name of .* may be used to endorse or promote"),
+    ("bsd-endorse", r"neither the name of .{1,500}? may be used to endorse or promote"),
     ("bsd", r"\bbsd licen[sc]e"),
-    ("mpl2", r"mozilla public licen[sc]e.*\b2(\.0)?\b|\bmpl-?2"),
+    ("mpl2", rf"mozilla public licen[sc]e{GAP}\b2(?:\.0)?\b|\bmpl-?2"),
     ("cc0", r"\bcc0\b|creative commons zero"),
-    ("cc-by-nc-nd", r"\bcc[ -]by-nc-nd\b|attribution-noncommercial-noderiv"),
-    ("cc-by-nc-sa", r"\bcc[ -]by-nc-sa\b|attribution-noncommercial-sharealike"),
-    ("cc-by-nc", r"\bcc[ -]by-nc\b|attribution-noncommercial"),
-    ("cc-by-nd", r"\bcc[ -]by-nd\b|attribution-noderiv"),
-    ("cc-by-sa", r"\bcc[ -]by-sa\b|attribution-sharealike"),
+    ("cc-by-nc-nd", r"\bcc[ -]by-nc-nd\b|(?:creative commons )?attribution-noncommercial-noderiv"),
+    ("cc-by-nc-sa", r"\bcc[ -]by-nc-sa\b|(?:creative commons )?attribution-noncommercial-sharealike"),
+    ("cc-by-nc", r"\bcc[ -]by-nc\b|(?:creative commons )?attribution-noncommercial"),
+    ("cc-by-nd", r"\bcc[ -]by-nd\b|(?:creative commons )?attribution-noderiv"),
+    ("cc-by-sa", r"\bcc[ -]by-sa\b|(?:creative commons )?attribution-sharealike"),
     ("cc-by", r"\bcc[ -]by\b|creative commons attribution"),
-    ("public-domain", r"\b(released|placed|dedicated) (in|into|to) the public domain\b"),
-    ("no-warranty", r"^the software is provided as is without warranty"),
+    ("public-domain", r"\b(?:released|placed|dedicated) (?:in|into|to) the public domain\b"),
+    ("no-warranty", r"\bthe software is provided as is without warranty"),
     ("reserved", r"\ball rights reserved\b"),
 )
 
@@ -50,10 +62,11 @@ SENTENCES = (
 LICENCE_RULES = (
     ("AGPL-3.0", r" agpl3 "),
     ("LGPL", r" lgpl "),
-    ("GPL-2.0-or-later", r" gpl2-later | gpl2 later-version "),
-    ("GPL-3.0-or-later", r" gpl3-later | gpl3 later-version "),
-    ("GPL-2.0", r" gpl2 "),
-    ("GPL-3.0", r" gpl3 "),
+    # further mentions of the GPL mean the version already named
+    ("GPL-2.0-or-later", r" (gpl2-later|gpl2 later-version|gpl version2-later) (gpl )*"),
+    ("GPL-3.0-or-later", r" (gpl3-later|gpl3 later-version|gpl version3-later) (gpl )*"),
+    ("GPL-2.0", r" (gpl2|gpl version2) (gpl )*"),
+    ("GPL-3.0", r" (gpl3|gpl version3) (gpl )*"),
     ("GPL", r" gpl (later-version )?"),
     ("Apache-2.0", r" apache2 "),
     ("MIT", r" (mit )?mit-grant (notice-kept )?(no-warranty )?| mit "),
@@ -73,36 +86,47 @@ LICENCE_RULES = (
     ("all rights reserved", r" reserved "),
 )
 
-#: A sentence without any of these words can't be a licence sentence.
-SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribution|copyright|rights reserved|warranty|" \
-               r"public domain|creative commons|\bcc[ -]by|\bcc0|later version|\b[al]?gpl|\bmpl|" \
-               r"apache-2|endorse"
+#: Between two words: blanks, or a line end with comment signs around it.
+BETWEEN = r"[\s*/#;%!>-]+"
+#: A text or sentence without any of these words can't name a licence.
+SIGNAL_WORDS = (r"(?i)licen[sc]e|permission|redistribution|copyright|rights_reserved|warranty|"
+                r"public_domain|creative_commons|\bcc_by|\bcc0|later_version|\b[al]?gpl|\bmpl|"
+                r"apache-2|endorse").replace("_", BETWEEN)
 
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*"
+#: Punctuation, unless it is a comment sign or that of "v. 2", or a line that is
+#: blank but for comment signs. Other line ends are blanks.
+SENTENCE_END = r"(?<=[^\s!][.!?])(?<!\b[vV]\.)\s+|\n[\s*/#;%!>-]*\n"
 
 
-def _identifier(sentence: Column) -> Column:
+def _identifier(phrase: Column) -> Column:
     found = F.when(F.lit(False), F.lit(""))
     for name, pattern in SENTENCES:
-        found = found.when(sentence.rlike(pattern), F.lit(name))
+        found = found.when(phrase.rlike(pattern), F.lit(name))
     return found
 
 
+def _identifiers(sentence: Column) -> Column:
+    """Of all licence phrases in a normalised sentence, in order."""
+    any_phrase = "|".join(pattern for _, pattern in SENTENCES)
+    return F.transform(F.regexp_extract_all(sentence, F.lit(any_phrase), F.lit(0)), _identifier)
+
+
 def _normalised(sentence: Column) -> Column:
+    """Lower case, without punctuation and comment signs."""
     plain = F.regexp_replace(F.lower(sentence), r"[^\w\s./-]+", "")
-    return F.trim(F.regexp_replace(plain, r"\s+", " "))
+    return F.trim(F.regexp_replace(plain, r"(?:^|\s)[\s/-]*", " "))
 
 
 def recognise_licences(docs: DataFrame) -> DataFrame:
     """Licences that each document names.
 
-    Takes ``doc_id`` and ``text``. Returns one row per input row:
-    ``sentences``, the identifiers of its licence sentences in order, and
+    Takes ``doc_id`` and ``text``. Sentences may be wrapped, also in comments of
+    source code. Returns one row per input row: ``sentences``, the identifiers
+    of its licence phrases in order, and
     ``licences``, what the rules read off them in rule order. Both are empty
     for a null text and for one without licence sentences."""
     marked = F.filter(F.split("text", SENTENCE_END), lambda s: s.rlike(SIGNAL_WORDS))
-    known = F.filter(F.transform(marked, lambda s: _identifier(_normalised(s))),
-                     lambda name: name.isNotNull())
+    known = F.flatten(F.transform(marked, lambda s: _identifiers(_normalised(s))))
     none = F.array().cast("array<string>")
     sentences = F.when(F.col("text").rlike(SIGNAL_WORDS), known).otherwise(none)
     found = docs.select("doc_id", sentences.alias("sentences"))

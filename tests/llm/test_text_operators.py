@@ -166,6 +166,76 @@ def test_licences(spark):
     assert all(got[i] == [] for i in range(6))
 
 
+# Licence texts as files carry them; the holder is made up for the test.
+BSD_3 = """Copyright (c) 2020, Ann Example
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ISC = """ISC License
+Copyright (c) 2020 Ann Example
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.
+"""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+GNU General Public License for more details.
+"""
+MIT = """MIT License
+
+Copyright (c) 2020 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+MPL_2 = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+
+def test_licences_wrapped_over_lines(spark):
+    full = {BSD_3: ["BSD-3-Clause"], ISC: ["ISC"], GPL_3: ["GPL-3.0-or-later"], MIT: ["MIT"],
+            MPL_2: ["MPL-2.0"], GPL_3.replace("Foundation, either version 3", "Foundation; either version 2"):
+            ["GPL-2.0-or-later"], " ".join(GPL_3.split()): ["GPL-3.0-or-later"]}
+    signs = ["", "# ", " * ", "// ", ";; ", "; ", "-- ", "! ", "% "]
+    cases = [("\n".join(sign + line for line in text.split("\n")), names)
+             for text, names in full.items() for sign in signs]
+    cases += [(BSD_3.replace("\n", "\r\n"), ["BSD-3-Clause"]),
+              ("MIT License\nApache License 2.0\nMozilla Public License 2.0", ["Apache-2.0", "MIT", "MPL-2.0"]),
+              ("Creative Commons Attribution-NonCommercial 4.0", ["CC-BY-NC"]),
+              ("GNU General Public License. Either version 3 or any later version.", ["GPL-3.0-or-later"]),
+              ("All rights\nreserved", ["all rights reserved"])]
+    docs = _docs(spark, [text for text, _ in cases])
+    got = {r.doc_id: r.licences for r in licenses.recognise_licences(docs).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     parts = {"aa": "ba ne ti lo", "bb": "kur zak vog dri", "cc": "née çat ûle oèt"}
