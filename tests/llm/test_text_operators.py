@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corvina.llm import (components, decontamination, language_model, languages, licenses,
                          near_copies, packing, repeated_lines, toxicity, urls, vector_search)
 
@@ -297,3 +298,18 @@ def test_text_probabilities(spark):
     # the model uses what came before
     held_out = [got[i] for i in range(0, 80, 4)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    """Null and repeated ``doc_id`` s."""
+    rng = random.Random(7)
+    a, b, c, leak = (_sentence(rng, 30) for _ in range(4))
+    rows = [(None, a), (1, b), (1, b), (None, a), (1, c), (None, leak)]
+    docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)],
+                                 "doc_id long, text string, row_id long")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))
+    assert sorted(r.row_id for r in left.collect()) == [0, 1, 4, 5]
+    left = corpus_pipeline.without_benchmark(spark, left, str(tmp_path))
+    assert {r.row_id: (r.doc_id, r.text) for r in left.collect()} == {0: rows[0], 1: rows[1], 4: rows[4]}
