@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from corvina.llm.decontamination import benchmark_overlaps
 from corvina.llm.near_copies import near_groups
-from corvina.llm.packing import pack, token_pieces
+from corvina.llm.packing import pack_tokens
 from corvina.llm.repeated_lines import drop_repeated_lines
 from corvina.llm.toxicity import TOXIC_FROM, learn_toxicity, toxicity
 from corvina.session import checkpoint_root
@@ -66,9 +66,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The pieces of the documents and their places in training sequences."""
+    """The pieces of the documents with their tokens and their places in training
+    sequences."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, tokenizer_file))
+    return by_row(pack_tokens(by_row(docs).select("doc_id", "row_id", "text"), tokenizer_file))
 
 
 STAGES = [
@@ -81,7 +82,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the documents of ``base``; returns the packed pieces.
+    """All stages over the documents of ``base``; returns the packed pieces with
+    their tokens.
 
     Results of the stages stay in a new folder under the shared checkpoint
     folder."""

@@ -31,6 +31,8 @@ END_ID = 0
 GROUP_ITEMS = 8192
 #: Chunks of text, and words, remembered per Python worker.
 CACHED_WORDS = 1_000_000
+#: A task hands on its pieces when they have so many tokens.
+HELD_TOKENS = 1 << 22
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -82,37 +84,51 @@ class TokenBytes(dict):
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
-                 end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
+                 end_id: int = END_ID, keep_ids: bool = False,
+                 piece_columns: tuple[str, ...] = ()) -> DataFrame:
     """Cut every document's token ids into pieces of at most ``capacity``.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. A null text is an
     empty one: its only id is the end id. One row per piece: its number from 0,
     where it starts in the document, its length, the CRC-32 of its ids and,
-    with ``keep_ids``, the ids."""
+    with ``keep_ids``, the ids. ``piece_columns`` are arrays with a value for each
+    piece of the document, which the piece gets."""
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.asarray([end_id], "<u4").tobytes()
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+
+    def table(rows: list[tuple], values: list[pa.Array]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [[]] * len(names)
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(c, t) for c, t in zip(columns, types)), *values], [*names, *piece_columns])
+
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = TokenBytes(tokenizer.value)
         for batch in batches:
-            rows = []
+            values = [column.flatten() for column in batch.columns[2:]]
+            rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = tokens.of(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
                                 + ((np.frombuffer(part, "<u4"),) if keep_ids else ()))
-            columns = list(zip(*rows)) or [[]] * (5 + keep_ids)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
-                     pa.list_(pa.int64())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names[:len(columns)])
+                held += len(ids) // 4
+                if held > HELD_TOKENS:
+                    yield table(rows, [v[:len(rows)] for v in values])
+                    values = [v[len(rows):] for v in values]
+                    rows, held = [], 0
+            yield table(rows, values)
 
-    schema = PIECE_SCHEMA + (", ids array<long>" if keep_ids else "")
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    given = docs.select("doc_id", "text", *piece_columns)
+    schema = [PIECE_SCHEMA, *["ids array<long>"] * keep_ids,
+              *(f"{name} {given.schema[name].dataType.elementType.simpleString()}"
+                for name in piece_columns)]
+    return given.mapInArrow(cut, ", ".join(schema))
 
 
 def best_fit(lengths: np.ndarray, capacity: int, max_documents: int, max_attention: float,
@@ -184,6 +200,24 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_documents: int
             .applyInPandas(place, f"{schema}, sequence_id long, offset long"))
 
 
+def pack_tokens(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The pieces of ``docs`` with their token ids, ``sequence_id`` and ``offset``.
+
+    Takes ``doc_id``, which must be unique and not null, ``text`` and other
+    columns, whose values the pieces get. Lengths decide the places, so tokens
+    aren't kept or sent until these are known: the places go to the texts, which
+    are tokenized again."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    place = F.struct("piece", "sequence_id", "offset")
+    places = (pack(token_pieces(docs, tokenizer_file, capacity), capacity)
+              .groupBy("doc_id").agg(F.sort_array(F.collect_list(place)).alias("places")))
+    placed = docs.join(places.hint("shuffle_hash"), "doc_id").select(
+        "doc_id", "text", F.col("places.sequence_id"), F.col("places.offset"),
+        *[F.array_repeat(name, F.size("places")).alias(name) for name in others])
+    return token_pieces(placed, tokenizer_file, capacity, keep_ids=True,
+                        piece_columns=("sequence_id", "offset", *others))
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, so that a
     training run wastes as little of each sequence as it can."""

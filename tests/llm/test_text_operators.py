@@ -313,3 +313,32 @@ def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
     assert sorted(r.row_id for r in left.collect()) == [0, 1, 4, 5]
     left = corpus_pipeline.without_benchmark(spark, left, str(tmp_path))
     assert {r.row_id: (r.doc_id, r.text) for r in left.collect()} == {0: rows[0], 1: rows[1], 4: rows[4]}
+
+
+def test_pipeline_returns_the_tokens_of_each_text_once(spark, tmp_path):
+    """Null and repeated ``doc_id`` s included."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(6)
+    kept = [(None, _sentence(rng, 40)), (None, _sentence(rng, 3000)), (1, _sentence(rng, 40)),
+            (1, _sentence(rng, 50)), (2**60 + 1, _sentence(rng, 30))]
+    leak, copied = _sentence(rng, 20), _sentence(rng, 40).split()
+    # near copies: several words changed, so that their lines aren't taken for the same
+    near = copied[:1] + ["other"] + copied[2:-2] + ["words"] + copied[-1:]
+    documents = [*kept, kept[2], kept[0], (None, leak), (1, leak + " more"),
+                 (3, " ".join(copied)), (3, " ".join(near))]
+    tables = {"documents": (documents, "doc_id long, text string"),
+              "labels": ([(1, 0), (1, 0)], "doc_id long, toxic int"),
+              "benchmark": ([(1, leak)], "item_id long, text string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found, lengths = {}, Counter()
+    for r in sorted(got, key=lambda r: (r.row_id, r.piece)):
+        found.setdefault((r.row_id, r.doc_id), []).extend(r.ids)
+        lengths[r.sequence_id] += r.length
+    assert [(doc_id, ids) for (_, doc_id), ids in found.items()] == [
+        (doc_id, plain.encode(text, add_special_tokens=False).ids + [0])
+        for doc_id, text in [*kept, (3, " ".join(copied))]]
+    assert max(lengths.values()) <= 2048
