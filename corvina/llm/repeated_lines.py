@@ -21,7 +21,7 @@ from corvina.llm.bloom import bloom_filter
 from corvina.llm.staging import staged
 from corvina.sources.tables import read_table
 
-#: Shorter lines must be equal: one word makes too much of a difference.
+#: Shorter lines only go if equal: one word makes too much of a difference.
 LEAST_WORDS = 10
 FILTER_WORDS = 1 << 20
 
@@ -41,7 +41,7 @@ def _halves(words: Column) -> Column:
                 F.xxhash64(-half, F.slice(words, n - half + 1, half))]
 
     hashes = F.array(*both((n / 2).cast("int")), *both(((n - 1) / 2).cast("int")))
-    return F.when(n >= LEAST_WORDS, F.array_distinct(hashes))
+    return F.when(n >= LEAST_WORDS - 1, F.array_distinct(hashes))
 
 
 def _xor(values: Column) -> Column:
@@ -66,14 +66,16 @@ def _changed_lines(lines: DataFrame) -> DataFrame:
                   F.transform(words, lambda w: F.xxhash64(w)).alias("plain"))
               .select("at", "n", "placed", "plain", _xor(F.col("placed")).alias("all_placed"),
                       _xor(F.col("plain")).alias("all_plain")))
+    # a line one word short of the limit only serves as the earlier, shorter one
+    long = hashed.where(F.col("n") >= LEAST_WORDS)
     # one word replaced: the same place deleted on both sides
-    replaced = hashed.select("at", F.explode(F.transform("placed", lambda h, i: F.xxhash64(
+    replaced = long.select("at", F.explode(F.transform("placed", lambda h, i: F.xxhash64(
         F.col("n"), i, F.col("all_placed").bitwiseXOR(h)))).alias("variant"))
     firsts = (replaced.groupBy("variant").agg(F.min("at").alias("first"), F.max("at").alias("last"))
               .where("first < last").select("variant", "first"))
     pairs = replaced.join(firsts, "variant").where("first < at").select("first", "at")
     # one word added: deleted on one side only
-    added = hashed.select(F.col("at").alias("longer"), F.explode(F.transform(
+    added = long.select(F.col("at").alias("longer"), F.explode(F.transform(
         "plain", lambda h: F.xxhash64(F.col("n") - 1, F.col("all_plain").bitwiseXOR(h)))
     ).alias("variant"))
     whole = hashed.select(F.col("at").alias("shorter"), F.xxhash64("n", "all_plain").alias("variant"))
@@ -83,6 +85,7 @@ def _changed_lines(lines: DataFrame) -> DataFrame:
     first = texts.select(F.col("at").alias("first"), words.alias("a"))
     later = texts.select("at", words.alias("b"))
     return (pairs.join(first, "first").join(later, "at")
+            .where(F.size("b") >= LEAST_WORDS)
             .where(one_word_apart(F.col("a"), F.col("b"))).select("at").distinct())
 
 

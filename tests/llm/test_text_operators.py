@@ -94,6 +94,13 @@ def test_lines_go_if_an_earlier_one_is_a_word_away(spark):
     assert repeated_lines.drop_repeated_lines(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_a_line_of_ten_words_goes_after_one_of_nine(spark):
+    nine = "one two three four five six seven eight nine"
+    texts = [nine, f"{nine} ten", nine.replace("two", "2"), "a b c d e f g h i j", "a b c d e f g h i"]
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert [got[i] for i in range(5)] == [texts[0], "", *texts[2:]]
+
+
 def test_masks_see_every_passage_with_a_fifth_changed():
     for length, changed in ((12, 2), (15, 3)):
         for places in combinations(range(length), changed):
