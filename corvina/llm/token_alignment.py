@@ -21,7 +21,11 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,9 @@ from corvina.sources.tables import read_table
 
 #: Links gathered by a task before it writes its runs.
 RUN_LINKS = 1 << 22
+#: Words remembered per Python worker.
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 256
 #: Radix partitions: the low digits of the second tokenizer's ids.
 PARTITIONS = 32
 #: Runs merged by one task.
@@ -104,49 +111,67 @@ class PieceTokens:
         return self.pieces.encode(texts, num_threads=1)
 
 
+class Alignment(NamedTuple):
+    """Numbers of tokens, the linked pairs as 64-bit integers, and the groups as text:
+    ids of the first tokenizer, ``|``, those of the second."""
+
+    n_a: int
+    n_b: int
+    links: bytes
+    groups: str
+
+
 class Aligner:
-    """Aligns the two tokenizers on one text after another."""
+    """Aligns the two tokenizers on some texts after others.
+
+    Neither has tokens that go on after a blank, so a text is the sum of its words,
+    which are remembered: None for a word that isn't kept byte by byte."""
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
         self.a, self.b = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
-        self.lengths = [np.array([len(x) for x in side.bytes]) for side in (self.a, self.b)]
-        # text of every id as it stands within and at the end of its group
-        names = [[f"{i}{sign}" for i in range(len(side.bytes)) for sign in signs]
-                 for side, signs in ((self.a, ",|"), (self.b, ",;"))]
-        self.names = np.array(names[0] + names[1], object)
-        self.names_b = len(names[0])
-
-    def texts(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Ids on either side, and for either the place after each linked token.
-        Texts that are null, empty or not kept byte by byte have no ids."""
-        texts = [text or "" for text in texts]
-        none = np.zeros(0, np.int64)
-        for text, b in zip(texts, self.b.encode(texts)):
-            whole = f" {text}"
-            a = self.a.encode(whole) if text else []
-            wanted = whole.encode()
-            if not text or b"".join(map(self.a.bytes.__getitem__, a)) != wanted or b"".join(
-                    map(self.b.bytes.__getitem__, b)) != wanted:
-                yield none, none, none, none
-                continue
-            a, b = np.array(a), np.array(b)
-            ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-            at = np.searchsorted(ends_b, ends_a)
-            linked = np.flatnonzero(ends_b[at] == ends_a)
-            yield a, b, linked + 1, at[linked] + 1
-
-    def groups(self, a: np.ndarray, b: np.ndarray, after_a: np.ndarray, after_b: np.ndarray) -> str:
-        """The groups as text: ids of the first tokenizer, ``|``, those of the second."""
-        if not len(a):
-            return ""
-        last_a, last_b = np.zeros(len(a), int), np.zeros(len(b), int)
-        last_a[after_a - 1] = last_b[after_b - 1] = 1
-        # a group's tokens of the second tokenizer follow those of the first
-        place_a = np.arange(len(a)) + np.repeat(np.append(0, after_b[:-1]), np.diff(after_a, prepend=0))
-        place_b = np.arange(len(b)) + np.repeat(after_a, np.diff(after_b, prepend=0))
-        found = np.empty(len(a) + len(b), int)
-        found[place_a], found[place_b] = 2 * a + last_a, self.names_b + 2 * b + last_b
-        return "".join(self.names[found].tolist())[:-1]
+        self.words: dict[str, Alignment | None] = {}
+        #: A linked pair is its second id times this, plus its first id.
+        self.first_size = len(self.a.bytes)
+
+    def aligned(self, text: str, b: list[int]) -> Alignment | None:
+        """Alignment of a text whose ids in the second tokenizer are ``b``."""
+        a = self.a.encode(f" {text}")
+        parts_a, parts_b = [self.a.bytes[i] for i in a], [self.b.bytes[i] for i in b]
+        if not b"".join(parts_a) == b"".join(parts_b) == f" {text}".encode():
+            return None
+        names_a, names_b = [str(i) for i in a], [str(i) for i in b]
+        ends_b = {end: j for j, end in enumerate(accumulate(map(len, parts_b)), 1)}
+        links, groups = [], []
+        begin_a = begin_b = 0
+        for i, end in enumerate(accumulate(map(len, parts_a)), 1):
+            if end in ends_b:
+                j = ends_b[end]
+                links.append(b[j - 1] * self.first_size + a[i - 1])
+                groups.append(",".join(names_a[begin_a:i]) + "|" + ",".join(names_b[begin_b:j]))
+                begin_a, begin_b = i, j
+        return Alignment(len(a), len(b), array("q", links).tobytes(), ";".join(groups))
+
+    def texts(self, texts: list[str | None]) -> Iterator[Alignment]:
+        """Texts that are null, empty or not kept byte by byte have no tokens."""
+        split = [text.split(" ") if text else [] for text in texts]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = list({word for words in split for word in words} - self.words.keys())
+        for word, b in zip(new, self.b.encode(new)):
+            self.words[word] = self.aligned(word, b)
+        for text, words in zip(texts, split):
+            # several blanks in a row may be one token
+            found = [None] if "" in words else list(map(self.words.__getitem__, words))
+            if not text:
+                yield NOTHING
+            elif None in found:
+                yield self.aligned(text, self.b.encode([text])[0]) or NOTHING
+            else:
+                n_a, n_b, links, groups = zip(*found)
+                yield Alignment(sum(n_a), sum(n_b), b"".join(links), ";".join(groups))
+
+
+NOTHING = Alignment(0, 0, b"", "")
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -188,8 +213,6 @@ RUN_SCHEMA = ("run long, item int, doc_id long, n_a long, n_b long, n_groups lon
 def _aligned(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: str, partitions: int,
              run_links: int, keep_groups: bool) -> DataFrame:
     """One row per document, and the runs of its pairs; ``part`` is null for documents."""
-    from hashlib import sha256
-
     context = docs.sparkSession.sparkContext
     with open(byte_tokenizer_file, encoding="utf-8") as a, open(piece_model_file, "rb") as b:
         files = context.broadcast((a.read(), b.read()))
@@ -204,29 +227,26 @@ def _aligned(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: str, p
 
     def read(batches):
         aligner = Aligner(*files.value)
-        first_size = len(aligner.a.bytes)
         run, item, held, links = TaskContext.get().partitionId() << 32, 0, 0, []
 
         def runs():
-            flat = np.concatenate(links) if links else np.zeros(0, np.int64)
-            items = np.repeat(np.arange(len(links)), [len(x) for x in links])
-            for part, pairs, places in sorted_runs(flat, items, first_size, partitions):
+            items = np.repeat(np.arange(len(links)), [len(x) // 8 for x in links])
+            for part, pairs, places in sorted_runs(np.frombuffer(b"".join(links), np.int64), items,
+                                                   aligner.first_size, partitions):
                 yield rows([{"run": run, "part": part, "pairs": pairs, "places": places}])
 
         for batch in batches:
             found = []
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
-                for doc_id, (a, b, after_a, after_b) in zip(
-                        part.column(0).to_pylist(), aligner.texts(part.column(1).to_pylist())):
-                    groups = aligner.groups(a, b, after_a, after_b)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                for doc_id, own in zip(part.column(0).to_pylist(), aligner.texts(part.column(1).to_pylist())):
+                    n = len(own.links) // 8
                     found.append({
-                        "run": run, "item": item, "doc_id": doc_id, "n_a": len(a), "n_b": len(b),
-                        "n_groups": len(after_a), "n_links": len(after_a),
-                        "groups": groups if keep_groups else None,
-                        "groups_sha256": sha256(groups.encode()).hexdigest() if groups else ""})
-                    links.append(b[after_b - 1] * first_size + a[after_a - 1])
-                    item, held = item + 1, held + len(after_a)
+                        "run": run, "item": item, "doc_id": doc_id, "n_a": own.n_a, "n_b": own.n_b,
+                        "n_groups": n, "n_links": n, "groups": own.groups if keep_groups else None,
+                        "groups_sha256": sha256(own.groups.encode()).hexdigest() if own.groups else ""})
+                    links.append(own.links)
+                    item, held = item + 1, held + n
                     if held >= run_links:
                         yield from runs()
                         run, item, held, links = run + 1, 0, 0, []
