@@ -97,3 +97,16 @@ def decimal_comma_to_double(text: Column) -> Column:
     t = F.trim(text)
     return F.when(t.rlike(DECIMAL_COMMA_PATTERN),
                   F.regexp_replace(t, ",", ".").cast("double"))
+
+
+def plain_number(value: Column) -> Column:
+    """Text of a number with all its digits and no exponent: 12345678.0 for
+    1.2345678E7, 0.000075 for 7.5E-5."""
+    text = value.cast("string")
+    part = [F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    sign, digits, power = part[0], F.concat(part[1], F.regexp_replace(part[2], "0+$", "")), part[3].cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).when(power > 0, large).otherwise(small)

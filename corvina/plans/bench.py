@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvina.functions.columns import in_grid, is_completed, is_failed, utc_day
+from corvina.functions.columns import config_price, in_grid, is_completed, is_failed, utc_day
 from corvina.plans.advisor import config_grid, long_form
 from corvina.session import job_dir
-from corvina.sources.results_sheet import parse_sheet
+from corvina.sources.results_sheet import (
+    COST_COLUMNS, TIME_COLUMNS, parse_sheet, read_sheet_file, write_sheet_file)
 from corvina.sources.tables import read_table
 
 QUERIES = ("q64-v2.4", "q70-v2.4", "q82-v2.4")
@@ -69,6 +70,17 @@ def bench_results_from_runs(spark: SparkSession, base: str,
     return spark.read.parquet(path)
 
 
+def bench_sheet_publish(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Turn the benchmark runs into the semicolon file that the advisor loads, with the
+    cost of every time, and return the file as read back."""
+    sheet = sheet_from_runs(read_table(spark, base, "bench_runs"))
+    price = config_price(F.col("inst"), F.col("core"), F.col("ram"))
+    costs = {cost: F.col(time) * price for time, cost in zip(TIME_COLUMNS, COST_COLUMNS)}
+    path = out_path or job_dir(spark, "bench_sheet_file", base)
+    write_sheet_file(sheet.withColumns(costs), path)
+    return read_sheet_file(spark, path)
+
+
 def run_stats(runs: DataFrame) -> DataFrame:
     ok = is_completed(F.col("status"))
     dur = F.when(ok, F.col("duration_s"))
@@ -169,6 +181,14 @@ s AS (SELECT inst, core, ram,
 SELECT inst, core, ram, time_q64, time_q70, time_q82,
        (time_q64 + time_q70 + time_q82) / 3 AS time_avg, runs FROM s"""
 
+# Reference SQL: the published results sheet.
+BENCH_SHEET_PUBLISH_SQL = f"""WITH s AS ({BENCH_RESULTS_FROM_RUNS_SQL}),
+p AS (SELECT *, inst * core * CAST('1.461777E-5' AS DOUBLE)
+                + ram * CAST('0.160513888888E-5' AS DOUBLE) AS price FROM s)
+SELECT inst, core, ram, time_q64, time_q70, time_q82, time_avg, time_q64 * price AS cost_q64,
+       time_q70 * price AS cost_q70, time_q82 * price AS cost_q82, time_avg * price AS cost_avg
+FROM p"""
+
 # Reference SQL: run statistics.
 BENCH_RUN_STATS_SQL = f"""WITH {_RUNS}
 SELECT inst, core, ram, query, scale_gb, count(*) AS runs,

@@ -19,7 +19,7 @@ from corvina.operators.indexing import (
 from corvina.session import job_dir
 from corvina.sources.census_files import (
     CATEGORICAL, FIELD_NAMES, INDEX_COLUMNS, INDEXED_SCHEMA, NUMERIC, STRING_FIELDS,
-    read_indexed, read_raw)
+    read_indexed, read_raw, write_indexed)
 from corvina.sources.tables import read_table
 
 # The one country value dropped by the keep rule, exactly as stored (with its
@@ -391,98 +391,55 @@ def census_preprocess(spark: SparkSession, base: str, out_path: str | None = Non
     return spark.read.parquet(f"{root}/indexed").select(*INDEXED_COLUMNS)
 
 
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
-
-def plain_number(value: F.Column) -> F.Column:
-    """Text of a number without an exponent: 12345678.0, not 1.2345678E7."""
-    text = value.cast("string")
-    plain = F.regexp_replace(value.cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(text.contains("E"), plain).otherwise(text)
-
-
-def _csv_text(c: str, dtype: str) -> F.Column:
-    """A field as it stands in the file: strings without blanks at either end,
-    in quotes when they hold a comma or a quote (which is doubled); numbers in
-    plain decimal form; null and empty as nothing."""
-    if dtype == "string":
-        v = F.regexp_replace(F.col(c), _EDGE_BLANKS, "")
-        v = F.when(v.rlike('[,"\\r\\n]'),
-                   F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))).otherwise(v)
-    else:
-        v = plain_number(F.col(c))
-    return F.coalesce(v, F.lit(""))
-
-
-def csv_lines(indexed: DataFrame) -> DataFrame:
-    """(split, line_no, line) for every indexed row, as the files hold it."""
-    types = dict(indexed.dtypes)
-    fields = [_csv_text(f.name, types[f.name]) for f in INDEXED_SCHEMA.fields]
-    return indexed.select("split", "line_no", F.concat_ws(",", *fields).alias("line"))
-
-
-def with_line_numbers(read: DataFrame, written: DataFrame, key: str) -> DataFrame:
-    """``read`` rows with the ``line_no`` of the ``written`` row of equal split
-    and ``key``. Equal rows are interchangeable: the first of them read gets the
-    smallest number. A row that nobody wrote has none."""
-    among = Window.partitionBy("split", key)
-    numbered = written.select("split", key, "line_no", F.row_number().over(
-        among.orderBy("line_no")).alias("nth"))
-    found = read.withColumn("nth", F.row_number().over(among.orderBy(F.lit(0))))
-    return found.join(numbered, ["split", key, "nth"], "left").drop("nth")
-
-
-def write_splits_csv(indexed: DataFrame, root: str, header: bool) -> None:
-    """One folder per split (``split=<name>``), replaced on rerun."""
-    numbers = {f.name for f in INDEXED_SCHEMA.fields if f.name not in STRING_FIELDS}
-    (indexed.select(*[plain_number(F.col(f.name)).alias(f.name) if f.name in numbers
-                      else F.col(f.name) for f in INDEXED_SCHEMA.fields], "split")
-     .write.mode("overwrite").partitionBy("split")
-     .option("header", header).option("emptyValue", "").option("nullValue", "")
-     .option("escape", '"').csv(root))
+def written_splits(spark: SparkSession, root: str, header: bool, typed: bool) -> DataFrame:
+    """The records of the comma files that ``write_indexed`` wrote to ``root``."""
+    return reduce(DataFrame.unionByName, [
+        read_indexed(spark, f"{root}/split={split}", header, typed).withColumn("split", F.lit(split))
+        for split in SPLITS])
 
 
 def census_csv_export(spark: SparkSession, base: str, header: bool = True,
                       out_path: str | None = None) -> DataFrame:
-    """Write the indexed splits as comma files and return the lines that the
-    files hold, each with its record number."""
-    indexed = preprocess_rows(spark, base)
+    """Write the indexed splits as comma files and return the records that the files
+    hold, each as its fields joined by commas."""
     root = out_path or job_dir(spark, "census_csv_export", base)
-    write_splits_csv(indexed, root, header)
-    text = spark.read.text(root).select("split", F.col("value").alias("line"))
-    if header:
-        text = text.where(F.col("line") != ",".join(f.name for f in INDEXED_SCHEMA.fields))
-    return with_line_numbers(text, csv_lines(indexed), "line").select("split", "line_no", "line")
-
-
-def round_trip(indexed: DataFrame) -> DataFrame:
-    """What a headed comma file gives back: strings without blanks at either
-    end, blank strings as null, indexes as float."""
-    cols = []
-    for f in INDEXED_SCHEMA.fields:
-        if f.name in STRING_FIELDS:
-            v = F.regexp_replace(F.col(f.name), _EDGE_BLANKS, "")
-            cols.append(F.when(v != F.lit(""), v).alias(f.name))
-        else:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return indexed.select("split", "line_no", *cols)
+    write_indexed(preprocess_rows(spark, base), root, header)
+    fields = [F.coalesce(f.name, F.lit("")) for f in INDEXED_SCHEMA.fields]
+    return written_splits(spark, root, header, typed=False).select(
+        "split", F.concat_ws(",", *fields).alias("line"))
 
 
 def census_indexed_read(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
-    """Write the indexed splits as headed comma files, read them back by
-    position with the 23-field schema, and return the rows job two receives,
-    each with its record number."""
-    indexed = preprocess_rows(spark, base)
+    """Write the indexed splits as headed comma files, read them back by position with
+    the 23-field schema, and return the rows job two receives."""
     root = out_path or job_dir(spark, "census_indexed_csv", base)
-    write_splits_csv(indexed, root, header=True)
-    back = reduce(DataFrame.unionByName, [
-        read_indexed(spark, f"{root}/split={split}").withColumn("split", F.lit(split))
-        for split in SPLITS])
-    fields = [f.name for f in INDEXED_SCHEMA.fields]
-    record = F.to_json(F.struct(*fields)).alias("record")
-    return with_line_numbers(back.select("*", record),
-                             round_trip(indexed).select("split", "line_no", record),
-                             "record").select("split", "line_no", *fields)
+    write_indexed(preprocess_rows(spark, base), root, header=True)
+    return written_splits(spark, root, header=True, typed=True).select(
+        "split", *[f.name for f in INDEXED_SCHEMA.fields])
+
+
+def load_census_files(spark: SparkSession, files: dict[str, str], out_path: str) -> DataFrame:
+    """Load raw comma files into typed tables and return their rows.
+
+    ``files`` names a file or folder for each split. A line of which no field can be
+    read is kept as it stands, under ``<out_path>/readable=false``; all others go to
+    ``<out_path>/readable=true/split=<name>``. Both are replaced on rerun. A blank line
+    isn't a record."""
+    readable = ~all_null()
+    rows = reduce(DataFrame.unionByName, [
+        read_raw(spark, path, "line").withColumn("split", F.lit(split)) for split, path in files.items()])
+    # a line of empty fields parses and has no text of its own
+    line = F.when(~readable, F.coalesce("line", F.lit("," * (len(FIELD_NAMES) - 1))))
+    loaded = rows.select(*FIELD_NAMES, line.alias("line"), readable.alias("readable"), "split")
+    loaded.write.mode("overwrite").partitionBy("readable", "split").parquet(out_path)
+    return (spark.read.schema(loaded.schema).parquet(out_path).where("readable")
+            .select("split", *FIELD_NAMES))
+
+
+def unreadable_lines(spark: SparkSession, out_path: str) -> DataFrame:
+    """``split`` and ``line`` of what ``load_census_files`` couldn't read."""
+    schema = "line string, readable boolean, split string"
+    return spark.read.schema(schema).parquet(out_path).where("not readable").select("split", "line")
 
 
 # --------------------------------------------------------------------------
@@ -667,21 +624,18 @@ CENSUS_PREPROCESS_SQL = f"WITH {_PREPROCESS_CTES} SELECT * FROM pre"
 
 def _csv_field_sql(c: str) -> str:
     if c in STRING_FIELDS:
-        v = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-        return (f"coalesce(CASE WHEN regexp_matches({v}, '[,\"]') "
-                f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END, '')")
+        return f"coalesce(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
     return f"coalesce(CAST({c} AS VARCHAR), '')"
 
 
-# Reference SQL: lines of the indexed comma files.
+# Reference SQL: records of the indexed comma files.
 CENSUS_CSV_EXPORT_SQL = f"""WITH {_PREPROCESS_CTES}
-SELECT split, line_no,
-       {" || ',' || ".join(_csv_field_sql(f.name) for f in INDEXED_SCHEMA.fields)} AS line
+SELECT split, {" || ',' || ".join(_csv_field_sql(f.name) for f in INDEXED_SCHEMA.fields)} AS line
 FROM pre"""
 
 # Reference SQL: the indexed splits as read back from headed comma files.
 CENSUS_INDEXED_READ_SQL = f"""WITH {_PREPROCESS_CTES}
-SELECT split, line_no, {", ".join(
+SELECT split, {", ".join(
     f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '') AS {c}" if c in STRING_FIELDS
     else c for c in FIELD_NAMES)},
        {", ".join(f"CAST({c} AS FLOAT) AS {c}" for c in INDEX_COLUMNS)}

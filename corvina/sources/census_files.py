@@ -3,14 +3,19 @@ headerless files, the 23-field schema of the indexed files (raw fields then
 eight category indexes), and their readers and writers.
 
 Fields bind by position: a header line, when present, is skipped, not
-matched. Unparseable fields read as null (permissive mode), so a malformed
-line becomes a row of nulls that the keep rule later drops."""
+matched. A field that doesn't parse reads as null and leaves the others as they
+are. Values may be quoted, with quotes in them doubled, and then hold commas and
+line breaks; for that a file is read by one task, so large deliveries should come
+in several files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corvina.functions.columns import plain_number
+
 # The 15 raw fields in file order, snake_case names, with their types.
 RAW_FIELDS = (
     ("age", T.IntegerType()),
@@ -41,29 +46,40 @@ INDEXED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields)
                               + [T.StructField(c, T.FloatType(), True) for c in INDEX_COLUMNS])
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+_QUOTED = {"quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
+_BLANKS_KEPT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+
+def read_raw(spark: SparkSession, path: str, line_column: str | None = None) -> DataFrame:
     """Headerless comma files with the fixed 15-field schema. Leading blanks
-    of string fields are kept, as they are part of the stored values."""
-    return (spark.read.schema(RAW_SCHEMA)
-            .option("header", False).option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    of string fields are kept, as they are part of the stored values.
+
+    ``line_column`` adds the text of lines that have other than 15 fields or a field
+    that doesn't parse, null for the rest."""
+    reader = spark.read.schema(RAW_SCHEMA).options(header=False, **_QUOTED, **_BLANKS_KEPT)
+    if line_column:
+        fields = [*RAW_SCHEMA.fields, T.StructField(line_column, T.StringType())]
+        reader = reader.schema(T.StructType(fields)).option("columnNameOfCorruptRecord", line_column)
+    return reader.csv(path)
 
 
 def write_indexed(df: DataFrame, path: str, header: bool) -> None:
-    """Write the 23 indexed fields as comma files, replacing earlier output.
-    Spark's writer trims blanks at both ends of strings; nulls and empty
-    strings are written as empty fields."""
-    (df.select(*[f.name for f in INDEXED_SCHEMA.fields])
-     .write.mode("overwrite")
-     .option("header", header).option("emptyValue", "").option("nullValue", "")
-     .csv(path))
+    """Write the 23 indexed fields as comma files in a folder per ``split``, replacing
+    earlier output. Strings lose blanks at both ends, nulls and empty strings are
+    empty fields, numbers are plain decimals."""
+    text = [F.regexp_replace(f.name, _EDGE_BLANKS, "") if f.name in STRING_FIELDS
+            else plain_number(F.col(f.name)) for f in INDEXED_SCHEMA.fields]
+    (df.select(*[column.alias(f.name) for column, f in zip(text, INDEXED_SCHEMA.fields)], "split")
+     .write.mode("overwrite").partitionBy("split")
+     .options(header=header, emptyValue="", nullValue="", escape='"').csv(path))
 
 
-def read_indexed(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_indexed(spark: SparkSession, path: str, header: bool = True, typed: bool = True) -> DataFrame:
     """Read indexed comma files binding fields by position to the 23-field
-    schema (indexes as float); an empty field reads as null."""
-    return (spark.read.schema(INDEXED_SCHEMA)
-            .option("header", header).option("enforceSchema", True).option("escape", '"')
-            .option("mode", "PERMISSIVE")
+    schema (indexes as float); an empty field reads as null. ``typed=False`` leaves
+    every field as the text that the file holds."""
+    schema = INDEXED_SCHEMA if typed else T.StructType(
+        [T.StructField(f.name, T.StringType()) for f in INDEXED_SCHEMA.fields])
+    return (spark.read.schema(schema).options(header=header, enforceSchema=True, **_QUOTED, **_BLANKS_KEPT)
             .csv(path))

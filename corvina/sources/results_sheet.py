@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corvina.functions.columns import decimal_comma_to_double
+from corvina.functions.columns import decimal_comma_to_double, plain_number
 
 CONFIG_COLUMNS = ("inst", "core", "ram")
 TIME_COLUMNS = ("time_q64", "time_q70", "time_q82", "time_avg")
@@ -33,16 +33,16 @@ FILE_SCHEMA = T.StructType(
 def parse_sheet(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Type the eight number columns as doubles; every line is kept.
 
-    With ``strict`` a text that is not a decimal-comma number raises at run
-    time (``raise_error`` inside the projection, no extra pass)."""
+    A missing number stays null. With ``strict`` a text that is not a decimal-comma
+    number raises at run time (``raise_error`` inside the projection, no extra pass)."""
     cols = [F.col(c).cast("int").alias(c) for c in CONFIG_COLUMNS]
     for c in NUMBER_COLUMNS:
         parsed = decimal_comma_to_double(F.col(c))
         if strict:
             parsed = F.when(
-                parsed.isNull(),
+                parsed.isNull() & F.col(c).isNotNull(),
                 F.raise_error(F.concat(F.lit(f"results sheet: {c} is not a decimal-comma number: "),
-                                       F.coalesce(F.col(c).cast("string"), F.lit("null"))))
+                                       F.col(c).cast("string")))
             ).otherwise(parsed)
         cols.append(parsed.cast("double").alias(c))
     return raw.select(*cols)
@@ -59,9 +59,11 @@ def read_sheet_file(spark: SparkSession, path: str, strict: bool = True) -> Data
 
 
 def write_sheet_file(sheet: DataFrame, path: str) -> None:
-    """Write a typed sheet back as the semicolon, decimal-comma file."""
-    cols = [F.col(c).cast("string").alias(h) for c, h in zip(CONFIG_COLUMNS, FILE_HEADER[:3])]
-    cols += [F.regexp_replace(F.col(c).cast("string"), r"\.", ",").alias(h)
-             for c, h in zip(NUMBER_COLUMNS, FILE_HEADER[3:])]
+    """Write a typed sheet as one semicolon file under ``path``, replacing an earlier
+    one. Numbers keep all their digits, without an exponent; null is an empty field."""
+    cols = [F.col(c).cast("string").alias(h) for c, h in zip(CONFIG_COLUMNS, FILE_HEADER)]
+    cols += [F.translate(plain_number(F.col(c)), ".", ",").alias(h)
+             for c, h in zip(NUMBER_COLUMNS, FILE_HEADER[len(CONFIG_COLUMNS):])]
+    # one row per configuration, so one task can write them all
     (sheet.select(*cols).coalesce(1).write.mode("overwrite")
      .option("header", True).option("sep", ";").csv(path))

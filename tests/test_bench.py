@@ -1,11 +1,15 @@
+import re
+
 import pytest
 
 from corvina.plans import bench
+from corvina.sources.results_sheet import FILE_HEADER
 from conftest import assert_same_rows, duck
 
 CASES = [
     (bench.bench_runs_dedup, bench.BENCH_RUNS_DEDUP_SQL),
     (bench.bench_results_from_runs, bench.BENCH_RESULTS_FROM_RUNS_SQL),
+    (bench.bench_sheet_publish, bench.BENCH_SHEET_PUBLISH_SQL),
     (bench.bench_run_stats, bench.BENCH_RUN_STATS_SQL),
     (bench.bench_failure_counts, bench.BENCH_FAILURE_COUNTS_SQL),
     (bench.config_grid_coverage, bench.CONFIG_GRID_COVERAGE_SQL),
@@ -21,6 +25,16 @@ def test_bench_queries_match_sql(spark, request, base_name, query, sql):
     assert_same_rows(query(spark, base), duck(base, sql))
 
 
+def test_published_sheet_is_one_plain_file(spark, odd, tmp_path):
+    path = tmp_path / "sheet"
+    first = bench.bench_sheet_publish(spark, odd, str(path)).collect()
+    assert sorted(first) == sorted(bench.bench_sheet_publish(spark, odd, str(path)).collect())
+    files = list(path.glob("part-*"))
+    lines = files[0].read_text().splitlines()
+    assert len(files) == 1 and lines[0] == ";".join(FILE_HEADER) and len(lines) == len(first) + 1
+    assert all(re.fullmatch(r"\d*(,\d+)?", value) for line in lines[1:] for value in line.split(";"))
+
+
 def test_dedup_is_idempotent(spark, odd):
     runs = spark.read.parquet(f"{odd}/bench_runs.parquet")
     once = bench.distinct_runs(runs)

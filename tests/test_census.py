@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from corvina.plans import census
@@ -88,13 +89,42 @@ def test_comma_files_keep_quotes_commas_and_large_numbers(spark, odd, tmp_path):
     base = _census_rows(spark, odd, tmp_path)
     rows = census.preprocess_rows(spark, base)
     lines = census.census_csv_export(spark, base, out_path=str(tmp_path / "csv"))
-    assert lines.count() == rows.count() and lines.where("line_no IS NULL").isEmpty()
-    assert not lines.where(F.col("line").contains('"Own ""shop"", small"')).isEmpty()
-    assert not lines.where(F.col("line").contains("12345678.0")).isEmpty()
-    assert lines.where(F.col("line").rlike("[0-9]E[0-9]")).isEmpty()
+    assert_same_rows(lines, duck(base, census.CENSUS_CSV_EXPORT_SQL))
+    assert not lines.where(F.col("line").contains(',Own "shop", small,12345678.0,')).isEmpty()
     back = census.census_indexed_read(spark, base, out_path=str(tmp_path / "csv2"))
-    wanted = census.round_trip(rows)
-    assert spark_rows(back.select(wanted.columns)) == spark_rows(wanted)
+    assert_same_rows(back, duck(base, census.CENSUS_INDEXED_READ_SQL))
+    assert lines.count() == back.count() == rows.count()
+
+
+# Records made up for the test: commas, quotes and line breaks inside values, short and
+# long lines, fields that don't parse, and lines without any field.
+FILE_LINES = {
+    '39, State-gov,77516.0,"a, b",13, Never,"say ""hi""","two\nlines", White, Male,2174,0,40, Avaloria, <=50K':
+        (39, " State-gov", 77516.0, "a, b", 13.0, " Never", 'say "hi"', "two\nlines", " White", " Male", 2174.0,
+         0.0, 40.0, " Avaloria", " <=50K"),
+    "x, Private,1e3,,y": (None, " Private", 1000.0, *[None] * 12),
+    "40" + ",b" * 20: (40, "b", None, "b", None, "b", "b", "b", "b", "b", None, None, None, "b", "b"),
+    "|no record": None, '"unfit, ""too"""': None, "," * 14: None}
+
+
+@pytest.mark.parametrize("per_file", [1, 2, 12])
+def test_files_load_every_line_once(spark, tmp_path, per_file):
+    lines = list(FILE_LINES) * 2
+    (tmp_path / "raw").mkdir()
+    for i in range(0, len(lines), per_file):
+        (tmp_path / "raw" / f"{i}.csv").write_text("\n".join(lines[i:i + per_file]) + "\n")
+    files = {split: str(tmp_path / "raw") for split in census.SPLITS}
+    for _ in range(2):
+        got = census.load_census_files(spark, files, str(tmp_path / "out"))
+    wanted = [(split, *row) for row in FILE_LINES.values() if row for split in census.SPLITS] * 2
+    assert sorted(map(str, got.collect())) == sorted(str(got.schema and _row(got, r)) for r in wanted)
+    aside = census.unreadable_lines(spark, str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, aside)) == sorted(
+        (split, line) for line, row in FILE_LINES.items() if not row for split in census.SPLITS * 2)
+
+
+def _row(df, values):
+    return Row(**dict(zip(df.columns, values)))
 
 
 def test_preprocess_reads_raw_files(spark, tmp_path):

@@ -1,8 +1,11 @@
+import re
+
 from pyspark.sql import functions as F
 
+from corvina.functions.columns import plain_number
 from corvina.operators.reshape import indicator_columns, unpivot
 from corvina.plans import advisor
-from corvina.sources import census_files
+from corvina.sources import census_files, results_sheet
 from corvina.sources.smoke import range_count
 
 
@@ -64,7 +67,7 @@ def test_indexed_writer_round_trip(spark, tmp_path):
     # Made-up indexed record: blanks around strings, an empty string, a null.
     row = (37, " Private ", 1.5, "", 9.0, " Married", None, "Husband", "White", "Male",
            0.0, 0.0, 40.0, " Avaloria", " >50K", 0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)
-    df = spark.createDataFrame([row], census_files.INDEXED_SCHEMA)
+    df = spark.createDataFrame([row], census_files.INDEXED_SCHEMA).withColumn("split", F.lit("train"))
     path = str(tmp_path / "out")
     census_files.write_indexed(df, path, header=True)
     census_files.write_indexed(df, path, header=True)
@@ -76,6 +79,24 @@ def test_indexed_writer_round_trip(spark, tmp_path):
     assert got.fnlwgt == 1.5 and got.native_country_index == 7.0
 
 
+def test_plain_numbers_read_back_unchanged(spark):
+    values = [0.0, 1.5, -7.5e-5, 1.2345678e7, 1e22, -1.2e8, 123456789.125, 1.7976931348623157e308, 5e-324,
+              0.1 + 0.2, 1e7, 9999999.0, 3.00e-10, 1.0e-3, 0.00099]
+    rows = spark.createDataFrame([(v,) for v in values], "x double")
+    texts = [r.t for r in rows.select(plain_number(F.col("x")).alias("t")).collect()]
+    assert [float(t) for t in texts] == values and all(re.fullmatch(r"-?\d+\.\d+", t) for t in texts)
+    halves = spark.createDataFrame([(16777216.0,), (1.1,)], "x float").select(plain_number(F.col("x")))
+    assert [r[0] for r in halves.collect()] == ["16777216.0", "1.1"]
+
+
+def test_sheet_file_keeps_digits_and_nulls(spark, tmp_path):
+    row = (1, 2, 3, 1234567.890123, None, 8.0e7, 0.1 + 0.2, 7.5123456789012e-5, None, 1e-9, 2.0)
+    sheet = spark.createDataFrame([row], results_sheet.parse_sheet(
+        spark.createDataFrame([], results_sheet.FILE_SCHEMA)).schema)
+    results_sheet.write_sheet_file(sheet, str(tmp_path))
+    assert tuple(results_sheet.read_sheet_file(spark, str(tmp_path)).first()) == row
+
+
 def test_index_lookup_without_broadcast_matches(spark, odd):
     from corvina.operators.indexing import apply_index, frequency_index
     rows = spark.read.parquet(f"{odd}/census_test.parquet").withColumn("split", F.lit("test"))
