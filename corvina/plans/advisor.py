@@ -31,8 +31,9 @@ from corvina.operators.interval_lookup import interval_join, lookup_points
 from corvina.operators.joins import broadcast_if_small
 from corvina.operators.reshape import indicator_columns, unpivot
 from corvina.session import checkpoint_root, job_dir
+from corvina.sources.parts import MAX_ROWS_PER_FILE, compact, read_parts, upsert
 from corvina.sources.results_sheet import NUMBER_COLUMNS, parse_sheet, read_sheet_file
-from corvina.sources.tables import read_if_written, read_table
+from corvina.sources.tables import read_table
 
 # Sheet column holding the runtime of each load.
 TIME_COLUMN_OF_LOAD = {"time_q64": "q64-v2.4", "time_q70": "q70-v2.4",
@@ -121,12 +122,20 @@ def scaled_cost_table(spark: SparkSession, base: str) -> DataFrame:
 # requests
 # --------------------------------------------------------------------------
 
+def compact_requests(spark: SparkSession, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+    """Merge the small files that daily deliveries leave in the requests stored by month at
+    ``path``. Returns each month with its rows and its files before and after."""
+    return compact(spark, path, max_rows).select(
+        F.col("part").cast("date").alias("month"), "rows", "files_before", "files_after")
+
+
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per request_id, with ``columns`` only if some are named. Client retries are identical rows, so removing
-    identical rows leaves one per request: a hash aggregation keyed by the
-    whole row, with copies dropped map-side before the shuffle. (Keeping the
-    first copy per request_id instead would need a sort-based aggregation,
-    as text columns cannot live in a hash aggregation buffer.)"""
+    """One row per request_id, with ``columns`` only if some are named.
+
+    Client retries are identical rows, so removing identical rows leaves one per
+    request: a hash aggregation keyed by the whole row, with copies dropped map-side
+    before the shuffle. (Keeping the first copy per request_id instead would need a
+    sort-based aggregation, as text columns cannot live in a hash aggregation buffer.)"""
     return (requests.select("request_id", *columns) if columns else requests).distinct()
 
 
@@ -234,9 +243,9 @@ def advisor_runtime_for_config(spark: SparkSession, base: str) -> DataFrame:
                       F.col("req_ram").alias("ram"), "dataset_size", "time", "cost")
 
 
-# Layout version of the stored answers table; a change of its columns gets a
-# new folder instead of merging into rows of another shape.
-ANSWERS_LAYOUT = 3
+# The answers table is stored in so many hash buckets by request. Another number, or
+# other columns, need another folder.
+ANSWER_BUCKETS = 64
 
 ANSWER_COLUMNS = ("request_id", "asked_at", "load", "dataset_size", "input_kind",
                   "constraint_value", "inst", "core", "ram", "workers", "cores", "req_ram",
@@ -256,34 +265,27 @@ def answer_requests(requests: DataFrame, priced_sheet: DataFrame) -> DataFrame:
 
 
 def merge_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFrame:
-    """Add ``answers`` to the answers table at ``path`` and return them as
-    written. They replace stored answers of the same requests.
-
-    Every run writes a folder of its own and leaves earlier ones as they are,
-    so a failure never costs an answer. ``current_answers`` reads the latest
-    answer of each request."""
-    stored = read_if_written(spark, path)
-    last = stored.agg(F.max("run")).first()[0] if stored is not None else None
-    own = f"{path}/run={0 if last is None else last + 1}"
-    answers.write.mode("overwrite").parquet(own)
-    return spark.read.parquet(own)
+    """Store ``answers`` in the answers table at ``path``, replacing those of the same
+    requests, and return them. Only the buckets that they fall into are written again."""
+    checkpoint_root(spark)
+    answers = answers.checkpoint()
+    upsert(spark, answers, "request_id", path, ANSWER_BUCKETS)
+    return answers
 
 
 def current_answers(spark: SparkSession, path: str) -> DataFrame:
-    """The latest answer of every request ever answered into ``path``."""
-    latest = (spark.read.parquet(path).groupBy("request_id")
-              .agg(F.max_by(F.struct(*ANSWER_COLUMNS), "run").alias("answer")))
-    return latest.select("answer.*")
+    """The answer of every request ever answered into ``path``."""
+    return read_parts(spark, path).select(*ANSWER_COLUMNS)
 
 
 def advisor_answer_requests(spark: SparkSession, base: str,
                             out_path: str | None = None) -> DataFrame:
-    """The advisor as a batch job: validate the sheet once, answer every
-    distinct request, add the answers to the answers table (keyed by
-    request_id) and return the answers of this run."""
+    """The advisor as a batch job: validate the sheet once, answer every distinct
+    request, store the answers in the answers table (one per request_id, replacing
+    earlier ones) and return the answers of this run."""
     sheet = validated_priced_sheet(spark, base)
     req = distinct_requests(read_table(spark, base, "advisor_requests"))
-    path = out_path or job_dir(spark, f"advisor_answers_v{ANSWERS_LAYOUT}", base)
+    path = out_path or job_dir(spark, "advisor_answers", base)
     return merge_answers(spark, answer_requests(req, sheet), path).select(*ANSWER_COLUMNS)
 
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvina.functions.columns import config_price, in_grid, is_completed, is_failed, utc_day
-from corvina.plans.advisor import config_grid, long_form
+from corvina.functions.columns import (
+    COST_KIND, RUNTIME_KIND, config_price, in_grid, is_completed, is_failed, utc_day)
+from corvina.plans.advisor import (
+    answer_budgets, config_grid, distinct_requests, long_form, lookup_intervals, priced, read_sheet, with_load)
 from corvina.session import job_dir
 from corvina.sources.results_sheet import (
     COST_COLUMNS, TIME_COLUMNS, parse_sheet, read_sheet_file, write_sheet_file)
@@ -81,6 +83,31 @@ def bench_sheet_publish(spark: SparkSession, base: str, out_path: str | None = N
     return read_sheet_file(spark, path)
 
 
+def sheet_change_impact(requests: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each budget request with the configuration that either results sheet answers.
+
+    ``old`` and ``new``: sheets with a time per benchmark query; missing times answer nothing."""
+    config = ("inst", "core", "ram")
+    answers = with_load(requests).where(F.col("input_kind").isin(RUNTIME_KIND, COST_KIND)).drop(*config)
+    for name, sheet in (("old", old), ("new", new)):
+        answers = answer_budgets(answers, lookup_intervals(priced(long_form(sheet)))).withColumnsRenamed(
+            {c: f"{name}_{c}" for c in config})
+    same = F.lit(True)
+    for c in config:
+        same &= F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return answers.select("request_id", "load", "dataset_size", "input_kind", "constraint_value",
+                          *[f"{name}_{c}" for name in ("old", "new") for c in config], (~same).alias("changed"))
+
+
+def advisor_sheet_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Which advisor requests would get another configuration if the hand-typed sheet were
+    replaced by one built from the benchmark runs."""
+    requests = distinct_requests(read_table(spark, base, "advisor_requests"), "load_type",
+                                 "dataset_size", "input_kind", "constraint_value")
+    return sheet_change_impact(requests, read_sheet(spark, base),
+                               bench_results_from_runs(spark, base))
+
+
 def run_stats(runs: DataFrame) -> DataFrame:
     ok = is_completed(F.col("status"))
     dur = F.when(ok, F.col("duration_s"))

@@ -159,12 +159,12 @@ def test_answers_of_this_run_only_and_one_per_request(spark, odd, tmp_path):
 
 
 def test_unreadable_answers_are_an_error(spark, odd, tmp_path):
-    (tmp_path / "answers").mkdir()
-    (tmp_path / "answers" / "part-0.parquet").write_text("not a table")
+    (tmp_path / "answers" / "state").mkdir(parents=True)
+    (tmp_path / "answers" / "state" / "part-0.parquet").write_text("not a table")
     answers = spark.createDataFrame([(1,)], "request_id long")
     with pytest.raises(Exception):
         advisor.merge_answers(spark, answers, str(tmp_path / "answers"))
-    assert (tmp_path / "answers" / "part-0.parquet").exists()
+    assert (tmp_path / "answers" / "state" / "part-0.parquet").exists()
 
 
 def test_runtime_tree_where_no_single_split_helps(spark):

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from corvina.plans import bench
+from corvina.plans import advisor, bench
 from corvina.sources.results_sheet import FILE_HEADER
 from conftest import assert_same_rows, duck
 
@@ -35,6 +35,24 @@ def test_published_sheet_is_one_plain_file(spark, odd, tmp_path):
     assert all(re.fullmatch(r"\d*(,\d+)?", value) for line in lines[1:] for value in line.split(";"))
 
 
+@pytest.mark.parametrize("base_name", ["sf", "odd"])
+def test_sheet_change_impact(spark, request, base_name):
+    base = request.getfixturevalue(base_name)
+    got = bench.advisor_sheet_change_impact(spark, base)
+    columns = ["request_id", "load", "dataset_size", "constraint_value"]
+    answered = advisor.advisor_config_for_runtime(spark, base).union(advisor.advisor_config_for_cost(spark, base))
+    assert_same_rows(got.select(*columns, "old_inst", "old_core", "old_ram"), answered.toPandas())
+    for r in got.collect():
+        assert r.changed == ((r.old_inst, r.old_core, r.old_ram) != (r.new_inst, r.new_core, r.new_ram))
+    # the sheet that gives the new answers gives them as old ones too
+    runs = bench.bench_results_from_runs(spark, base)
+    requests = advisor.distinct_requests(spark.read.parquet(f"{base}/advisor_requests.parquet"))
+    same = bench.sheet_change_impact(requests, runs, runs)
+    assert same.where("changed").count() == 0
+    new = ["request_id", "new_inst", "new_core", "new_ram"]
+    assert_same_rows(same.select(new), got.select(new).toPandas())
+
+
 def test_dedup_is_idempotent(spark, odd):
     runs = spark.read.parquet(f"{odd}/bench_runs.parquet")
     once = bench.distinct_runs(runs)
