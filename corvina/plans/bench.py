@@ -17,7 +17,7 @@ from corvina.functions.columns import (
     COST_KIND, RUNTIME_KIND, config_price, in_grid, is_completed, is_failed, utc_day)
 from corvina.plans.advisor import (
     answer_budgets, config_grid, distinct_requests, long_form, lookup_intervals, priced, read_sheet, with_load)
-from corvina.session import job_dir
+from corvina.session import checkpoint_root, job_dir
 from corvina.sources.results_sheet import (
     COST_COLUMNS, TIME_COLUMNS, parse_sheet, read_sheet_file, write_sheet_file)
 from corvina.sources.tables import read_table
@@ -104,8 +104,9 @@ def advisor_sheet_change_impact(spark: SparkSession, base: str) -> DataFrame:
     replaced by one built from the benchmark runs."""
     requests = distinct_requests(read_table(spark, base, "advisor_requests"), "load_type",
                                  "dataset_size", "input_kind", "constraint_value")
-    return sheet_change_impact(requests, read_sheet(spark, base),
-                               bench_results_from_runs(spark, base))
+    checkpoint_root(spark)
+    measured = sheet_from_runs(read_table(spark, base, "bench_runs")).checkpoint()
+    return sheet_change_impact(requests, read_sheet(spark, base), measured)
 
 
 def run_stats(runs: DataFrame) -> DataFrame:
