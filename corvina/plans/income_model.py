@@ -5,7 +5,7 @@ Stages: one multi-column ``StringIndexer`` for the eight categorical fields
 (frequency order, ties by value; a single fit pass counts all columns), a
 label ``StringIndexer`` for salary, a ``OneHotEncoder`` (last category
 dropped), a ``VectorAssembler`` (eight one-hot blocks, then the six numeric
-fields) and an unregularised, standardised binary ``LogisticRegression``.
+fields) and an unregularised binary logistic regression.
 
 Every stage is fitted on usable train rows only and applied to test rows;
 test rows holding a category or salary value train never saw are skipped by
@@ -13,36 +13,30 @@ the indexers rather than failing the job. The fitted pipeline is saved so
 that scoring jobs (batch or stream) load it instead of refitting.
 
 Fitting is distributed: the indexers aggregate value counts on the
-executors, the encoder reads its sizes from the indexers' metadata, and each
-optimiser iteration is one tree-aggregate over the cached, assembled train
-rows."""
+executors, the encoder reads its sizes from the indexers' metadata, and the
+regression takes some fifteen passes over the cached, assembled train rows."""
 
 from __future__ import annotations
 
-
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corvina.operators.newton_logistic import (
+    LogisticScores, NewtonLogisticRegression, Problem, feature_matrix, fit_logistic, fit_rows)
 from corvina.plans.census import read_split, usable
-from corvina.session import job_dir
+from corvina.session import checkpoint_root, job_dir
 from corvina.sources.census_files import CATEGORICAL, NUMERIC
 from corvina.sources.tables import read_if_written
 
 INDEXED = [f"{c}_idx" for c in CATEGORICAL]
 ENCODED = [f"{c}_vec" for c in CATEGORICAL]
 
-# Optimiser settings: no regularisation, standardised features, iterated to
-# a tight tolerance so the fit is converged rather than stopped early (the
-# default 100 iterations leave probabilities visibly off on this data).
-MAX_ITER = 1000
-TOL = 1e-8
-
-
 def feature_stages(handle_invalid: str = "skip") -> list:
     """Indexers, encoder and assembler: everything before the classifier."""
     return [
@@ -55,51 +49,46 @@ def feature_stages(handle_invalid: str = "skip") -> list:
     ]
 
 
-def income_pipeline(max_iter: int = MAX_ITER, tol: float = TOL) -> Pipeline:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
-                            regParam=0.0, elasticNetParam=0.0, standardization=True,
-                            fitIntercept=True, maxIter=max_iter, tol=tol, threshold=0.5)
-    return Pipeline(stages=feature_stages() + [lr])
+def income_pipeline(strength: float = 0.0) -> Pipeline:
+    return Pipeline(stages=feature_stages() + [NewtonLogisticRegression(strength)])
 
 
 def usable_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
     return read_split(spark, base, split).where(usable())
 
 
-def check_converged(model: LogisticRegressionModel) -> None:
-    """Raise an error if the optimiser was stopped before it converged."""
-    if model.hasSummary and model.summary.totalIterations >= model.getMaxIter():
-        raise RuntimeError(f"the income model hasn't converged in {model.getMaxIter()} iterations")
+def saved_path(spark: SparkSession, base: str, train: DataFrame) -> str:
+    """Where the model trained on exactly these rows is kept: the folder is
+    named after their number and a hash sum that their order doesn't change."""
+    rows = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)")))
+    n, total = rows.first()
+    return f"{job_dir(spark, 'income_model', base)}/{n}_{total or 0}"
 
 
 def fit_income_model(train: DataFrame, save_to: str | None = None) -> PipelineModel:
     """Fit every stage on ``train`` (usable rows) and save the pipeline."""
     model = income_pipeline().fit(train)
-    check_converged(model.stages[-1])
     if save_to:
         model.write().overwrite().save(save_to)
     return model
 
 
-def model_path(spark: SparkSession, base: str, train: DataFrame) -> str:
-    """Where the model trained on exactly these rows is kept: the folder is
-    named after their number and a hash sum that their order doesn't change."""
-    rows = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)")))
-    n, total = rows.first()
-    return f"{job_dir(spark, 'income_model_v2', base)}/{n}_{total or 0}"
+def fit_and_keep(train: DataFrame, path: str) -> PipelineModel:
+    """Fit the model and keep it under ``path`` for ``trained_model``, which looks for a
+    mark that is written last."""
+    model = fit_income_model(train, f"{path}/model")
+    train.sparkSession.range(1).write.mode("overwrite").parquet(f"{path}/saved")
+    return model
 
 
-def trained_model(spark: SparkSession, base: str, refit: bool = False) -> PipelineModel:
+def trained_model(spark: SparkSession, base: str) -> PipelineModel:
     """The model fitted on the present train rows: loaded if it was saved in
-    full before, fitted and saved if not or if ``refit`` is asked for."""
+    full before, fitted and saved if not."""
     train = usable_rows(spark, base, "train")
-    path = model_path(spark, base, train)
-    saved = f"{path}/saved"
-    if not refit and read_if_written(spark, saved) is not None:
+    path = saved_path(spark, base, train)
+    if read_if_written(spark, f"{path}/saved") is not None:
         return PipelineModel.load(f"{path}/model")
-    model = fit_income_model(train, f"{path}/model")
-    spark.range(1).write.mode("overwrite").parquet(saved)
-    return model
+    return fit_and_keep(train, path)
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -117,11 +106,12 @@ def census_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    """Share of usable test rows whose predicted class equals the label."""
-    # Cached for the fit's several passes (indexer counts, optimiser), then
+    """Fit the income model on train, save it for the scoring jobs, and return the share of
+    usable test rows whose predicted class equals the label."""
+    # Cached for the fit's several passes (indexer counts, regression), then
     # released: the returned frame only reads the test rows.
     train = usable_rows(spark, base, "train").cache()
-    model = fit_income_model(train)
+    model = fit_and_keep(train, saved_path(spark, base, train))
     train_rows = train.count()
     train.unpersist()
     scored = predictions(model, usable_rows(spark, base, "test"))
@@ -131,6 +121,53 @@ def census_accuracy(spark: SparkSession, base: str) -> DataFrame:
                       F.lit(train_rows).cast("long").alias("train_rows"), "test_rows")
 
 
+#: Regularisation strengths that are compared, and the number of folds.
+STRENGTHS = (0.0, 0.001, 0.01, 0.1)
+FOLDS = 3
+
+
+def compare_strengths(rows: DataFrame, strengths=STRENGTHS, folds: int = FOLDS) -> DataFrame:
+    """Right predictions per regularisation strength when every fold is predicted by a model
+    of the others. ``rows``: ``features``, ``label`` and ``fold``. The strength with the most is
+    chosen, on ties the greatest. All fits share their passes over the rows."""
+    problems = [Problem(strength, fold) for strength in strengths for fold in range(folds)]
+    fits = fit_logistic(rows, problems)
+    weights = np.array([[f.intercept, *f.coefficients] for f in fits]).reshape(len(strengths), folds, -1)
+
+    def count(batches):
+        right, n = np.zeros(len(strengths), np.int64), 0
+        for batch in batches:
+            if len(batch):
+                x, y, fold = feature_matrix(batch.column(0)), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+                n += len(x)
+                right += (((x * weights[:, fold]).sum(axis=2) > 0) == (y == 1)).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(strengths), pa.array([n] * len(strengths)), pa.array(right)],
+                                         ["strength", "rows", "correct"])
+
+    counts = (rows.mapInArrow(count, "strength double, rows long, correct long").groupBy("strength")
+              .agg(F.sum("rows").alias("rows"), F.sum("correct").alias("correct")))
+    # one row per strength
+    best = F.max(F.struct("correct", "strength")).over(Window.partitionBy())
+    return counts.select("strength", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"),
+                         (F.col("strength") == best["strength"]).alias("chosen"))
+
+
+def census_model_selection(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """Choose the income model's regularisation strength by cross-validation on train, and
+    save the model refitted on all usable rows with it, encoders included."""
+    train = usable_rows(spark, base, "train")
+    encoders = Pipeline(stages=feature_stages()).fit(train)
+    rows = fit_rows(encoders.transform(train), F.pmod("line_no", F.lit(FOLDS))).persist()
+    checkpoint_root(spark)
+    compared = compare_strengths(rows).checkpoint()
+    fit, = fit_logistic(rows, [Problem(compared.where("chosen").first().strength)])
+    rows.unpersist()
+    scores = LogisticScores(weights=[fit.intercept, *fit.coefficients.tolist()])
+    path = model_dir or job_dir(spark, "selected_income_model", base)
+    PipelineModel([*encoders.stages, scores]).write().overwrite().save(path)
+    return compared
+
+
 def refit_accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
     """Accuracy on ``test`` when every indexer is fitted again on it.
 
@@ -148,8 +185,7 @@ def refit_accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
     encoder, assembler = feature_stages("error")[2:]
     encoder = encoder.fit(coded[0].select(INDEXED).union(coded[1].select(INDEXED)))
     ready = [assembler.transform(encoder.transform(rows)) for rows in coded]
-    model = income_pipeline().getStages()[-1].fit(ready[0])
-    check_converged(model)
+    model = NewtonLogisticRegression().fit(ready[0])
     return model.transform(ready[1]).agg(
         F.lit("accuracy_refit").alias("metric"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("value"),

@@ -1,6 +1,9 @@
 import numpy as np
 import pytest
 
+from pyspark.ml import PipelineModel
+
+from corvina.operators.newton_logistic import Problem, fit_logistic
 from corvina.plans import census, income_model
 from conftest import spark_rows
 
@@ -56,6 +59,61 @@ def test_predictions_match_independent_fit(spark, sf, reference_fit):
     assert (pred.label == rows.loc[pred.index, "salary_code"]).all()
 
 
+def test_fit_converges_in_few_passes(spark):
+    """Separated and constant features, wide ranges and correlated columns among them."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 6)) * [1, 1e-3, 1e5, 1, 1, 0]
+    x[:, 3] = x[:, 0] + 0.01 * x[:, 4]
+    y = (rng.random(4000) < 1 / (1 + np.exp(-2 * x[:, 0] - x[:, 2] / 1e5))).astype(float)
+    x[:, 4] = (rng.random(4000) < 0.01) & (y == 1)
+    rows = spark.createDataFrame([(a, b, i % 3) for i, (a, b) in enumerate(zip(x.tolist(), y.tolist()))],
+                                 "features array<double>, label double, fold int")
+    fits = fit_logistic(rows, [Problem(), Problem(0.1), Problem(0.0, 2)])
+    for fit, used in zip(fits, (slice(None), None, np.arange(4000) % 3 != 2)):
+        assert fit.passes <= 20
+        if used is not None:
+            p = 1 / (1 + np.exp(-(x @ fit.coefficients + fit.intercept)))
+            assert np.abs(p - _newton_fit(x[used], y[used])(x)).max() < 0.001
+    # the gradient of the penalised loss is zero
+    p = 1 / (1 + np.exp(-(x @ fits[1].coefficients + fits[1].intercept)))
+    slope = (x.T @ (p - y) / 4000 + 0.1 * x.var(axis=0, ddof=1) * fits[1].coefficients) / np.maximum(x.std(axis=0), 1e-9)
+    assert np.abs(slope).max() < 1e-5
+    with pytest.raises(ValueError):
+        fit_logistic(rows.limit(0), [Problem()])
+
+
+def test_accuracy_saves_the_model(spark, odd):
+    income_model.census_accuracy(spark, odd)
+    path = income_model.saved_path(spark, odd, income_model.usable_rows(spark, odd, "train"))
+    saved = PipelineModel.load(f"{path}/model")
+    test = income_model.usable_rows(spark, odd, "test")
+    assert spark_rows(income_model.predictions(saved, test)) == spark_rows(income_model.census_predictions(spark, odd))
+
+
+def test_model_selection(spark, sf, tmp_path):
+    got = {r.strength: r for r in income_model.census_model_selection(spark, sf, str(tmp_path)).collect()}
+    rows = census.census_feature_vectors(spark, sf).join(census.census_label_index(spark, sf), "line_no").toPandas()
+    x, y, fold = np.array(rows.features.tolist()), rows.label.to_numpy(), rows.line_no.to_numpy() % 3
+    for strength, r in got.items():
+        right = 0
+        for k in range(3):
+            # an independent fit on standardised features
+            mean, spread = x[fold != k].mean(0), x[fold != k].std(0, ddof=1)
+            z = np.hstack([np.ones((len(x), 1)), (x - mean) / np.where(spread > 0, spread, 1)])
+            own, w, ridge = z[fold != k], np.zeros(z.shape[1]), np.eye(z.shape[1]) * max(strength, 1e-9)
+            ridge[0, 0] = 0
+            for _ in range(40):
+                p = 1 / (1 + np.exp(-own @ w))
+                w -= np.linalg.solve((own * (p * (1 - p))[:, None]).T @ own / len(own) + ridge + 1e-12 * np.eye(len(w)),
+                                     own.T @ (p - y[fold != k]) / len(own) + ridge @ w)
+            right += ((z[fold == k] @ w > 0) == (y[fold == k] == 1)).sum()
+        assert r.rows == len(x) and abs(r.correct - right) <= 0.005 * len(x) + 2
+        assert r.accuracy == r.correct / r.rows
+    chosen = max(got.values(), key=lambda r: (r.correct, r.strength))
+    assert [r.strength for r in got.values() if r.chosen] == [chosen.strength]
+    assert PipelineModel.load(str(tmp_path)).transform(income_model.usable_rows(spark, sf, "test")).count() > 0
+
+
 def test_accuracy_beats_majority(spark, sf):
     row = income_model.census_accuracy(spark, sf).first()
     assert row.metric == "accuracy"
