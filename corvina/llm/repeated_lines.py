@@ -110,7 +110,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     The first occurrence is the one with the smallest ``doc_id``, then the
     smallest line number. Lines are compared without blanks around them; blank
     lines stay. A line of ten words or more also goes if an earlier line
-    differs from it by one word. Adds ``lines_removed``; a text that loses all
+    differs from it by one word. Adds ``lines_removed``, in place of a column of that name; a text that loses all
     its lines becomes empty, and a null text stays null. Rows with the same
     ``doc_id`` are treated as one document and lose the same lines."""
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -121,19 +121,22 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = (lines.groupBy("key_1", "key_2").agg(F.min("at").alias("first"), F.max("at").alias("last"))
               .where("first < last").select("key_1", "key_2", "first"))
     equal = lines.join(firsts, ["key_1", "key_2"]).where("first < at").select("at")
+    # a name that no column of the documents has
+    name = "gone" + "_" * max(map(len, docs.columns))
     gone = (equal.union(_changed_lines(lines)).groupBy("at.doc_id")
-            .agg(F.collect_set("at.line").alias("gone")))
+            .agg(F.collect_set("at.line").alias(name)))
+    lines = F.col(name)
 
     def without_gone(held: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), F.col("gone"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), lines)
         return F.array_join(F.transform(left, lambda i: F.get(held, i)), "\n")
 
     text = _with(F.split("text", "\n"), without_gone)
     removed = docs.join(gone.hint("shuffle_hash"), "doc_id", "left")
     return removed.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias("text")
-          if name == "text" else F.col(name) for name in docs.columns],
-        F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+        *[F.when(lines.isNull(), F.col("text")).otherwise(text).alias("text")
+          if name == "text" else F.col(name) for name in docs.columns if name != "lines_removed"],
+        F.coalesce(F.size(lines), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:

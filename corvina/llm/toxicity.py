@@ -1,14 +1,17 @@
 """Toxicity scores from weak supervision.
 
-Many cheap voters (insults, threats and phrases) look at a sample of documents.
-A generative label model estimates how often each voter speaks up in toxic and
-in clean text, and how far voters repeat one another, and gives each document
-a probability of being toxic. A sparse linear classifier over beginnings of
-words, trained on these probabilities, generalises beyond the voters, also to
-inflected words and other languages, and scores all documents."""
+Many cheap voters look at a sample of documents: lexicons of insults and threats,
+and beginnings of words that the judged documents show mostly in toxic texts, which
+also covers languages without a lexicon. A voter calls a text toxic or abstains. A
+generative label model estimates how often each voter speaks up in toxic and in clean
+text, and how far voters repeat one another, and gives each document, judged or not, a
+probability of being toxic by its votes alone. Judgements only serve to estimate the
+voters. A sparse linear classifier over beginnings of words, trained on these
+probabilities, generalises beyond the voters and scores all documents."""
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,12 +42,17 @@ ABUSIVE_PHRASES = (
     "you make me sick", "i will hurt you", "watch your back",
 )
 
-#: Labelled documents that the label model and the classifier are fitted on, at
-#: most (in expectation).
+#: Judged documents that the models are fitted on, at most (in expectation), and as
+#: many that nobody judged.
 SAMPLE_ROWS = 20_000
-#: How often a given label is taken to be right.
-LABEL_ACCURACY = 0.999
-LEAST_DOCUMENTS = 5
+#: A beginning of words votes if so many judged toxic texts have it, and if it is so
+#: much more frequent in these than in clean ones.
+LEAST_DOCUMENTS, TIMES_MORE_FREQUENT = 5, 20
+#: Beginnings that vote, and that the classifier weighs, at most: the most telling, and
+#: the most frequent of the sample.
+MOST_PATTERNS, MOST_STEMS = 500, 1 << 16
+#: Voters that go together less than this within a class count as independent.
+LEAST_CORRELATION = 0.5
 #: Texts are called toxic from this score on.
 TOXIC_FROM = 0.5
 STEM_LETTERS = (4, 5, 6)
@@ -61,56 +69,65 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_LETTERS).split()
 
 
-def votes(words: list[bytes]) -> list[int]:
-    """Numbers of the voters that call a text toxic: words, phrases, and one
-    for two or more different abusive words."""
+def votes(words: list[bytes]) -> list[str]:
+    """Lexicon voters that call a text toxic: words, phrases, and one for two or more
+    different abusive words."""
     present = set(words)
-    found = [i for i, word in enumerate(ABUSIVE_WORDS) if word.encode() in present]
+    found = [word for word in ABUSIVE_WORDS if word.encode() in present]
     line = b" %b " % b" ".join(words)
-    phrases = [len(ABUSIVE_WORDS) + i for i, phrase in enumerate(ABUSIVE_PHRASES)
-               if b" %b " % phrase.encode() in line]
-    return found + phrases + [len(ABUSIVE_WORDS) + len(ABUSIVE_PHRASES)] * (len(found) > 1)
+    phrases = [phrase for phrase in ABUSIVE_PHRASES if b" %b " % phrase.encode() in line]
+    return found + phrases + ["several words"] * (len(found) > 1)
 
 
 def stems(words: list[bytes]) -> set[str]:
-    """The first four, five and six letters of the words; shorter ones whole."""
+    """The first four, five and six letters of the words; shorter ones whole. A stem that
+    two or more different words share is there once more, with a plus sign."""
     distinct = b" ".join(set(words)).decode().split(" ")
-    return {word[:n] for word in distinct for n in STEM_LETTERS}
+    counts = Counter(stem for word in distinct for stem in {word[:n] for n in STEM_LETTERS})
+    return {*counts, *(f"{stem}+" for stem, n in counts.items() if n > 1)}
 
 
-VOTERS = len(ABUSIVE_WORDS) + len(ABUSIVE_PHRASES) + 1
+def posterior_labels(cast: np.ndarray, documents: np.ndarray, rounds: int = 25) -> np.ndarray:
+    """Probability of toxic for each pattern of votes by the label model.
 
-
-def posterior_labels(cast: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Probability of toxic for each document by the label model.
-
-    ``cast``: documents x voters, 0 or 1. ``labels``: 0, 1 or -1 for none. By
-    expectation maximisation, each voter's rate of speaking up is estimated in
-    either class. Voters that repeat others within a class count less: a
-    voter's evidence is divided by one plus its correlations with the rest."""
-    known = labels >= 0
-    toxic = np.where(known, np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY),
-                     np.where(cast.any(axis=1), 0.9, 0.1))
+    ``cast``: patterns x voters, 0 or 1. ``documents``: for each pattern, how many documents
+    nobody judged, how many were judged clean, and how many toxic. By expectation
+    maximisation, each voter's rate of speaking up is estimated in either class. Silence is
+    no evidence. A voter's evidence is divided by one plus its correlations with others."""
+    unknown, clean, toxic = documents.T.astype(float)
+    share = np.full(len(cast), (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 10))
     for _ in range(rounds):
-        evidence = np.full(len(cast), np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1)))
+        masses = toxic + unknown * share, clean + unknown * (1 - share)
         rates, overlap = [], np.zeros(cast.shape[1])
-        for weight in (toxic, 1 - toxic):
-            rate = (weight @ cast + 0.02) / (weight.sum() + 1)
-            together = (cast * weight[:, None]).T @ cast / max(weight.sum(), 1e-9)
+        for mass in masses:
+            rate = (mass @ cast + 0.02) / (mass.sum() + 1)
+            together = (cast * mass[:, None]).T @ cast / max(mass.sum(), 1e-9)
             spread = np.sqrt(rate * (1 - rate))
             related = (together - np.outer(rate, rate)) / np.outer(spread, spread)
             np.fill_diagonal(related, 0)
-            # chance correlation of rare voters is below this
-            related[related < 0.1] = 0
+            related[related < LEAST_CORRELATION] = 0
             overlap = np.maximum(overlap, related.clip(0, 1).sum(axis=1))
             rates.append(rate)
-        share = 1 / (1 + overlap)
-        evidence += cast @ (share * np.log(rates[0] / rates[1]))
-        evidence += (1 - cast) @ (share * np.log((1 - rates[0]) / (1 - rates[1])))
-        odds = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
-        evidence += np.where(known, np.where(labels == 1, odds, -odds), 0)
-        toxic = 1 / (1 + np.exp(-evidence.clip(-50, 50)))
-    return toxic
+        prior = np.log((masses[0].sum() + 1) / (masses[1].sum() + 1))
+        evidence = prior + cast @ (np.log(rates[0] / rates[1]) / (1 + overlap))
+        share = 1 / (1 + np.exp(-evidence.clip(-50, 50)))
+    return share
+
+
+def telling_stems(sample: DataFrame) -> list[str]:
+    """Stems that occur mostly in texts judged toxic, the most telling first. Of stems that
+    begin alike and occur in as many texts, which mostly stand for one word, one votes."""
+    judged = sample.where("toxic is not null")
+    clean, toxic = judged.agg(F.count_if(F.col("toxic") != 1), F.count_if(F.col("toxic") == 1)).first()
+    # a cautious share of toxic texts, and a generous one of clean texts
+    often = (F.col("toxic") - F.sqrt("toxic")) / max(toxic, 1)
+    seldom = (F.col("clean") + 1) / max(clean, 1)
+    found = (judged.select((F.col("toxic") == 1).alias("is_toxic"), F.explode("stems").alias("stem"))
+             .groupBy("stem").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
+             .where((F.col("toxic") >= LEAST_DOCUMENTS) & (often > TIMES_MORE_FREQUENT * seldom))
+             .orderBy((often * F.log(often / seldom)).desc(), "stem").limit(10 * MOST_PATTERNS).collect())
+    alike = {(r.stem[:min(STEM_LETTERS)], r.toxic, r.clean): r.stem for r in reversed(found)}
+    return [r.stem for r in found if r.stem in alike.values()][:MOST_PATTERNS]
 
 
 @dataclass(frozen=True)
@@ -128,46 +145,52 @@ class ToxicStems:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame,
                    sample_rows: int = SAMPLE_ROWS) -> ToxicStems:
-    """Classifier learned from the labelled documents: ``doc_id`` and ``text``
-    joined with ``doc_id`` and ``toxic``, null where nobody judged.
+    """Classifier learned from ``docs`` (``doc_id`` and ``text``) and the judgements of some of
+    them (``doc_id`` and ``toxic``, null where nobody judged).
 
-    Above ``sample_rows`` labelled documents, a random share of about that many
-    is used. Without any document everything scores 0."""
-    known = (labels.select(F.col("doc_id").cast("long"), "toxic").where("doc_id is not null")
+    Above ``sample_rows`` judged documents, a random share of about that many is used, and
+    as many of the others. Without any document everything scores 0."""
+    known = (labels.select(F.col("doc_id").cast("long"), "toxic").where("doc_id is not null and toxic is not null")
              .dropDuplicates(["doc_id"]))
-    share = min(1.0, sample_rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+    def some(df: DataFrame) -> Column:
+        share = min(1.0, sample_rows / max(1, df.count()))
+        return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+
+    # bounded by the size of the sample
+    known = F.broadcast(known.where(some(known)))
 
     def read(batches):
         for batch in batches:
-            words = [plain_words(text.as_py()) for text in batch.column(2)]
+            words = [plain_words(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(map(votes, words), pa.list_(pa.int32())),
+                [batch.column(0), pa.array(map(votes, words), pa.list_(pa.string())),
                  pa.array([sorted(stems(x)) for x in words], pa.list_(pa.string()))],
-                ["doc_id", "toxic", "votes", "stems"])
+                ["toxic", "votes", "stems"])
 
     sample = staged(
-        docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
-        .select("doc_id", F.col("toxic").cast("int"), "text")
-        .mapInArrow(read, "doc_id long, toxic int, votes array<int>, stems array<string>"))
-    seen = sample.select("doc_id", "toxic", "votes").toPandas()
+        docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id", "left")
+        .where(F.col("toxic").isNotNull() | some(docs))
+        .select(F.col("toxic").cast("int"), "text")
+        .mapInArrow(read, "toxic int, votes array<string>, stems array<string>"))
+    patterns = F.array_intersect("stems", F.lit(telling_stems(sample)).cast("array<string>"))
+    rows = staged(sample.select("toxic", "stems", F.array_join(F.concat("votes", patterns), ",").alias("votes"))
+                  .coalesce(TRAINING_TASKS))
+    seen = rows.groupBy("votes").agg(
+        F.count_if(F.col("toxic").isNull()), F.count_if(F.col("toxic") != 1), F.count_if(F.col("toxic") == 1)).toPandas()
     if seen.empty:
         return ToxicStems({}, -np.inf)
-    cast = np.zeros((len(seen), VOTERS))
-    for i, found in enumerate(seen["votes"]):
-        cast[i, found] = 1
-    toxic = posterior_labels(cast, seen["toxic"].fillna(-1).to_numpy(int))
-    judged = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"doc_id": seen["doc_id"], "label": (toxic >= 0.5).astype(float),
-                      "certainty": np.abs(2 * toxic - 1)}))
+    cast = seen["votes"].str.get_dummies(",")
+    toxic = posterior_labels(cast.to_numpy(float), seen.iloc[:, 1:].to_numpy())
     if toxic.max() < 0.5 or toxic.min() >= 0.5:
         return ToxicStems({}, np.inf if toxic.max() >= 0.5 else -np.inf)
-    rows = staged(sample.select("doc_id", "stems").join(judged, "doc_id")
-                  .coalesce(TRAINING_TASKS))
-    counter = CountVectorizer(inputCol="stems", outputCol="features", binary=True,
-                              minDF=float(min(LEAST_DOCUMENTS, len(seen)))).fit(rows)
+    judged = docs.sparkSession.createDataFrame(pd.DataFrame({
+        "votes": seen["votes"], "label": (toxic >= 0.5).astype(float), "certainty": np.abs(2 * toxic - 1)}))
+    counter = CountVectorizer(inputCol="stems", outputCol="features", binary=True, vocabSize=MOST_STEMS,
+                              minDF=float(min(LEAST_DOCUMENTS, rows.count()))).fit(rows)
+    ready = staged(counter.transform(rows.join(F.broadcast(judged), "votes")).select("features", "label", "certainty"))
     model = LogisticRegression(labelCol="label", weightCol="certainty", regParam=L1_STRENGTH,
-                               elasticNetParam=1.0, maxIter=100).fit(counter.transform(rows))
+                               elasticNetParam=1.0, maxIter=100).fit(ready)
     weights = {stem: float(weight)
                for stem, weight in zip(counter.vocabulary, model.coefficients.toArray()) if weight}
     return ToxicStems(weights, model.intercept)

@@ -272,6 +272,48 @@ def test_toxicity_learns_beyond_its_voters(spark):
     assert toxicity.learn_toxicity(docs.drop("toxic").limit(0), docs.limit(0)).score("x") == 0
 
 
+def test_label_model_equals_one_document_after_another():
+    """Patterns with counts against single documents, and judgements that don't vote."""
+    rng = random.Random(5)
+    truth = [i % 4 == 0 for i in range(2000)]
+    cast = [[int(rng.random() < (0.6, 0.5, 0.4)[v] * (1 if t else 0.03)) for v in range(3)] for t in truth]
+    judged = [int(t) if i < 600 else None for i, t in enumerate(truth)]
+    patterns = sorted(set(map(tuple, cast)))
+    counts = Counter((tuple(c), j) for c, j in zip(cast, judged))
+    got = dict(zip(patterns, toxicity.posterior_labels(
+        np.array(patterns, float), np.array([[counts[p, j] for j in (None, 0, 1)] for p in patterns]))))
+    share = [(151) / (610)] * 2000
+    for _ in range(25):
+        mass = [s if j is None else j for s, j in zip(share, judged)]
+        n = sum(mass), 2000 - sum(mass)
+        rates = [[(sum(m * c[v] for m, c in zip(side, cast)) + 0.02) / (total + 1) for v in range(3)]
+                 for side, total in ((mass, n[0]), ([1 - m for m in mass], n[1]))]
+        odds = [math.log((n[0] + 1) / (n[1] + 1)) + sum(
+            math.log(rates[0][v] / rates[1][v]) for v in range(3) if c[v]) for c in cast]
+        share = [1 / (1 + math.exp(-o)) for o in odds]
+    assert all(abs(got[tuple(c)] - s) < 1e-6 for c, s in zip(cast, share))
+    hidden = [got[tuple(c)] > 0.5 for c in cast[600:]]
+    assert sum(h for h, t in zip(hidden, truth[600:]) if t) > 0.8 * sum(truth[600:])
+
+
+def test_voters_find_toxic_texts_that_nobody_judged(spark):
+    rng = random.Random(3)
+    # "gnarf" and its endings are invented insults that no lexicon has
+    rows = [(i, _sentence(rng, 30) + (rng.choice([" stupid idiot", " gnarfel gnarfix"]) if i % 5 == 0 else ""),
+             int(i % 5 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.where("doc_id % 2 = 0").select("doc_id", "toxic"))
+    found = {r.doc_id: r.score >= 0.5 for r in docs.select("doc_id", toxicity.toxicity(model).alias("score")).collect()}
+    assert sum(found[i] == bool(t) for i, _, t in rows) >= 0.97 * len(rows)
+
+
+def test_lines_go_from_documents_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "the same line", "x", 7) for i in range(2)],
+                                 "doc_id long, text string, gone string, lines_removed int")
+    got = sorted(map(tuple, repeated_lines.drop_repeated_lines(docs).collect()))
+    assert got == [(0, "the same line", "x", 0), (1, "", "x", 1)]
+
+
 def test_nearest_vectors_equal_brute_force_with_ties(spark):
     x = np.random.default_rng(0).standard_normal((300, 16))
     x[100:140] = x[7]
