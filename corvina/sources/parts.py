@@ -7,7 +7,7 @@ readers see the old content, so a job that stops half-way changes nothing and ca
 simply run again. A slot is only written again by the next change but one, which
 leaves readers time to finish.
 
-    <path>/data/store_slot=0/store_part=2020-01-01/store_file=0/part-....parquet
+    <path>/data/store_slot=0/store_part=2020-01-01/part-....parquet
     <path>/state/turn=3/part-....parquet
 
 Only one job at a time may change a data set."""
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from corvina.sources.tables import read_if_written
 
-PLACE = ("store_slot", "store_part", "store_file")
 #: The last states are kept, for readers that are about to open one.
 TURNS = 8
 MAX_ROWS_PER_FILE = 30_000_000
@@ -42,22 +41,27 @@ def read_parts(spark: SparkSession, path: str, parts: list[str] | None = None) -
     return spark.read.option("recursiveFileLookup", True).parquet(*folders) if folders else None
 
 
-def replace_parts(spark: SparkSession, rows: DataFrame, path: str, verify=None) -> None:
+def replace_parts(spark: SparkSession, rows: DataFrame, path: str, verify=None,
+                  parts: list[str] | None = None) -> None:
     """Replace the parts that ``rows`` has, and leave all others.
 
-    ``store_part`` names each row's part, as text, and ``store_file`` its file within the
-    part. ``verify`` is called with the rows as written, before they count, and raises an
-    error if they are wrong."""
+    ``store_part`` names each row's part, as text. Rows are written in files of a size that
+    Spark chooses or, with a column ``store_file``, one for each of its values. ``verify`` is
+    called with the rows as written, before they count, and raises an error if they are
+    wrong. ``parts`` saves looking for the parts."""
     version, slots = used_slots(spark, path)
-    touched = [r[0] for r in rows.select("store_part").distinct().collect()]
-    if not touched:
+    if parts is None:
+        parts = [r[0] for r in rows.select("store_part").distinct().collect()]
+    if not parts:
         return
-    new = {part: 1 - slots.get(part, 1) for part in touched}
+    new = {part: 1 - slots.get(part, 1) for part in parts}
     second = [part for part, slot in new.items() if slot]
-    (rows.withColumn("store_slot", F.col("store_part").isin(second).cast("int"))
-     .repartition("store_part", "store_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PLACE).parquet(f"{path}/data"))
+    place = [name for name in ("store_slot", "store_part", "store_file") if name in (*rows.columns, "store_slot")]
+    rows = rows.withColumn("store_slot", F.col("store_part").isin(second).cast("int"))
+    rows = (rows.repartition("store_part", "store_file") if "store_file" in place
+            else rows.hint("rebalance", "store_part"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*place).parquet(f"{path}/data"))
     if verify:
         verify(spark.read.option("recursiveFileLookup", True).parquet(
             *[f"{path}/data/store_slot={slot}/store_part={part}" for part, slot in new.items()]))
@@ -69,15 +73,12 @@ def replace_parts(spark: SparkSession, rows: DataFrame, path: str, verify=None)
 def upsert(spark: SparkSession, rows: DataFrame, key: str, path: str, buckets: int) -> None:
     """Add ``rows``, one per ``key``, to a data set in ``buckets`` parts by hash of the key.
     They replace stored rows of the same key; buckets without new rows aren't touched."""
-    def placed(df: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-        return df.withColumn("store_part", bucket).withColumn("store_file", F.lit(0))
-
-    touched = [r[0] for r in placed(rows).select("store_part").distinct().collect()]
-    stored = read_parts(spark, path, touched)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string").alias("store_part")
+    parts = [r[0] for r in rows.select(bucket).distinct().collect()]
+    stored = read_parts(spark, path, parts)
     if stored is not None:
         rows = stored.join(rows.select(key), key, "left_anti").unionByName(rows)
-    replace_parts(spark, placed(rows), path)
+    replace_parts(spark, rows.select("*", bucket), path, parts=parts)
 
 
 def part_sizes(rows: DataFrame) -> DataFrame:
