@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,7 @@ ABUSIVE_PHRASES = (
 
 #: Judged documents that the models are fitted on, at most (in expectation), and as
 #: many that nobody judged.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 #: A beginning of words votes if so many judged toxic texts have it, and if it is so
 #: much more frequent in these than in clean ones.
 LEAST_DOCUMENTS, TIMES_MORE_FREQUENT = 5, 20
@@ -55,7 +56,7 @@ MOST_PATTERNS, MOST_STEMS = 500, 1 << 16
 LEAST_CORRELATION = 0.5
 #: Texts are called toxic from this score on.
 TOXIC_FROM = 0.5
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = SHORTEST, *_ = 4, 5, 6
 #: The sample is small and read about a hundred times, so few tasks share it.
 TRAINING_TASKS = 6
 L1_STRENGTH = 2e-4
@@ -79,10 +80,13 @@ def votes(words: list[bytes]) -> list[str]:
     return found + phrases + ["several words"] * (len(found) > 1)
 
 
-def stems(words: list[bytes]) -> set[str]:
+def distinct_words(words: list[bytes]) -> list[str]:
+    return b" ".join(set(words)).decode().split(" ")
+
+
+def stems(distinct: list[str]) -> set[str]:
     """The first four, five and six letters of the words; shorter ones whole. A stem that
     two or more different words share is there once more, with a plus sign."""
-    distinct = b" ".join(set(words)).decode().split(" ")
     counts = Counter(stem for word in distinct for stem in {word[:n] for n in STEM_LETTERS})
     return {*counts, *(f"{stem}+" for stem, n in counts.items() if n > 1)}
 
@@ -120,13 +124,13 @@ def telling_stems(sample: DataFrame) -> list[str]:
     judged = sample.where("toxic is not null")
     clean, toxic = judged.agg(F.count_if(F.col("toxic") != 1), F.count_if(F.col("toxic") == 1)).first()
     # a cautious share of toxic texts, and a generous one of clean texts
-    often = (F.col("toxic") - F.sqrt("toxic")) / max(toxic, 1)
+    often = (F.col("toxic") - 2 * F.sqrt("toxic")) / max(toxic, 1)
     seldom = (F.col("clean") + 1) / max(clean, 1)
     found = (judged.select((F.col("toxic") == 1).alias("is_toxic"), F.explode("stems").alias("stem"))
              .groupBy("stem").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
              .where((F.col("toxic") >= LEAST_DOCUMENTS) & (often > TIMES_MORE_FREQUENT * seldom))
              .orderBy((often * F.log(often / seldom)).desc(), "stem").limit(10 * MOST_PATTERNS).collect())
-    alike = {(r.stem[:min(STEM_LETTERS)], r.toxic, r.clean): r.stem for r in reversed(found)}
+    alike = {(r.stem[:SHORTEST], r.toxic, r.clean): r.stem for r in reversed(found)}
     return [r.stem for r in found if r.stem in alike.values()][:MOST_PATTERNS]
 
 
@@ -137,8 +141,14 @@ class ToxicStems:
     weights: dict[str, float]
     intercept: float
 
+    @cached_property
+    def beginnings(self) -> set[str]:
+        return {stem.rstrip("+")[:SHORTEST] for stem in self.weights}
+
     def score(self, text: str | None) -> float:
-        present = self.weights.keys() & stems(plain_words(text))
+        # few stems have a weight, so most words needn't be looked at
+        words = [w for w in distinct_words(plain_words(text)) if w[:SHORTEST] in self.beginnings]
+        present = self.weights.keys() & stems(words)
         total = self.intercept + sum(map(self.weights.__getitem__, sorted(present)))
         return float(np.exp(-np.logaddexp(0, -total)))
 
@@ -165,7 +175,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
             words = [plain_words(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(votes, words), pa.list_(pa.string())),
-                 pa.array([sorted(stems(x)) for x in words], pa.list_(pa.string()))],
+                 pa.array([sorted(stems(distinct_words(x))) for x in words], pa.list_(pa.string()))],
                 ["toxic", "votes", "stems"])
 
     sample = staged(
