@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from corvina.functions.columns import BASE_SIZE, scale_to_size
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+#: Points of a bucket, about, and buckets of a group, at most, past that limit.
+BUCKET_POINTS = 10_000
+MAX_BUCKETS = 1000
 
 
 def lookup_points(df: DataFrame, group_cols: Sequence[str], x_col: str,
@@ -99,46 +102,52 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+def bucket_bounds(points: DataFrame, group_cols: Sequence[str],
+                  buckets_per_group: int | None = None) -> DataFrame:
+    """Per group the values ``_bounds`` between its buckets, from approximate quantiles.
+    Without ``buckets_per_group`` there are as many as put ``BUCKET_POINTS`` points of an
+    average group in each."""
+    if not buckets_per_group:
+        n, groups = points.agg(F.count(F.lit(1)), F.countDistinct(*group_cols)).first()
+        buckets_per_group = min(MAX_BUCKETS, max(1, n // (BUCKET_POINTS * max(groups, 1))))
+    shares = [i / buckets_per_group for i in range(1, buckets_per_group)]
+    quantiles = (F.percentile_approx("x", shares, 20 * MAX_BUCKETS) if shares
+                 else F.max(F.array().cast("array<double>")))
+    return points.groupBy(*group_cols).agg(F.array_distinct(quantiles).alias("_bounds"))
+
+
 def _bucketed_interval_join(requests: DataFrame, points: DataFrame, group_cols: Sequence[str],
                             q: Column, size: Column | None,
                             buckets_per_group: int | None) -> DataFrame:
     """Range join for point tables too large to broadcast.
 
-    The value axis of each group is cut into equal buckets between its
-    smallest and largest point. Each point is copied to the buckets its
-    interval touches plus one bucket of margin on each side; each request
+    The value axis of each group is cut into buckets that hold about as many points
+    each, so that outliers don't crowd the rest into one. Each point is copied to the
+    buckets its interval touches plus one bucket of margin on each side; each request
     falls in one bucket (values are unscaled for bucketing only). The exact
     range predicate then picks the single matching point, so bucketing never
     changes the answer, only which rows meet."""
-    stats = (points.groupBy(*group_cols)
-             .agg(F.min("x").alias("_min_x"), F.max("x").alias("_max_x"),
-                  F.count(F.lit(1)).alias("_n")))
-    n_buckets = (F.lit(buckets_per_group) if buckets_per_group
-                 else F.greatest(F.lit(1), F.col("_n")))
-    stats = stats.withColumn("_nb", n_buckets.cast("long")).withColumn(
-        "_width", F.when(F.col("_max_x") > F.col("_min_x"),
-                         (F.col("_max_x") - F.col("_min_x")) / F.col("_nb")).otherwise(F.lit(1.0)))
+    bounds = bucket_bounds(points, group_cols, buckets_per_group)
 
     def bucket_of(v: Column) -> Column:
-        raw = F.floor((v - F.col("_min_x")) / F.col("_width"))
-        return F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)
+        return F.size(F.filter("_bounds", lambda bound: bound < v))
 
-    pts = points.join(stats, list(group_cols))
+    pts = points.join(bounds, list(group_cols))
     lo = (F.col("prev_x") + F.col("x")) / 2
     hi = (F.col("x") + F.col("next_x")) / 2
+    last_bucket = F.size("_bounds")
     first = F.when(F.col("prev_x").isNull(), F.lit(0)).otherwise(
         F.greatest(bucket_of(lo) - 1, F.lit(0)))
-    last = F.when(F.col("next_x").isNull(), F.col("_nb") - 1).otherwise(
-        F.least(bucket_of(hi) + 1, F.col("_nb") - 1))
+    last = F.when(F.col("next_x").isNull(), last_bucket).otherwise(
+        F.least(bucket_of(hi) + 1, last_bucket))
     point_cols = [c for c in points.columns if c not in group_cols]
     exploded = pts.select(*[F.col(g).alias(f"_p_{g}") for g in group_cols], *point_cols,
-                          F.explode(F.sequence(first.cast("long"), last.cast("long")))
+                          F.explode(F.sequence(first, last))
                           .alias("_bucket"))
     unscaled = q if size is None else q * F.lit(BASE_SIZE) / size
-    req = (requests.join(stats, list(group_cols), "left")
-           .withColumn("_bucket", bucket_of(unscaled).cast("long")))
+    req = (requests.join(bounds, list(group_cols), "left")
+           .withColumn("_bucket", bucket_of(unscaled)))
     cond = _all([req[g] == F.col(f"_p_{g}") for g in group_cols]) \
         & (req["_bucket"] == exploded["_bucket"]) & _range_condition(q, size)
     joined = req.join(exploded, cond, "left")
-    return joined.drop(*[f"_p_{g}" for g in group_cols], "_bucket", "_min_x", "_max_x",
-                       "_n", "_nb", "_width")
+    return joined.drop(*[f"_p_{g}" for g in group_cols], "_bucket", "_bounds")

@@ -1,10 +1,11 @@
-import pytest
+from collections import Counter
 from functools import reduce
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvina.operators.interval_lookup import interval_join, lookup_points
+from corvina.operators.interval_lookup import bucket_bounds, interval_join, lookup_points
 from corvina.plans import advisor
 from corvina.sources.results_sheet import FILE_HEADER
 from conftest import assert_same_rows, duck
@@ -97,6 +98,18 @@ def test_interval_join_matches_brute_force(spark, force_buckets):
         assert got[i] == want, (i, g, q)
 
 
+def test_buckets_stay_even_with_an_outlier(spark):
+    points = (spark.range(5000).select(F.lit("a").alias("g"), (F.col("id") / 7).alias("x"))
+              .union(spark.createDataFrame([("a", 1e9), ("b", 1.0)], "g string, x double")))
+    bounds = {r.g: r._bounds for r in bucket_bounds(points, ["g"], 20).collect()}
+    sizes = Counter(sum(b < r.x for b in bounds["a"]) for r in points.where("g = 'a'").collect())
+    assert len(sizes) == 20 and max(sizes.values()) <= 2 * 5001 / 20
+    lookup = lookup_points(points.withColumn("y", F.col("x")), ["g"], "x", ["y"])
+    asked = spark.createDataFrame([("a", 3.0), ("a", 9e8), ("a", 714.2), ("b", -5.0)], "g string, q double")
+    got = interval_join(asked, lookup, ["g"], "q", max_broadcast_rows=0, buckets_per_group=20)
+    assert sorted((r.q, r.x) for r in got.collect()) == [(-5.0, 1.0), (3.0, 3.0), (714.2, 4999 / 7), (9e8, 1e9)]
+
+
 @pytest.mark.parametrize("buckets", [None, 3, 50])
 def test_bucketed_lookup_equals_broadcast_with_scaling(spark, odd, buckets):
     sheet = advisor.priced(advisor.long_form(advisor.read_sheet(spark, odd)))
