@@ -2,7 +2,7 @@
 
 A window of 20 words is judged by where its words occur first. To find that without
 comparing all texts with all others, windows are dealt out by content: the smallest
-hash among the runs of 8 words in a window, its anchor, names its shard, so equal
+hash among the runs of 6 words in a window, its anchor, names its shard, so equal
 windows meet there. Neighbouring windows mostly share their anchor and travel as
 one segment. Runs of words that are very common come last in that order, so that
 no anchor gathers too many texts.
@@ -27,7 +27,7 @@ from corvina.llm.words import WordHashes, mixed
 from corvina.sources.tables import read_table
 
 WINDOW_WORDS = 20
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
 #: Windows in a segment, at most.
 SEGMENT_WINDOWS = 32
 #: Words that a task looks at together.
@@ -202,7 +202,8 @@ def _segment_table(docs: DataFrame, common: np.ndarray) -> DataFrame:
     same = Window.partitionBy("key", "later", "content").orderBy("doc_id", "version", "start")
     # rows of the same document share the first rank; one of them is enough
     first = F.rank().over(same) == 1
-    return staged(rows.withColumn("later_", F.col("later") | ~first)
+    # dealt by anchor once, for both windows
+    return staged(rows.repartition("key", "later").withColumn("later_", F.col("later") | ~first)
                   .withColumn("again", first & (F.row_number().over(same) > 1))
                   .where("not again")
                   .withColumn("several", F.count("*").over(Window.partitionBy("key", "later")) > 1)

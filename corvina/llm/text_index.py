@@ -84,11 +84,13 @@ class WordIndex:
 
         Backward search takes one more word to the left in every step. A match that is
         left with one place is the stretch itself and drops out."""
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.symbols))
         for step in range(1, length + 1):
             word = self.symbols[ends - step]
-            low = self.smaller[word] + self.tree.rank(word, low)
-            high = self.smaller[word] + self.tree.rank(word, high)
+            if step == 1:
+                low, high = self.smaller[word], self.smaller[word + 1]
+            else:
+                low = self.smaller[word] + self.tree.rank(word, low)
+                high = self.smaller[word] + self.tree.rank(word, high)
             several = high - low > 1
             ends, low, high = ends[several], low[several], high[several]
         matches, which = np.unique(low, return_inverse=True)
