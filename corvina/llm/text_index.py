@@ -49,7 +49,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         after = np.zeros(n, np.int64)
         after[:max(0, n - length)] = rank[length:] + 1
         key = rank * (int(rank.max(initial=0)) + 2) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         in_order = key[order]
         steps = np.concatenate([[0], np.cumsum(in_order[1:] != in_order[:-1])])[:n]
         rank = np.empty(n, np.int64)
