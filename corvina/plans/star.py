@@ -589,3 +589,60 @@ WITH items AS (
 SELECT *, 100 * CAST(itemrevenue AS DOUBLE)
           / nullif(CAST(sum(itemrevenue) OVER (PARTITION BY i_class) AS DOUBLE), 0) AS revenueratio
 FROM items ORDER BY i_category, i_class, i_item_id, i_item_desc, revenueratio"""
+
+
+# Query 47: the year, and its dates with a month on either side.
+Q47_YEAR = 2019
+Q47_DATE_WINDOW = ("2018-12-01", "2020-01-31")
+
+
+def monthly_sales_swings(store_sales: DataFrame, item_dim: DataFrame, store_dim: DataFrame,
+                         date_dim: DataFrame) -> DataFrame:
+    """Months of the year in which the sales of a brand in a store stray more than a tenth
+    from their monthly average, with the months before and after.
+
+    Lines are summed by item, store and month before the dimensions join; windows run
+    over months. Averages are compared as sums of whole cents, so exactly."""
+    months = (date_dim.where(F.col("d_date").between(*[F.lit(d).cast("date") for d in Q47_DATE_WINDOW]))
+              .select("d_date_sk", "d_year", "d_moy"))
+    sums = (store_sales.select("ss_sold_date_sk", "ss_item_sk", "ss_store_sk", "ss_sales_price")
+            .join(months, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+            .groupBy("ss_item_sk", "ss_store_sk", "d_year", "d_moy").agg(F.sum("ss_sales_price").alias("price")))
+    series = ["i_category", "i_brand", "s_store_name"]
+    monthly = (sums.join(item_dim.select("i_item_sk", "i_category", "i_brand"), F.col("ss_item_sk") == F.col("i_item_sk"))
+               .join(store_dim.select("s_store_sk", "s_store_name"), F.col("ss_store_sk") == F.col("s_store_sk"))
+               .where("i_category is not null")
+               .groupBy(*series, "d_year", "d_moy").agg(F.sum("price").cast("decimal(17,2)").alias("sum_sales")))
+    by_month, whole = Window.partitionBy(*series).orderBy("d_year", "d_moy"), Window.partitionBy(*series)
+    of_year = F.when(F.col("d_year") == Q47_YEAR, F.col("sum_sales"))
+    strays = F.abs(F.col("sum_sales") * F.col("n") - F.col("total")) * 10 > F.col("total")
+    return (monthly.withColumns({"psum": F.lag("sum_sales").over(by_month), "nsum": F.lead("sum_sales").over(by_month),
+                                 "total": F.sum(of_year).over(whole), "n": F.count(of_year).over(whole)})
+            .where((F.col("d_year") == Q47_YEAR) & F.col("psum").isNotNull() & F.col("nsum").isNotNull()
+                   & (F.col("total") > 0) & strays)
+            .select(*series, "d_year", "d_moy", (F.col("total").cast("double") / F.col("n")).alias("avg_monthly_sales"),
+                    "sum_sales", "psum", "nsum"))
+
+
+def q47_monthly_sales_swings(spark: SparkSession, base: str) -> DataFrame:
+    """Months of 2019 in which a brand's sales in a store stray over 10% from its monthly
+    average, with neighbouring months."""
+    return monthly_sales_swings(*[read_table(spark, base, name)
+                                  for name in ("store_sales", "item_dim", "store_dim", "date_dim")])
+
+
+# Reference SQL: months that stray from the average.
+MONTHLY_SALES_SWINGS_SQL = """
+WITH m AS (
+  SELECT i_category, i_brand, s_store_name, d_year, d_moy, sum(ss_sales_price) AS sum_sales
+  FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN store_dim ON ss_store_sk = s_store_sk
+  JOIN item_dim ON ss_item_sk = i_item_sk
+  WHERE d_date BETWEEN DATE '2018-12-01' AND DATE '2020-01-31' AND i_category IS NOT NULL GROUP BY ALL),
+w AS (
+  SELECT *, lag(sum_sales) OVER s AS psum, lead(sum_sales) OVER s AS nsum,
+         sum(sum_sales) FILTER (d_year = 2019) OVER p AS total, count(*) FILTER (d_year = 2019) OVER p AS n
+  FROM m WINDOW s AS (PARTITION BY i_category, i_brand, s_store_name ORDER BY d_year, d_moy),
+                p AS (PARTITION BY i_category, i_brand, s_store_name))
+SELECT i_category, i_brand, s_store_name, d_year, d_moy, total / n AS avg_monthly_sales, sum_sales, psum, nsum
+FROM w WHERE d_year = 2019 AND psum IS NOT NULL AND nsum IS NOT NULL AND total > 0
+  AND abs(sum_sales * n - total) * 10 > total"""

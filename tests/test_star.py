@@ -12,6 +12,7 @@ from conftest import assert_same_rows, duck
     (star.q64_cross_year_item_store, star.CROSS_YEAR_ITEM_STORE_SQL),
     (star.q67_category_top_groups, star.CATEGORY_TOP_GROUPS_SQL),
     (star.q98_class_revenue_share, star.CLASS_REVENUE_SHARE_SQL),
+    (star.q47_monthly_sales_swings, star.MONTHLY_SALES_SWINGS_SQL),
     (star.star_schema_scan, star.STAR_SCHEMA_SCAN_SQL),
     (star.star_schema_validate, star.STAR_SCHEMA_VALIDATE_SQL),
 ])
