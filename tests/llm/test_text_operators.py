@@ -334,7 +334,7 @@ def test_text_probabilities(spark):
     rng = random.Random(4)
     texts = ["a b c d " * rng.randrange(3, 9) + _sentence(rng, 20) for _ in range(80)] + ODD
     docs = _docs(spark, texts)
-    training = docs.where("doc_id % 4 > 0")
+    training = F.expr("doc_id % 4 > 0")
     words = [(text or "").encode().lower().split() + [b""] for text in texts]
     counts = Counter(w for i, x in enumerate(words) if i % 4 for w in x)
     total = sum(counts.values())
