@@ -37,6 +37,12 @@ def usable(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     return vectors.where(finite & F.exists(x, lambda v: v != 0))
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times the power of two that brings its largest component near one:
+    no digit changes, and squares neither vanish nor overflow."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 class CollisionIndex:
     """Sorted projections of a block of vectors."""
 
@@ -73,7 +79,10 @@ class CollisionIndex:
         found = found[self.ids[found] != query_id]
         score = (self.vectors[found] * query).sum(axis=1) / (
             self.norms[found] * np.sqrt((query ** 2).sum()))
-        best = np.lexsort((self.ids[found], -score))[:k]
+        best = np.lexsort((self.ids[found], -score))
+        # an id counts once, by its nearest row
+        first = np.unique(self.ids[found[best]], return_index=True)[1]
+        best = best[np.sort(first)[:k]]
         return self.ids[found[best]], score[best]
 
 
@@ -83,8 +92,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     Both have ``vec_id`` and ``embedding``; other columns are ignored. Nearness
     is the cosine in double precision, ties go to the smaller ``vec_id``, and a
     query isn't its own neighbour. Vectors without a direction take no part,
-    and vectors are only compared with those of the same length. All queries
-    meet all vectors, block by block: a task holds one block of either."""
+    and vectors are only compared with those of the same length. Rows that share a
+    ``vec_id`` count as one, by the nearest of them. All queries meet all vectors,
+    block by block: a task holds one block of either."""
     columns = ["vec_id", F.size("embedding").alias("dimension"),
                F.col("embedding").cast("array<double>").alias("x")]
     vectors = staged(usable(vectors).select(*columns))
@@ -102,7 +112,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         if rows.num_rows and asked.num_rows:
             def matrix(table):
                 flat = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                return table["vec_id"].to_numpy(), flat.reshape(table.num_rows, -1)
+                return table["vec_id"].to_numpy(), scaled(flat.reshape(table.num_rows, -1))
 
             index = CollisionIndex(*matrix(rows))
             for query_id, query in zip(*matrix(asked)):
@@ -116,6 +126,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     return (dealt(vectors, "block", blocks, "turn", turns)
             .cogroup(dealt(queries, "turn", turns, "block", blocks))
             .applyInArrow(search, "query_id long, vec_id long, score double")
+            .repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
