@@ -25,6 +25,8 @@ MAX_PASSES = 60
 #: A fit ends when the next step would lower the total log loss by less than this,
 #: or by a share of it that sums of many rows can't tell from rounding.
 LEAST_GAIN, LEAST_SHARE = 1e-5, 1e-13
+#: Cached rows that a task reads in each pass, about.
+TASK_ROWS = 50_000
 
 
 class Problem(NamedTuple):
@@ -169,13 +171,23 @@ class NewtonLogisticRegression(Estimator):
         self.strength = strength
 
     def _fit(self, dataset: DataFrame) -> LogisticScores:
-        rows = fit_rows(dataset).persist()
-        fit, = fit_logistic(rows, [Problem(self.strength)])
+        rows = cached_rows(dataset)
+        fit, = fit_logistic(fit_rows(rows), [Problem(self.strength)])
         rows.unpersist()
         return LogisticScores(weights=[fit.intercept, *fit.coefficients.tolist()])
 
 
-def fit_rows(assembled: DataFrame, fold: F.Column | None = None) -> DataFrame:
-    """Rows as ``fit_logistic`` takes them, from assembled vectors."""
-    return assembled.select(vector_to_array("features").alias("features"), F.col("label").cast("double"),
-                            (F.lit(0) if fold is None else fold).cast("int").alias("fold"))
+def cached_rows(assembled: DataFrame, fold: F.Column | None = None) -> DataFrame:
+    """Assembled vectors with ``label`` and ``fold``, cached for the passes of a fit.
+
+    Vectors stay sparse, and rows are dealt to tasks by their number: files that
+    take little space can hold millions of rows."""
+    tasks = max(1, -(-assembled.count() // TASK_ROWS))
+    return (assembled.select("features", F.col("label").cast("double"),
+                             (F.lit(0) if fold is None else fold).cast("int").alias("fold"))
+            .repartition(tasks).persist())
+
+
+def fit_rows(cached: DataFrame) -> DataFrame:
+    """Rows as ``fit_logistic`` takes them, from those of ``cached_rows``."""
+    return cached.withColumn("features", vector_to_array("features"))

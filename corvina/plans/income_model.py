@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvina.operators.newton_logistic import (
-    LogisticScores, NewtonLogisticRegression, Problem, feature_matrix, fit_logistic, fit_rows)
+    LogisticScores, NewtonLogisticRegression, Problem, cached_rows, feature_matrix, fit_logistic, fit_rows)
 from corvina.plans.census import read_split, usable
 from corvina.session import checkpoint_root, job_dir
 from corvina.sources.census_files import CATEGORICAL, NUMERIC
@@ -157,11 +157,12 @@ def census_model_selection(spark: SparkSession, base: str, model_dir: str | None
     save the model refitted on all usable rows with it, encoders included."""
     train = usable_rows(spark, base, "train")
     encoders = Pipeline(stages=feature_stages()).fit(train)
-    rows = fit_rows(encoders.transform(train), F.pmod("line_no", F.lit(FOLDS))).persist()
+    cached = cached_rows(encoders.transform(train), F.pmod("line_no", F.lit(FOLDS)))
+    rows = fit_rows(cached)
     checkpoint_root(spark)
     compared = compare_strengths(rows).checkpoint()
     fit, = fit_logistic(rows, [Problem(compared.where("chosen").first().strength)])
-    rows.unpersist()
+    cached.unpersist()
     scores = LogisticScores(weights=[fit.intercept, *fit.coefficients.tolist()])
     path = model_dir or job_dir(spark, "selected_income_model", base)
     PipelineModel([*encoders.stages, scores]).write().overwrite().save(path)

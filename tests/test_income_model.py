@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
+from corvina.operators import newton_logistic
 from corvina.operators.newton_logistic import Problem, fit_logistic
 from corvina.plans import census, income_model
 from conftest import spark_rows
@@ -82,6 +84,18 @@ def test_fit_converges_in_few_passes(spark):
         fit_logistic(rows.limit(0), [Problem()])
 
 
+def test_no_task_of_a_fit_reads_many_cached_rows(spark, sf, monkeypatch):
+    monkeypatch.setattr(newton_logistic, "TASK_ROWS", 500)
+    train = income_model.usable_rows(spark, sf, "train").coalesce(1)
+    assembled = Pipeline(stages=income_model.feature_stages()).fit(train).transform(train)
+    rows = newton_logistic.cached_rows(assembled)
+    sizes = [n for n, in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).select("n").collect()]
+    assert sum(sizes) == assembled.count() and max(sizes) <= 501
+    # one value for each category and number at most
+    assert all(len(r.features.indices) <= 14 for r in rows.limit(50).collect())
+    rows.unpersist()
+
+
 def test_accuracy_saves_the_model(spark, odd):
     income_model.census_accuracy(spark, odd)
     path = income_model.saved_path(spark, odd, income_model.usable_rows(spark, odd, "train"))
