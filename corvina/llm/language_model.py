@@ -2,16 +2,18 @@
 
 The model predicts each token from the two before it (see
 ``corvina.llm.classed_softmax``). Its items are the most frequent words and, for
-all others, groups of words with like endings; within a group a word's
-probability follows its count. Items, classes and weights grow with the number of
-distinct words. Every task takes gradient steps over its own texts, and the
-weights that the tasks reach are averaged by row between the rounds."""
+all others, groups of words with like endings. Within a group, the last token
+also tells the word (see ``corvina.llm.word_tree``), but for rare words, which follow
+their counts. Items, classes, words and weights grow with the number of distinct
+words. Every task takes gradient steps over its own texts, and the weights that the
+tasks reach are averaged by row between the rounds."""
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvina.llm import classed_softmax
+from corvina.llm import classed_softmax, word_tree
 from corvina.llm.staging import hash_share, staged
 from corvina.llm.words import CACHED_WORDS, words_of
 from corvina.sources.tables import read_table
@@ -33,7 +35,9 @@ LEAST_CLASSES = 4
 ROUNDS = 2
 #: Tasks that learn side by side, at most; each sends its weights once a round.
 LEARNING_TASKS = 200
-BLOCK_ROWS = 256
+BLOCK_VALUES = 1 << 14
+#: Texts whose tokens a task looks at together.
+BATCH_TEXTS = 256
 #: Counts of words at least this frequent are sent to every task, at most
 #: 1 / COMMON_SHARE of them; those of rarer words are joined.
 COMMON_SHARE = 3e-7
@@ -94,29 +98,40 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Items:
-    """Numbers the words for the model: the ``frequent`` first ones by rank, all
-    others by group."""
+    """Numbers the words for the model.
+
+    Items are the ``frequent`` first words by rank, and groups of all others. Word
+    numbers start with those of the groups, side by side and by ending; the last
+    one of each group, its ``rest``, stands for all rare and unknown words of it."""
 
     def __init__(self, keys: np.ndarray, width: int):
         self.groups = width ** 2 // 4
         self.frequent = width ** 2 - self.groups
-        self.by_rank = np.append(np.arange(len(keys))[:self.frequent],
-                                 self.group(keys[self.frequent:])).astype(np.int32)
+        top = np.arange(len(keys))[:self.frequent]
+        grouped = keys[self.frequent:]
+        group = np.append(self.group(grouped), self.frequent + np.arange(self.groups))
+        ending = np.append(grouped % ENDINGS, np.full(self.groups, ENDINGS))
+        order = np.lexsort((ending, group))
+        number = np.argsort(order)
+        self.item = np.append(group[order], top).astype(np.int32)
+        self.by_rank = np.append(len(group) + top, number[:len(grouped)]).astype(np.int32)
+        self.rest = number[len(grouped):].astype(np.int32)
 
     def group(self, keys: np.ndarray) -> np.ndarray:
         return self.frequent + keys % ENDINGS % self.groups
 
     def of(self, codes: np.ndarray) -> np.ndarray:
-        items = self.group(-1 - codes)
+        """Word numbers."""
+        words = self.rest[self.group(-1 - codes) - self.frequent]
         ranked = codes >= 0
-        items[ranked] = self.by_rank[codes[ranked]]
-        return items.astype(np.int32)
+        words[ranked] = self.by_rank[codes[ranked]]
+        return words
 
 
 def encoded(docs: DataFrame, model) -> DataFrame:
-    """Per document: ``items`` for the model, ``n_tokens``; sums of the log10 of the
-    counts plus one over its common words (``base``) and over those of them that
-    are in groups (``grouped``); the keys of its ``rare`` words."""
+    """Per document: its ``words`` as numbered for the model, ``n_tokens``; the sum of the
+    log10 of the counts plus one over its common words (``base``); the keys of its
+    ``rare`` words."""
     def encode(batches):
         keys, times, width = model.value
         codes, items, logs = WordCodes(keys), Items(keys, width), np.log10(times + 1.0)
@@ -125,71 +140,107 @@ def encoded(docs: DataFrame, model) -> DataFrame:
             for text in batch.column(2):
                 code = codes.of(text.as_py())
                 ranked = code[code >= 0]
-                rows.append((items.of(code).tobytes(), len(code), logs[ranked].sum(),
-                             logs[ranked[ranked >= items.frequent]].sum(), -1 - code[code < 0]))
+                rows.append((items.of(code).tobytes(), len(code), logs[ranked].sum(), -1 - code[code < 0]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), *map(pa.array, zip(*rows))],
-                    ["doc_id", "learn", "items", "n_tokens", "base", "grouped", "rare"])
+                    ["doc_id", "learn", "words", "n_tokens", "base", "rare"])
+
+    return docs.mapInArrow(encode, "doc_id long, learn boolean, words binary, n_tokens long, "
+                                   "base double, rare array<long>")
+
+
+class Model(NamedTuple):
+    """``place``: that of each word's item among the classes. ``bias``: of the classes.
+    ``end``: the word number of ends."""
 
-    return docs.mapInArrow(encode, "doc_id long, learn boolean, items binary, n_tokens long, "
-                                   "base double, grouped double, rare array<long>")
+    place: np.ndarray
+    bias: np.ndarray
+    tree: word_tree.WordTree
+    end: int
 
+    def contexts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Items in their contexts, words, the last word before each, and where each text starts."""
+        texts = [np.frombuffer(words.as_buffer(), np.int32) for words in column]
+        starts = np.cumsum([0] + [len(x) for x in texts[:-1]])
+        before, last, words = classed_softmax.contexts(np.concatenate(texts), starts, self.end)
+        return self.place[np.stack([before, last, words])].astype(np.int64), words, last, starts
 
-def _contexts(column: pa.Array, place: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts of all tokens of some texts, and where each text starts."""
-    texts = [np.frombuffer(items.as_buffer(), np.int32) for items in column]
-    starts = np.cumsum([0] + [len(x) for x in texts[:-1]])
-    return classed_softmax.contexts(place[np.concatenate(texts)], starts, end), starts
+    def learn(self, weights: list[np.ndarray], column: pa.Array) -> None:
+        items, words, last, _ = self.contexts(column)
+        classed_softmax.learn(weights[0], self.bias, items)
+        word_tree.learn(weights[1], self.tree, words, last)
 
+    def log10_chances(self, weights: list[np.ndarray], column: pa.Array) -> tuple[np.ndarray, ...]:
+        """Of each token; its word, and where each text starts."""
+        items, words, last, starts = self.contexts(column)
+        return (classed_softmax.log10_chances(weights[0], self.bias, items)
+                + word_tree.log10_chances(weights[1], self.tree, words, last), words, starts)
 
-def places(texts: DataFrame, width: int) -> np.ndarray:
+
+def places(texts: DataFrame, item: np.ndarray, width: int) -> np.ndarray:
     """Place of each item among the classes, by the frequent items it follows."""
+    shared = texts.sparkSession.sparkContext.broadcast(item)
+
     def count(batches):
-        seen = np.zeros(width ** 3, np.int64)
+        item_of, seen = shared.value, np.zeros(width ** 3, np.int64)
         for batch in batches:
-            for items in batch.column(0):
-                items = np.frombuffer(items.as_buffer(), np.int32)
+            for words in batch.column(0):
+                items = item_of[np.frombuffer(words.as_buffer(), np.int32)]
                 last, item = items[:-1], items[1:].astype(np.int64)
                 seen += np.bincount((item * width + last)[last < width], minlength=len(seen))
         cell = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], ["cell", "n"])
 
-    found = (texts.select("items").mapInArrow(count, "cell long, n long")
+    found = (texts.select("words").mapInArrow(count, "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     follows = np.zeros(width ** 3)
     follows[found["cell"].to_numpy(np.int64)] = found["n"]
     order = classed_softmax.item_order(follows.reshape(-1, width), width)
-    return np.argsort(order)
+    return np.argsort(order).astype(np.int32)
 
 
-def train(texts: DataFrame, place: np.ndarray, bias: np.ndarray, end: int) -> np.ndarray:
-    """Weights after ROUNDS over ``texts``, a column of ``items``."""
+def _few_texts(batches):
+    """Smaller batches, whose tokens take little memory at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
+
+
+def train(texts: DataFrame, model: Model) -> list[np.ndarray]:
+    """Weights of items and of words after ROUNDS over ``texts``, a column of ``words``."""
     context = texts.sparkSession.sparkContext
-    weights = classed_softmax.new_weights(bias.shape[1])
+    weights = [classed_softmax.new_weights(model.bias.shape[1]), word_tree.new_weights(len(model.place))]
     for number in range(ROUNDS):
-        shared = context.broadcast((weights, place, bias))
+        shared = context.broadcast((weights, model))
 
         def learn(batches, shared=shared):
-            first, place, bias = shared.value
-            weights = first.copy()
-            for batch in batches:
-                if batch.num_rows:
-                    classed_softmax.learn(weights, bias, _contexts(batch.column(0), place, end)[0])
-            # a row counts by what the task has learned for it
-            gain = weights[:, -1:] - first[:, -1:]
-            table = np.hstack([weights * gain, gain])
-            blocks = [i for i in range(0, len(table), BLOCK_ROWS) if gain[i:i + BLOCK_ROWS].any()]
-            yield _blocks({i: table[i:i + BLOCK_ROWS] for i in blocks})
-
-        parts = (texts.where(F.col("part") == number).select("items").coalesce(LEARNING_TASKS)
+            first, model = shared.value
+            weights = [w.copy() for w in first]
+            for batch in _few_texts(batches):
+                model.learn(weights, batch.column(0))
+            blocks = {}
+            for k, (old, new) in enumerate(zip(first, weights)):
+                # a row counts by what the task has learned for it
+                gain = new[:, -1:] - old[:, -1:]
+                rows = BLOCK_VALUES // new.shape[1]
+                for at in range(0, len(new), rows):
+                    own = gain[at:at + rows]
+                    if own.any():
+                        blocks[at * len(first) + k] = np.hstack([new[at:at + rows] * own, own])
+            yield _blocks(blocks)
+
+        parts = (texts.where(F.col("part") == number).select("words").coalesce(LEARNING_TASKS)
                  .mapInArrow(learn, "block long, sums binary").repartition("block")
                  .mapInArrow(_added, "block long, sums binary").collect())
-        shared.unpersist()
+        learned = [w.copy() for w in weights]
         for part in parts:
-            sums = np.frombuffer(part.sums, np.float32).reshape(-1, bias.shape[1] + 2)
+            at, k = divmod(part.block, len(weights))
+            sums = np.frombuffer(part.sums, np.float32).reshape(-1, weights[k].shape[1] + 1)
             known = np.flatnonzero(sums[:, -1])
-            weights[part.block + known] = sums[known, :-1] / sums[known, -1:]
+            learned[k][at + known] = sums[known, :-1] / sums[known, -1:]
+        shared.unpersist()
+        weights = learned
     return weights
 
 
@@ -240,31 +291,35 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     np.subtract.at(tokens, top, times[:items.frequent])
     np.subtract.at(words, top, 1)
     tokens[:len(top)] = times[:items.frequent]
-    # a group is shared among its words by their counts plus one, and one unknown
-    shares = np.where(np.arange(width ** 2) < items.frequent, 0, np.log10(tokens + words + 1))
-
-    place = places(texts.where("learn"), width)
-    order = np.argsort(place)
+    # the mass of a group is that of its words, by their counts plus one, and of one unknown
+    mass = np.ones(len(items.item) - len(top))
+    own = items.by_rank[items.frequent:]
+    mass[own] = times[items.frequent:] + 1
+    mass[items.rest] = (tokens + words + 1)[items.frequent:] - np.bincount(
+        items.item[own] - items.frequent, mass[own], items.groups)
+    shares = np.zeros(len(items.item))
+    shares[items.rest] = np.log10(mass[items.rest])
+
+    place = places(texts.where("learn"), items.item, width)
     # a group can always be met by an unknown word
-    bias = classed_softmax.biases((tokens + (np.arange(width ** 2) >= items.frequent))[order], width)
-    end = int(place[items.of(WordCodes(keys).of(None))[0]])
-    weights = train(texts.where("learn"), place, bias, end)
-    model = spark.sparkContext.broadcast((weights, bias, place, shares[order]))
+    bias = classed_softmax.biases((tokens + (np.arange(width ** 2) >= items.frequent))[np.argsort(place)], width)
+    tree = word_tree.word_tree(mass, np.append(0, items.rest[:-1] + 1), len(items.item))
+    model = Model(place[items.item], bias, tree, int(items.of(WordCodes(keys).of(None))[0]))
+    weights = train(texts.where("learn"), model)
+    shared = spark.sparkContext.broadcast((weights, model, shares))
 
     def score(batches):
-        weights, bias, place, shares = model.value
-        for batch in batches:
-            if batch.num_rows:
-                context, starts = _contexts(batch.column(1), place, end)
-                chance = classed_softmax.log10_chances(weights, bias, context) - shares[context[2]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.add.reduceat(chance, starts)), *batch.columns[2:]],
-                    ["row", "modelled", *batch.schema.names[2:]])
-
-    scored = (texts.select("row", "items", "doc_id", "n_tokens", "base", "grouped",
+        weights, model, shares = shared.value
+        for batch in _few_texts(batches):
+            chance, words, starts = model.log10_chances(weights, batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.add.reduceat(chance - shares[words], starts)), *batch.columns[2:]],
+                ["row", "modelled", *batch.schema.names[2:]])
+
+    scored = (texts.select("row", "words", "doc_id", "n_tokens", "base",
                            F.size("rare").cast("long").alias("n_rare"))
               .mapInArrow(score, "row long, modelled double, doc_id long, n_tokens long, "
-                                 "base double, grouped double, n_rare long"))
+                                 "base double, n_rare long"))
     found = (texts.select("row", F.explode("rare").alias("key"))
              .join(counts.where(F.col("n") < COMMON_SHARE * total), "key")
              .groupBy("row").agg(F.count("*").alias("known"),
@@ -276,7 +331,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * float(np.log10(total + distinct + 1)))
         .alias("base_score"),
-        (F.col("modelled") + F.col("grouped") + more).alias("score"))
+        (F.col("modelled") + more).alias("score"))
 
 
 def text_probabilities(spark: SparkSession, base: str) -> DataFrame:

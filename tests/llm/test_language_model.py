@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from corvina.llm import classed_softmax, language_model
+from corvina.llm import classed_softmax, language_model, word_tree
 
 
 def test_chances_of_all_items_add_up_to_one():
@@ -62,6 +62,38 @@ def test_rare_words_count_by_their_place(spark):
     assert sum(r.score for r in plain) > sum(r.score for r in mixed) + 3
 
 
+def test_word_tree_starts_from_shares_and_adds_up_to_one():
+    mass, starts = np.array([5.0, 1, 1, 9, 3, 2, 2]), np.array([0, 3, 4])
+    tree, words = word_tree.word_tree(mass, starts, 9), np.arange(9)
+    weights = word_tree.new_weights(9)
+    last = np.full(9, 8)
+    chances = 10 ** word_tree.log10_chances(weights, tree, words, last)
+    assert chances == pytest.approx([5 / 7, 1 / 7, 1 / 7, 1, 3 / 7, 2 / 7, 2 / 7, 1, 1], abs=1e-5)
+    for _ in range(20):
+        word_tree.learn(weights, tree, np.array([1, 5]), last[:2])
+    learned = 10 ** word_tree.log10_chances(weights, tree, words, last)
+    assert np.add.reduceat(learned[:7], starts) == pytest.approx([1, 1, 1], abs=1e-5)
+    assert learned[1] > 0.5 and learned[5] > 0.5
+
+
+def test_rare_words_of_one_ending_follow_their_neighbours(spark):
+    """Made-up pairs of words that all end alike and go together: exchanged among the
+    pairs, they are less likely, by the model alone."""
+    rng = random.Random(7)
+    pairs = [(f"{i}a-um", f"{i}b-um") for i in range(60)]
+
+    def text(own):
+        return " ".join(f"{a} {b}" for a, b in own)
+
+    own = rng.sample(pairs, 30)
+    mixed = list(zip([a for a, _ in own], [b for _, b in own[1:] + own[:1]]))
+    texts = [text(rng.sample(pairs, 30)) for _ in range(400)] + [text(own), text(mixed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(docs, docs.doc_id < 400).collect()}
+    assert got[400].base_score == pytest.approx(got[401].base_score)
+    assert got[400].score > got[401].score + 10
+
+
 def test_scores_without_texts_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = language_model.score_texts(docs, docs.doc_id < 0).collect()
