@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 
 import numpy as np
@@ -37,9 +38,20 @@ HELD_TOKENS = 1 << 22
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-#: A plain Latin word with closing punctuation: the tokenizer splits it between
-#: the two and takes the word in lower case.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: A plain Latin word with closing punctuation, other than apostrophes: the
+#: tokenizer splits it between the two and takes the word in lower case.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_characters() -> dict[int, str]:
+    """How byte-level vocabularies spell the letters from U+0080 to U+00FF."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    spelt = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return {c: "".join(spelt[b] for b in chr(c).encode()) for c in range(0x80, 0x100)}
+
+
+BYTE_CHARACTERS = _byte_characters()
 
 
 class TokenBytes(dict):
@@ -73,11 +85,15 @@ class TokenBytes(dict):
         return found
 
     def encoded(self, text: str) -> bytes:
-        """Lower-case ASCII words need none of the tokenizer's clean-up."""
-        ids = ([token.id for token in self.model.tokenize(text)]
-               if text.isascii() and text.islower() and text.isalpha()
-               else self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return np.asarray(ids, "<u4").tobytes()
+        """Lower-case Latin words need none of the tokenizer's clean-up."""
+        plain = text.islower() and text.isalpha()
+        if plain and text.isascii():
+            ids = [token.id for token in self.model.tokenize(text)]
+        elif plain and max(text) <= "ÿ":
+            ids = [token.id for token in self.model.tokenize(text.translate(BYTE_CHARACTERS))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

@@ -50,6 +50,18 @@ def test_packing_keeps_every_token_under_every_capacity(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_accented_and_marked_words_skip_the_clean_up():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokens = packing.TokenBytes(f.read())
+    chunks = [f"Zo{chr(c)}x{end}" for c in range(0x80, 0x100) for end in ("", "###", ".*[$", "'s!")]
+    for chunk in chunks:
+        ids = tokens.tokenizer.encode(chunk, add_special_tokens=False).ids
+        assert tokens[chunk] == np.asarray(ids, "<u4").tobytes(), chunk
+    tokens["###"]
+    tokens.tokenizer = None
+    assert tokens["Élève###"] == tokens["élève"] + tokens["###"]
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_copies_equal_brute_force(spark, words):
     rng = random.Random(words)
