@@ -98,17 +98,14 @@ def log10_chances(weights: np.ndarray, bias: np.ndarray, context: np.ndarray) ->
 
 def learn(weights: np.ndarray, bias: np.ndarray, context: np.ndarray) -> None:
     """Change ``weights`` by gradient steps over items in their contexts."""
+    width = weights.shape[1] - 1
+    gradient = np.empty((len(weights), width), np.float32)
     for at in range(0, context.shape[1], BATCH):
-        node, rows, outcome = _choices(context[:, at:at + BATCH], weights.shape[1] - 1)
+        node, rows, outcome = _choices(context[:, at:at + BATCH], width)
         missing = -np.exp(_log_chances(weights, bias, node, rows))
         missing[np.arange(len(node)), outcome] += 1
-        # sorting is fastest on the smallest type
-        flat = rows.ravel().astype(np.min_scalar_type(len(weights)))
-        order = np.argsort(flat, kind="stable")
-        flat = flat[order]
-        starts = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-        touched = flat[starts]
-        gradient = np.add.reduceat(missing[order % len(node)], starts, axis=0)
-        seen = weights[touched, -1] + np.einsum("ij,ij->i", gradient, gradient)
-        weights[touched, -1] = seen
-        weights[touched, :-1] += gradient * (PACE / np.sqrt(seen + 1))[:, None]
+        # column by column, counting is faster than sorting the rows
+        for k, own in enumerate(np.tile(missing.T.astype(float), len(rows))):
+            gradient[:, k] = np.bincount(rows.ravel(), own, len(weights))
+        weights[:, -1] += np.einsum("ij,ij->i", gradient, gradient)
+        weights[:, :-1] += gradient * (PACE / np.sqrt(weights[:, -1:] + 1))

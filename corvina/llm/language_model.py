@@ -11,7 +11,6 @@ tasks reach are averaged by row between the rounds."""
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections import Counter
 from typing import NamedTuple
 
@@ -57,16 +56,13 @@ class WordCodes(dict):
 
     def __init__(self, keys: np.ndarray):
         super().__init__()
-        order = np.argsort(keys)
-        self.ranks, self.sorted_keys = order.tolist(), keys[order].tolist()
+        self.ranks = dict(zip(keys.tolist(), range(len(keys))))
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > CACHED_WORDS:
             self.clear()
         key = word_key(word)
-        at = bisect_left(self.sorted_keys, key)
-        known = at < len(self.ranks) and self.sorted_keys[at] == key
-        code = self[word] = self.ranks[at] if known else -1 - key
+        code = self[word] = self.ranks.get(key, -1 - key)
         return code
 
     def of(self, text: str | None) -> np.ndarray:

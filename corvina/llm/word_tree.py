@@ -96,10 +96,12 @@ def learn(weights: np.ndarray, tree: WordTree, words: np.ndarray, last: np.ndarr
     for at in range(0, len(words), BATCH):
         token, decision, goes_right = _decisions(tree, words[at:at + BATCH])
         slots = _slots(decision, last[at:at + BATCH][token], len(weights))
-        weight, seen = weights[slots].T
+        # single columns are read and written faster than rows of two
+        weight, seen = weights[:, 0][slots], weights[:, 1][slots]
         np.add.at(gradient, slots, goes_right - 1 / (1 + np.exp(-tree.bias[decision] - weight)))
         # a weight that occurs again gets the same value again
         total = gradient[slots]
         gradient[slots] = 0
         seen = seen + total ** 2
-        weights[slots] = np.stack([weight + total * (PACE / np.sqrt(seen + 1)), seen], axis=1)
+        weights[slots, 0] = weight + total * (PACE / np.sqrt(seen + 1))
+        weights[slots, 1] = seen

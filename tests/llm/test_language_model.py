@@ -23,6 +23,23 @@ def test_chances_of_all_items_add_up_to_one():
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_step_of_learning_adds_up_its_tokens():
+    rng, width = np.random.default_rng(3), 4
+    context = rng.integers(0, width ** 2, (3, 500))
+    bias = classed_softmax.biases(np.bincount(context[2], minlength=width ** 2), width)
+    weights = classed_softmax.new_weights(width)
+    classed_softmax.learn(weights, bias, context)
+    node, rows, outcome = classed_softmax._choices(context, width)
+    chances = np.exp(bias[node].astype(float))
+    missing = np.eye(width)[outcome] - chances / chances.sum(axis=1, keepdims=True)
+    gradient = np.zeros((len(weights), width))
+    for row in rows:
+        np.add.at(gradient, row, missing)
+    seen = (gradient ** 2).sum(axis=1)
+    expected = np.column_stack([gradient * (classed_softmax.PACE / np.sqrt(seen + 1))[:, None], seen])
+    assert weights == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
 def test_contexts_stay_within_their_text():
     end = 9
     items = np.array([1, 2, end, end, 4, 5, 6, end])
