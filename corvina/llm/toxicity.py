@@ -18,12 +18,12 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvina.llm.staging import hash_share, staged
+from corvina.operators.sparse_logistic import fit_sparse_logistic
 from corvina.sources.tables import read_table
 
 #: Words that mostly occur in abuse. Each is a voter.
@@ -153,6 +153,21 @@ class ToxicStems:
         return float(np.exp(-np.logaddexp(0, -total)))
 
 
+def numbered(rows: DataFrame, known: pa.Array) -> DataFrame:
+    """``rows`` with the places of their stems among the ``known`` ones as ``features``."""
+    def number(batches):
+        for batch in batches:
+            place = pc.index_in(batch.column(0).flatten(), value_set=known)
+            ends = np.append(0, np.cumsum(batch.column(0).value_lengths().to_numpy()))
+            found = np.append(0, np.cumsum(place.is_valid().to_numpy(zero_copy_only=False)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(found[ends], pa.int32()), place.drop_null()), *batch.columns[1:]],
+                ["features", "label", "weight"])
+
+    return (rows.select("stems", "label", "weight")
+            .mapInArrow(number, "features array<int>, label double, weight double"))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame,
                    sample_rows: int = SAMPLE_ROWS) -> ToxicStems:
     """Classifier learned from ``docs`` (``doc_id`` and ``text``) and the judgements of some of
@@ -194,16 +209,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
     toxic = posterior_labels(cast.to_numpy(float), seen.iloc[:, 1:].to_numpy())
     if toxic.max() < 0.5 or toxic.min() >= 0.5:
         return ToxicStems({}, np.inf if toxic.max() >= 0.5 else -np.inf)
+    certainty = np.abs(2 * toxic - 1)
     judged = docs.sparkSession.createDataFrame(pd.DataFrame({
-        "votes": seen["votes"], "label": (toxic >= 0.5).astype(float), "certainty": np.abs(2 * toxic - 1)}))
-    counter = CountVectorizer(inputCol="stems", outputCol="features", binary=True, vocabSize=MOST_STEMS,
-                              minDF=float(min(LEAST_DOCUMENTS, rows.count()))).fit(rows)
-    ready = staged(counter.transform(rows.join(F.broadcast(judged), "votes")).select("features", "label", "certainty"))
-    model = LogisticRegression(labelCol="label", weightCol="certainty", regParam=L1_STRENGTH,
-                               elasticNetParam=1.0, maxIter=100).fit(ready)
-    weights = {stem: float(weight)
-               for stem, weight in zip(counter.vocabulary, model.coefficients.toArray()) if weight}
-    return ToxicStems(weights, model.intercept)
+        "votes": seen["votes"], "label": (toxic >= 0.5).astype(float), "weight": certainty}))
+    rows = rows.join(F.broadcast(judged), "votes")
+    documents = seen.iloc[:, 1:].sum(axis=1).to_numpy()
+    known = (rows.select("weight", F.explode("stems").alias("stem"))
+             .groupBy("stem").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+             .where(F.col("n") >= min(LEAST_DOCUMENTS, int(documents.sum())))
+             .orderBy(F.desc("n"), "stem").limit(MOST_STEMS).toPandas())
+    total = documents @ certainty
+    known["share"] = known["weight"].astype(float) / total
+    # stems of no or all documents tell nothing
+    known = known[known["share"].between(1e-9, 1 - 1e-9)].reset_index(drop=True)
+    # stems are penalised by how much they vary, so that the frequent ones have no advantage
+    penalty = L1_STRENGTH * total * np.sqrt(known["share"] * (1 - known["share"])).to_numpy()
+    intercept, weights = fit_sparse_logistic(
+        staged(numbered(rows, pa.array(known["stem"], pa.string()))), penalty)
+    return ToxicStems({known["stem"][k]: float(weights[k]) for k in np.flatnonzero(weights)}, intercept)
 
 
 def toxicity(model: ToxicStems, text: str = "text") -> Column:
