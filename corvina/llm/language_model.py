@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from corvina.llm import classed_softmax, word_tree
 from corvina.llm.staging import hash_share, staged
-from corvina.llm.words import CACHED_WORDS, words_of
+from corvina.llm.words import CACHED_WORDS, few_texts, words_of
 from corvina.sources.tables import read_table
 
 #: A model of so many distinct words has ``words ** CLASS_GROWTH`` classes of as
@@ -35,8 +35,6 @@ ROUNDS = 2
 #: Tasks that learn side by side, at most; each sends its weights once a round.
 LEARNING_TASKS = 200
 BLOCK_VALUES = 1 << 14
-#: Texts whose tokens a task looks at together.
-BATCH_TEXTS = 256
 #: Counts of words at least this frequent are sent to every task, at most
 #: 1 / COMMON_SHARE of them; those of rarer words are joined.
 COMMON_SHARE = 3e-7
@@ -196,13 +194,6 @@ def places(texts: DataFrame, item: np.ndarray, width: int) -> np.ndarray:
     return np.argsort(order).astype(np.int32)
 
 
-def _few_texts(batches):
-    """Smaller batches, whose tokens take little memory at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_TEXTS):
-            yield batch.slice(at, BATCH_TEXTS)
-
-
 def train(texts: DataFrame, model: Model) -> list[np.ndarray]:
     """Weights of items and of words after ROUNDS over ``texts``, a column of ``words``."""
     context = texts.sparkSession.sparkContext
@@ -213,7 +204,7 @@ def train(texts: DataFrame, model: Model) -> list[np.ndarray]:
         def learn(batches, shared=shared):
             first, model = shared.value
             weights = [w.copy() for w in first]
-            for batch in _few_texts(batches):
+            for batch in few_texts(batches):
                 model.learn(weights, batch.column(0))
             blocks = {}
             for k, (old, new) in enumerate(zip(first, weights)):
@@ -306,7 +297,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(batches):
         weights, model, shares = shared.value
-        for batch in _few_texts(batches):
+        for batch in few_texts(batches):
             chance, words, starts = model.log10_chances(weights, batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.add.reduceat(chance - shares[words], starts)), *batch.columns[2:]],

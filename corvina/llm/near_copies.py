@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from corvina.llm.components import components
 from corvina.llm.staging import staged
-from corvina.llm.words import WordHashes, mixed, shingle_set, words_of
+from corvina.llm.words import WordHashes, few_texts, mixed, shingle_set, words_of
 from corvina.sources.tables import read_table
 
 SIMILARITY_PERCENT = 80
@@ -51,14 +51,14 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
     def sign(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in few_texts(batches):
             rows = []
             for text in batch.column(1):
                 found = shingle_set(hashes.of(words_of(text.as_py())), words)
                 whole = (found.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(~found)))
                 rows.append((len(found), *np.array(whole, np.uint64).view(np.int64).tolist(),
                              group_hashes(found, seeds).view(np.int64) if len(found) else None))
-            columns = list(zip(*rows)) or [[]] * 4
+            columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in
                                     zip(columns, [pa.int64()] * 3 + [pa.list_(pa.int64())]))],
@@ -72,7 +72,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """The full sorted shingle set of each document."""
     def gather(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in few_texts(batches):
             found = [shingle_set(hashes.of(words_of(text.as_py())), words).view(np.int64)
                      for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(

@@ -9,8 +9,12 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Word hashes remembered per Python worker.
+#: Distinct words that a Python worker counts or numbers before it starts anew.
 CACHED_WORDS = 1_000_000
+#: Word hashes remembered per Python worker. Rare words are hashed again just as fast.
+CACHED_HASHES = 200_000
+#: Texts that a task works on together.
+BATCH_TEXTS = 256
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -21,11 +25,18 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def few_texts(batches):
+    """Smaller batches, so that what is made of their texts takes little memory at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
+
+
 class WordHashes(dict):
     """64-bit hash of each word, computed once per distinct word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
+        if len(self) >= CACHED_HASHES:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found

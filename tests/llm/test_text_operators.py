@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,18 @@ def test_near_copies_equal_brute_force(spark, words):
     assert all(got[i].n_shingles == len(s) for i, s in enumerate(sets))
 
 
+def test_shingles_are_handed_on_a_few_texts_at_a_time(spark, monkeypatch):
+    docs, steps = _docs(spark, ["a"]), []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda _, step, schema: steps.append(step))
+    near_copies.signatures(docs, 2)
+    near_copies.shingle_sets(docs, 2)
+    texts = pa.record_batch({"doc_id": range(1000), "text": [f"a b {i}" for i in range(1000)]})
+    for step in steps:
+        sizes = [batch.num_rows for batch in step(iter([texts]))]
+        assert sum(sizes) == 1000 and max(sizes) <= 256
+    assert len(steps) == 2
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (7, 7)], "a long, b long")
     got = {tuple(r) for r in components.components(edges).collect()}
