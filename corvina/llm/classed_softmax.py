@@ -77,11 +77,13 @@ def _choices(context: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, n
 
 def _log_chances(weights: np.ndarray, bias: np.ndarray, node: np.ndarray,
                  rows: np.ndarray) -> np.ndarray:
-    x = weights[rows[0]]
-    x += weights[rows[1]]
-    x += weights[rows[2]]
-    x = x[:, :-1] + bias[node]
-    x -= x.max(axis=1, keepdims=True)
+    # take() copies whole rows, much faster than an index in brackets
+    x = weights.take(rows[0], axis=0)
+    x += weights.take(rows[1], axis=0)
+    x += weights.take(rows[2], axis=0)
+    x = x[:, :-1] + bias.take(node, axis=0)
+    # the largest values of a few long rows are found faster than those of many short ones
+    x -= np.ascontiguousarray(x.T).max(axis=0)[:, None]
     x -= np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
     return x
 
@@ -105,7 +107,7 @@ def learn(weights: np.ndarray, bias: np.ndarray, context: np.ndarray) -> None:
         missing = -np.exp(_log_chances(weights, bias, node, rows))
         missing[np.arange(len(node)), outcome] += 1
         # column by column, counting is faster than sorting the rows
-        for k, own in enumerate(np.tile(missing.T.astype(float), len(rows))):
-            gradient[:, k] = np.bincount(rows.ravel(), own, len(weights))
+        for k, own in enumerate(missing.T.astype(float, order="C")):
+            gradient[:, k] = np.bincount(rows.ravel(), np.tile(own, len(rows)), len(weights))
         weights[:, -1] += np.einsum("ij,ij->i", gradient, gradient)
         weights[:, :-1] += gradient * (PACE / np.sqrt(weights[:, -1:] + 1))
